@@ -76,7 +76,9 @@ def frequent_keys(df: DataFrame, column: str, min_share: float, capacity: int |
         ]
     )
     summaries = df.select(qcol(column)).mapInPandas(_misra_gries(column, capacity), schema)
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+    # the merged summary is small (at most capacity rows per task); checkpointing it
+    # keeps the data to a single pass, since the total and the filter both read it
+    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).checkpoint(eager=True)
     total = merged.filter(F.col("key").isNull()).select(F.sum("rows")).scalar()
     slack = F.lit(1.0 / (capacity + 1))
     return merged.filter(

@@ -149,7 +149,7 @@ def keyring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: Default reference time for rotation checks.
+#: Default time at which rotation is checked.
 ROTATION_AS_OF = "2026-07-01 00:00:00"
 
 KEYS_DUE_SQL = """
