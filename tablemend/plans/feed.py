@@ -246,7 +246,15 @@ def hot_update_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     """
     per_key = _feed(spark, data_dir, ["emp_id"]).groupBy("emp_id").agg(F.count(F.lit(1)).alias("n_rows"))
     total = per_key.select(F.sum("n_rows")).scalar()
-    ranked = per_key.filter(F.col("emp_id").isNotNull()).orderBy(F.desc("n_rows"), F.asc("emp_id")).limit(top)
+    # the NULL key sorts last and is dropped after the limit, so the key filter is not
+    # pushed below the aggregate and the total's subquery can reuse the same shuffle
+    ranked = (
+        per_key.orderBy(F.col("emp_id").isNull(), F.desc("n_rows"), F.asc("emp_id"))
+        .limit(top + 1)
+        .filter(F.col("emp_id").isNotNull())
+        .orderBy(F.desc("n_rows"), F.asc("emp_id"))
+        .limit(top)
+    )
     # ranks only the ``top`` rows left after the limit
     rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("emp_id")))
     return ranked.select(
