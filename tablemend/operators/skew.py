@@ -19,13 +19,11 @@ here split such keys explicitly:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablemend.functions.names import fresh_names, qcol
 
@@ -141,9 +139,3 @@ def _equal_keys(left_keys: Sequence[str], right_keys: Sequence[str]) -> Column:
         cond = term if cond is None else cond & term
     return cond
 
-
-def split_count(n_rows: int, split_rows: int) -> int:
-    return max(1, math.ceil(n_rows / split_rows))
-
-
-HOT_KEY_SCHEMA = T.StructType([T.StructField("n_rows", T.LongType()), T.StructField("n_salts", T.IntegerType())])
