@@ -40,7 +40,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.names import fresh_names, qcol, quote, resolve, resolve_all
+from tablemend.functions.names import fresh_names, qcol, quote, resolve_all
 from tablemend.functions.types import store_verdict
 from tablemend.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, salted_left_join
 
