@@ -6,11 +6,12 @@ version. An upload that arrives late but sorts earlier shifts the versions of
 that key's later uploads, so a micro-batch cannot simply append its own rows.
 Instead:
 
-1. Every micro-batch's uploads are logged under ``<uploads>/epoch=<id>``
-   (overwrite: a replayed micro-batch replaces its own log entry).
-2. Keys are spread over a fixed number of hash buckets. For the buckets this
-   micro-batch touches, the versions are recomputed from all uploads logged so
-   far and written with dynamic partition overwrite, replacing exactly those
+1. Keys are spread over a fixed number of hash buckets. Every micro-batch's
+   uploads are logged under ``<uploads>/bucket=<b>/epoch=<id>`` with dynamic
+   partition overwrite, so a replayed micro-batch replaces its own log entries.
+2. For the buckets this micro-batch touches, the versions are recomputed from
+   the log of those buckets only (partition pruning skips all other buckets)
+   and written with dynamic partition overwrite, replacing exactly those
    buckets of the appended-versions table.
 
 Whatever the micro-batch boundaries or arrival order, the appended table ends up
@@ -70,16 +71,22 @@ def store_stream(
 
     def store_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        tagged = batch.select(*UPLOAD_COLUMNS).withColumn("bucket", _bucket(buckets))
-        tagged.write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch_id}")
+        tagged = batch.select(*UPLOAD_COLUMNS).withColumn("bucket", _bucket(buckets)).withColumn(
+            "epoch", F.lit(epoch_id).cast("long")
+        )
+        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket", "epoch"
+        ).parquet(log_dir)
         batch.filter(F.col("private_key").isNull()).withColumn("reason", F.lit("null_private_key")).write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/epoch={epoch_id}")
-        touched = session.read.parquet(f"{log_dir}/epoch={epoch_id}").select("bucket").distinct()
+        # at most ``buckets`` values: the touched buckets become a literal filter that prunes the log
+        touched = [r.bucket for r in tagged.select("bucket").distinct().collect()]
+        if not touched:
+            return
         seen = (
             session.read.parquet(log_dir)
-            .filter(F.col("epoch") <= F.lit(epoch_id))
-            .join(F.broadcast(touched), "bucket", "left_semi")
+            .filter(F.col("bucket").isin(touched) & (F.col("epoch") <= F.lit(epoch_id)))
             .select(*UPLOAD_COLUMNS)
         )
         history = session.read.parquet(history_table)
