@@ -318,3 +318,75 @@ def salary_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = number_within_key(feed, ["emp_id"], ["changed_at", "loaded_at", "update_id"], "version")
     return numbered.select("emp_id", "version", "salary", "changed_at", "update_id")
+
+
+SALARY_VALIDITY_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (update_id) update_id, emp_id, salary, changed_at, loaded_at FROM employee_update
+    WHERE salary IS NOT NULL AND emp_id IN (SELECT emp_id FROM employee)
+)
+SELECT emp_id,
+       row_number() OVER w AS version, salary, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to,
+       lead(changed_at) OVER w IS NULL AS is_current
+FROM d
+WINDOW w AS (PARTITION BY emp_id ORDER BY changed_at, loaded_at, update_id)
+"""
+
+
+def salary_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary version of an employee with the interval it was valid: from its change to the next one.
+
+    A type-2 history built from the numbered salary history: each version meets
+    the next on ``(emp_id, version)``, an equi-join whose key spreads an employee
+    with many versions over many tasks. The newest version is open (``valid_to``
+    NULL, ``is_current`` TRUE).
+    """
+    versions = salary_history_versions(spark, data_dir)
+    following = versions.select(
+        "emp_id", (F.col("version") - 1).alias("version"), F.col("changed_at").alias("valid_to")
+    )
+    return versions.join(following, ["emp_id", "version"], "left").select(
+        "emp_id",
+        "version",
+        "salary",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+FEED_SOURCE_SUMMARY_SQL = """
+WITH k AS (SELECT DISTINCT emp_id FROM employee)
+SELECT u.source, count(*) AS n_rows, count(DISTINCT u.update_id) AS n_updates,
+       count(*) FILTER (WHERE u.emp_id IS NULL) AS n_null_key,
+       count(*) FILTER (WHERE u.emp_id IS NOT NULL AND k.emp_id IS NULL) AS n_unknown_key,
+       count(*) FILTER (WHERE u.salary IS NOT NULL) AS n_salary,
+       count(*) FILTER (WHERE u.name IS NOT NULL) AS n_name,
+       count(*) FILTER (WHERE u.department IS NOT NULL) AS n_department,
+       min(u.changed_at) AS first_change, max(u.loaded_at) AS last_load
+FROM employee_update u LEFT JOIN k ON u.emp_id = k.emp_id
+GROUP BY u.source
+"""
+
+
+def feed_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed source: rows, distinct updates, unusable keys, values carried per column, time span.
+
+    The known-key flag comes from a join with the distinct employee keys; with
+    the skewed feed on the preserved side, adaptive execution can split it.
+    """
+    known = employee_keys(spark, data_dir).withColumn("known", F.lit(True))
+    rows = _feed(spark, data_dir, ["source", "update_id", "emp_id", "salary", "name", "department", "changed_at", "loaded_at"])
+    joined = rows.join(known, "emp_id", "left")
+    return joined.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("update_id").alias("n_updates"),
+        F.count_if(F.col("emp_id").isNull()).alias("n_null_key"),
+        F.count_if(F.col("emp_id").isNotNull() & F.col("known").isNull()).alias("n_unknown_key"),
+        F.count("salary").alias("n_salary"),
+        F.count("name").alias("n_name"),
+        F.count("department").alias("n_department"),
+        F.min("changed_at").alias("first_change"),
+        F.max("loaded_at").alias("last_load"),
+    )

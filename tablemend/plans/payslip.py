@@ -156,3 +156,27 @@ def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         outcome.alias("outcome"),
         F.coalesce(F.col("n_targets"), F.lit(0)).cast("bigint").alias("n_targets"),
     )
+
+
+PAYSLIP_CONSISTENCY_SQL = """
+WITH p AS (""" + PATCH_PAYSLIPS_SQL + """)
+SELECT pay_period, count(*) AS n_rows,
+       count(*) FILTER (WHERE gross IS NULL OR tax IS NULL OR net IS NULL) AS n_incomplete,
+       count(*) FILTER (WHERE gross IS NOT NULL AND tax IS NOT NULL AND net IS NOT NULL
+                        AND CAST(gross AS BIGINT) - tax <> net) AS n_net_mismatch,
+       count(*) FILTER (WHERE status = 'PAID' AND paid_at IS NULL) AS n_paid_without_date
+FROM p GROUP BY pay_period
+"""
+
+
+def payslip_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pay period after the corrections are patched in: incomplete amounts, net not equal to gross
+    minus tax, and PAID payslips without a payment time."""
+    patched = patch_payslips(spark, data_dir)
+    amounts = F.col("gross").isNotNull() & F.col("tax").isNotNull() & F.col("net").isNotNull()
+    return patched.groupBy("pay_period").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~amounts).alias("n_incomplete"),
+        F.count_if(amounts & (F.col("gross").cast("bigint") - F.col("tax") != F.col("net"))).alias("n_net_mismatch"),
+        F.count_if((F.col("status") == "PAID") & F.col("paid_at").isNull()).alias("n_paid_without_date"),
+    )

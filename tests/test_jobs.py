@@ -29,12 +29,15 @@ CASES = [
     (feed.hot_update_keys, feed.HOT_KEYS_SQL),
     (feed.late_update_report, feed.LATE_UPDATES_SQL),
     (feed.salary_history_versions, feed.SALARY_HISTORY_SQL),
+    (feed.salary_validity_intervals, feed.SALARY_VALIDITY_SQL),
+    (feed.feed_source_summary, feed.FEED_SOURCE_SUMMARY_SQL),
     (payslip.patch_payslips, payslip.PATCH_PAYSLIPS_SQL),
     (payslip.fill_payslip_nulls, payslip.FILL_PAYSLIPS_SQL),
     (payslip.replace_matched_payslips, payslip.REPLACE_PAYSLIPS_SQL),
     (payslip.replace_payslips, payslip.REPLACE_PAYSLIPS_SQL),
     (payslip.replace_payslips_latest_correction, payslip.REPLACE_LATEST_CORRECTION_SQL),
     (payslip.correction_outcomes, payslip.CORRECTION_OUTCOMES_SQL),
+    (payslip.payslip_consistency_check, payslip.PAYSLIP_CONSISTENCY_SQL),
     (secrets.latest_version, secrets.LATEST_VERSION_SQL),
     (secrets.latest_enabled_version, secrets.LATEST_ENABLED_VERSION_SQL),
     (secrets.dedupe_secret_history, secrets.DEDUPE_HISTORY_SQL),
