@@ -108,7 +108,8 @@ def number_within_key(
     offsets = counts.select(
         *[qcol(k) for k in keys], qcol(bucket), F.coalesce(F.sum(qcol(n_in)).over(before), F.lit(0)).alias(offset)
     )
-    offsets = F.broadcast(offsets) if hot.broadcastable else offsets
+    # one row per (hot key, bucket): bounded by rows / split_rows * BUCKETS_PER_SPLIT, which can
+    # still be large, so the join strategy is left to Spark's size checks
     joined = numbered.join(offsets, [*keys, bucket], "left")
     return joined.withColumn(
         out, (qcol(local) + F.coalesce(qcol(offset), F.lit(0))).cast("bigint")
