@@ -91,9 +91,8 @@ def unusable_updates(feed: DataFrame, keys: DataFrame) -> DataFrame:
     A left anti join against the distinct employee keys; a NULL key never matches,
     so those rows survive it too. Keys compare exactly (case and blanks count).
     """
-    return feed.join(keys, "emp_id", "left_anti").withColumn(
-        "reason", F.when(F.col("emp_id").isNull(), F.lit("null_key")).otherwise(F.lit("unknown_key"))
-    )
+    reason = F.when(F.col("emp_id").isNull(), F.lit("null_key")).otherwise(F.lit("unknown_key"))
+    return feed.join(keys, "emp_id", "left_anti").select(*feed.columns, reason.alias("reason"))
 
 
 def quarantine_unmatched_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

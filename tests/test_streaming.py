@@ -12,7 +12,7 @@ from tablemend.functions.crypto import decrypt_text
 from tablemend.plans import feed, secrets
 from tablemend.sources.tables import table_path
 from tablemend.streaming.key_store import UPLOAD_COLUMNS, read_upload_stream, store_stream
-from tablemend.streaming.quarantine import stream_quarantine_updates
+from tablemend.streaming.quarantine import quarantine_stream, read_feed_stream, stream_quarantine_updates
 
 COLS = ["key_id", "version", "state", "keyring_name", "created_at"]
 
@@ -21,6 +21,24 @@ def test_quarantine_stream_matches_batch(spark, odd_dir):
     assert_same_rows(stream_quarantine_updates(spark, odd_dir), odd_dir, feed.QUARANTINE_SQL)
 
 
+def test_quarantine_stream_over_several_files_and_a_restart(spark, sf001):
+    rows = spark.read.parquet(table_path(sf001, "employee_update"))
+    folder = tempfile.mkdtemp(prefix="feed-")
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    keys = os.path.join(work, "keys")
+    feed.employee_keys(spark, sf001).write.parquet(keys)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    _write_part(rows.filter("batch_id % 2 = 1"), folder, "employee_update_a")
+    _write_part(rows.filter("batch_id % 4 = 0"), folder, "employee_update_b")
+    quarantine_stream(spark, read_feed_stream(spark, folder, "employee_update*.parquet"), keys, out, checkpoint)
+    _write_part(rows.filter("batch_id % 4 = 2"), folder, "employee_update_c")
+    quarantine_stream(spark, read_feed_stream(spark, folder, "employee_update*.parquet"), keys, out, checkpoint)
+    got = spark.read.parquet(out).select(*feed.FEED_COLUMNS, "reason")
+    assert spark.read.parquet(out).select("epoch").distinct().count() == 3
+    expected = feed.unusable_updates(rows, feed.employee_keys(spark, sf001))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
 def _write_part(df, folder, name):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "staging", name))
     (part,) = [f for f in os.listdir(os.path.join(folder, "staging", name)) if f.endswith(".parquet")]
