@@ -417,3 +417,61 @@ def preview_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the first 20 rows of the salary-patched table, ordered by key, salary, department, name."""
     patched = update_salary_only(spark, data_dir).select("emp_id", "name", "salary", "department")
     return preview(patched, 20, ["emp_id", "salary", "department", "name"])
+
+
+#: Order in which change rows were loaded: batch ids rise with load time.
+LOAD_ORDER = ["loaded_at", "batch_id", "changed_at", "update_id"]
+
+LATE_ARRIVAL_CONFLICTS_SQL = """
+WITH feed AS (SELECT * FROM employee_update WHERE emp_id IN (SELECT emp_id FROM employee)),
+pairs AS (
+    SELECT 'name' AS column_name, emp_id,
+           arg_max(name, (changed_at, loaded_at, update_id)) AS by_change,
+           arg_max(name, (loaded_at, batch_id, changed_at, update_id)) AS by_load
+    FROM feed WHERE name IS NOT NULL GROUP BY emp_id
+    UNION ALL
+    SELECT 'salary', emp_id,
+           CAST(arg_max(salary, (changed_at, loaded_at, update_id)) AS VARCHAR),
+           CAST(arg_max(salary, (loaded_at, batch_id, changed_at, update_id)) AS VARCHAR)
+    FROM feed WHERE salary IS NOT NULL GROUP BY emp_id
+    UNION ALL
+    SELECT 'department', emp_id,
+           arg_max(department, (changed_at, loaded_at, update_id)),
+           arg_max(department, (loaded_at, batch_id, changed_at, update_id))
+    FROM feed WHERE department IS NOT NULL GROUP BY emp_id
+)
+SELECT emp_id, column_name, by_change AS change_order_value, by_load AS load_order_value
+FROM pairs WHERE by_change IS DISTINCT FROM by_load
+"""
+
+
+def late_arrival_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee values that differ between applying the feed in change order and in load order.
+
+    A row that arrives late carries an older change; a loader that applies
+    batches in arrival order would let it overwrite a newer value. Both folds are
+    map-side aggregations to one row per key, so comparing them is a join of two
+    key-unique tables. One row per employee key (known to ``employee``) and column
+    that differs, with both values as text.
+    """
+    feed = _feed(spark, data_dir, ["emp_id", "batch_id", *PATCHED_COLUMNS, *CHANGE_ORDER])
+    feed = feed.join(_employee(spark, data_dir).select("emp_id").distinct(), "emp_id", "left_semi")
+    by_change = latest_values(feed, ["emp_id"], CHANGE_ORDER, PATCHED_COLUMNS)
+    by_load = latest_values(feed, ["emp_id"], LOAD_ORDER, PATCHED_COLUMNS).select(
+        "emp_id", *[F.col(c).alias(f"load_{c}") for c in PATCHED_COLUMNS]
+    )
+    both = by_change.join(by_load, "emp_id")
+    entries = [
+        F.when(
+            distinct_from(F.col(c), F.col(f"load_{c}")),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("change_order_value"),
+                F.col(f"load_{c}").cast("string").alias("load_order_value"),
+            ),
+        )
+        for c in PATCHED_COLUMNS
+    ]
+    return both.select("emp_id", F.explode(F.array_compact(F.array(*entries))).alias("d")).select(
+        "emp_id", "d.column_name", "d.change_order_value", "d.load_order_value"
+    )

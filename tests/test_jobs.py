@@ -18,6 +18,7 @@ CASES = [
     (employee.change_audit_log, employee.CHANGE_AUDIT_SQL),
     (employee.column_change_counts, employee.COLUMN_CHANGE_COUNTS_SQL),
     (employee.update_only_check, employee.UPDATE_ONLY_CHECK_SQL),
+    (employee.late_arrival_conflicts, employee.LATE_ARRIVAL_CONFLICTS_SQL),
     (employee.rewrite_employee_salaries, employee.SALARY_PATCH_SQL),
     (feed.scan_columns, feed.SCAN_COLUMNS_SQL),
     (feed.scan_view, feed.SCAN_VIEW_SQL),
@@ -83,3 +84,22 @@ def test_readback_check_agrees(spark, sf0001):
 def test_update_schema_check_verdicts(spark, sf0001):
     got = {r.column_name: r.verdict for r in feed.update_schema_check(spark, sf0001).collect()}
     assert got["salary"] == "narrow" and got["emp_id"] == "same" and got["update_id"] == "missing"
+
+
+def test_late_arrival_conflicts_on_made_up_rows(spark, tmp_path):
+    # made-up employees and change rows: E2's old salary change arrives in a later batch
+    emp = spark.createDataFrame([("E1", "A", 1, "S"), ("E2", "B", 2, "S")], "emp_id string, name string, salary int, department string")
+    rows = [
+        (1, 0, "E1", None, 10, None, "2025-01-01 00:00:00", "2025-01-01 01:00:00"),
+        (2, 0, "E2", None, 20, "Ops", "2025-02-01 00:00:00", "2025-02-01 01:00:00"),
+        (3, 1, "E2", None, 15, None, "2025-01-15 00:00:00", "2025-03-01 01:00:00"),
+        (4, 1, "E9", None, 99, None, "2025-01-15 00:00:00", "2025-03-01 01:00:00"),
+    ]
+    feed_rows = spark.createDataFrame(
+        rows, "update_id long, batch_id long, emp_id string, name string, salary long, department string, c string, l string"
+    ).selectExpr("update_id", "batch_id", "emp_id", "name", "salary", "department",
+                 "cast(c as timestamp_ntz) as changed_at", "cast(l as timestamp_ntz) as loaded_at")
+    emp.write.parquet(str(tmp_path / "employee.parquet"))
+    feed_rows.write.parquet(str(tmp_path / "employee_update.parquet"))
+    got = [tuple(r) for r in employee.late_arrival_conflicts(spark, str(tmp_path)).collect()]
+    assert got == [("E2", "salary", "20", "15")]
