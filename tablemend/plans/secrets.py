@@ -396,3 +396,33 @@ def rotate_secrets(
 def encrypt_upload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload with its private key encrypted under its ``key_id``'s key; NULL stays NULL."""
     return encrypt_column_by_key(_uploads(spark, data_dir), _keys(spark, data_dir), "private_key")
+
+
+VALIDATE_UPLOADS_SQL = """
+SELECT u.key_id, u.keyring_name, u.requested_at,
+       CASE WHEN k.key_id IS NULL THEN 'no_key'
+            WHEN u.private_key IS NULL THEN 'null_key_text'
+            WHEN u.private_key = '' THEN 'empty_key_text'
+            WHEN u.keyring_name IS DISTINCT FROM k.keyring_name THEN 'keyring_mismatch'
+            ELSE 'ok' END AS problem
+FROM key_upload u LEFT JOIN crypto_key k ON u.key_id = k.key_id
+"""
+
+
+def check_uploads(uploads: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each upload with its first problem: ``no_key``, ``null_key_text``, ``empty_key_text``,
+    ``keyring_mismatch`` or ``ok``. Text compares exactly."""
+    known = keys.select("key_id", F.col("keyring_name").alias("__key_ring"), F.lit(True).alias("__known"))
+    problem = (
+        F.when(F.col("__known").isNull(), F.lit("no_key"))
+        .when(F.col("private_key").isNull(), F.lit("null_key_text"))
+        .when(F.col("private_key") == "", F.lit("empty_key_text"))
+        .when(~F.col("keyring_name").eqNullSafe(F.col("__key_ring")), F.lit("keyring_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return uploads.join(known, "key_id", "left").select("key_id", "keyring_name", "requested_at", problem.alias("problem"))
+
+
+def validate_key_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every upload before it is stored: key known, plaintext present and non-empty, keyring consistent."""
+    return check_uploads(_uploads(spark, data_dir), _keys(spark, data_dir))

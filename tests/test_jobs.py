@@ -47,6 +47,7 @@ CASES = [
     (secrets.keys_due_for_rotation, secrets.KEYS_DUE_SQL),
     (secrets.version_gap_report, secrets.VERSION_GAPS_SQL),
     (secrets.append_version, secrets.APPEND_VERSION_SQL),
+    (secrets.validate_key_uploads, secrets.VALIDATE_UPLOADS_SQL),
     (blocks.scan_table, blocks.SCAN_TABLE_SQL),
     (blocks.sql_over_views, blocks.SQL_OVER_VIEWS_SQL),
     (blocks.project_qualified, blocks.PROJECT_QUALIFIED_SQL),
@@ -103,3 +104,16 @@ def test_late_arrival_conflicts_on_made_up_rows(spark, tmp_path):
     feed_rows.write.parquet(str(tmp_path / "employee_update.parquet"))
     got = [tuple(r) for r in employee.late_arrival_conflicts(spark, str(tmp_path)).collect()]
     assert got == [("E2", "salary", "20", "15")]
+
+
+def test_validate_key_uploads_on_made_up_rows(spark, tmp_path):
+    # made-up uploads covering every problem, and one that has several (the first wins)
+    keys = spark.createDataFrame([("k1", "ring-a", bytearray(32))], "key_id string, keyring_name string, key_material binary")
+    uploads = spark.createDataFrame(
+        [("k1", "ring-a", "text", "2025-01-01 00:00:00"), ("k1", "ring-b", "text", "2025-01-02 00:00:00"),
+         ("k1", "ring-a", "", "2025-01-03 00:00:00"), ("k1", "ring-b", None, "2025-01-04 00:00:00"),
+         ("k9", "ring-a", None, "2025-01-05 00:00:00"), ("k1", "ring-a", "text", "2025-01-01 00:00:00")],
+        "key_id string, keyring_name string, private_key string, t string",
+    ).selectExpr("key_id", "keyring_name", "private_key", "cast(t as timestamp_ntz) as requested_at")
+    got = sorted((r.requested_at.day, r.problem) for r in secrets.check_uploads(uploads, keys).collect())
+    assert got == [(1, "ok"), (1, "ok"), (2, "keyring_mismatch"), (3, "empty_key_text"), (4, "null_key_text"), (5, "no_key")]
