@@ -51,7 +51,7 @@ def number_within_key(
     order_by: Sequence[Column | str],
     out: str,
     *,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Add column ``out`` (BIGINT) numbering each key's rows 1..n in ``order_by`` order."""

@@ -7,9 +7,12 @@ outer join, so a hot key on the update side would stay in one task. The function
 here split such keys explicitly:
 
 1. :func:`find_hot_keys` counts rows per key with a map-side-combined aggregation
-   and keeps keys with at least ``split_rows`` rows. There can be at most
-   ``total_rows / split_rows`` of them, and the result is collected only up to
-   ``max_hot_keys + 1`` rows, so its size is bounded before anything is broadcast.
+   and keeps keys with at least ``split_rows`` rows. By default ``split_rows`` is
+   one shuffle partition's share of all rows (``total / spark.sql.shuffle.partitions``,
+   at least ``MIN_SPLIT_ROWS``): a key is hot when it alone would fill more than an
+   average task. There can then be at most as many hot keys as shuffle partitions,
+   and the result is collected only up to ``max_hot_keys + 1`` rows, so its size is
+   bounded before anything is broadcast.
 2. :func:`salted_left_join` gives each update row of a hot key a deterministic salt
    in ``[0, n_salts)`` (a hash of the whole row, so a retried task reproduces it),
    replicates the matching target rows once per salt, and joins on key and salt.
@@ -27,8 +30,10 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.names import fresh_names, qcol
 
-#: Rows per salt bucket: a key with more update rows than this is split.
-DEFAULT_SPLIT_ROWS = 200_000
+#: Rows per salt bucket when none is given: one shuffle partition's share of all rows.
+DEFAULT_SPLIT_ROWS = None
+#: Smallest adaptive split: keys below this many rows are never salted.
+MIN_SPLIT_ROWS = 10_000
 #: Most hot keys that are broadcast; beyond it the hot-key table is shuffled instead.
 DEFAULT_MAX_HOT_KEYS = 100_000
 
@@ -49,25 +54,30 @@ class HotKeys:
 def find_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> HotKeys:
     """Keys of ``df`` with at least ``split_rows`` rows, with the salt count each needs.
 
     Runs one aggregation over the key columns only (column pruning keeps the scan
-    narrow). NULL keys are ignored: they never match in an equi-join.
+    narrow); with the adaptive default the total row count is a scalar subquery
+    over the same per-key counts. NULL keys are ignored: they never match in an
+    equi-join.
     """
-    if split_rows < 1:
+    if split_rows is not None and split_rows < 1:
         raise ValueError("split_rows must be positive")
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & qcol(k).isNotNull()
-    counts = (
-        df.filter(not_null)
-        .groupBy(*[qcol(k) for k in keys])
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .filter(F.col("n_rows") >= split_rows)
-        .withColumn("n_salts", F.ceil(F.col("n_rows") / F.lit(split_rows)).cast("int"))
+    per_key = df.filter(not_null).groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("n_rows"))
+    if split_rows is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = F.ceil(per_key.select(F.sum("n_rows")).scalar() / F.lit(partitions))
+        threshold = F.greatest(F.lit(MIN_SPLIT_ROWS).cast("bigint"), share)
+    else:
+        threshold = F.lit(split_rows).cast("bigint")
+    counts = per_key.filter(F.col("n_rows") >= threshold).withColumn(
+        "n_salts", F.ceil(F.col("n_rows") / threshold).cast("int")
     )
     rows = counts.limit(max_hot_keys + 1).collect()
     if not rows:
@@ -93,7 +103,7 @@ def salted_left_join(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     right_marker: str,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_keys = right_keys`` that splits keys hot on the right.

@@ -113,7 +113,7 @@ def pair_updates(
     mode: str = "patch",
     on_duplicate: str = "error",
     carry: Sequence[str] = (),
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> PairedUpdates:
     """Validate an update and join it to the target; see :func:`apply_updates`.
@@ -204,7 +204,7 @@ def apply_updates(
     on_duplicate: str = "error",
     *,
     update_keys: Sequence[str] | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Update ``target`` from ``updates`` on ``keys``; see the module docstring for the rules.

@@ -85,3 +85,17 @@ def test_numbering_with_timestamps_and_column_orders(spark):
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("bigint"))
     got = number_within_key(df, ["k"], order, "n", split_rows=30)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_adaptive_split_finds_keys_larger_than_a_partition_share(spark):
+    # 40,000 rows, one key with 12,000 of them; 8 shuffle partitions give a share of 5,000,
+    # raised to the 10,000-row floor
+    rows = [("hot" if i % 10 < 3 else f"k{i % 997}", i) for i in range(40_000)]
+    u = spark.createDataFrame(rows, "k string, v bigint")
+    hot = find_hot_keys(u, ["k"])
+    assert [(r.k, r.n_rows, r.n_salts) for r in hot.frame.collect()] == [("hot", 12_000, 2)]
+    t = spark.createDataFrame([("hot", 1, "a"), ("k5", 2, "b"), ("none", 3, "c")], "k string, v int, w string")
+    right = u.select(F.col("k").alias("rk"), F.col("v").alias("rv"), F.lit(True).alias("hit"))
+    salted = salted_left_join(t, right, ["k"], ["rk"], "hit")
+    plain = t.join(right, F.col("k") == F.col("rk"), "left")
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
