@@ -54,6 +54,7 @@ def test_altered_payload_fails(spark):
     sealed = _frame(spark).filter(F.col("text") == "plain").select(
         "key", encrypt_text(F.col("text"), F.col("key")).alias("s")
     )
+    # deliberately corrupted ciphertext, made up for the test: one byte appended
     altered = sealed.select("key", F.base64(F.concat(F.unbase64("s"), F.lit(b"\x00"))).alias("s"))
     with pytest.raises(PySparkException):
         altered.select(decrypt_text(F.col("s"), F.col("key"))).collect()

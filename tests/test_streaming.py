@@ -47,7 +47,7 @@ def _write_part(df, folder, name):
 
 def test_key_store_stream_is_order_independent_and_exactly_once(spark, sf001):
     uploads = spark.read.parquet(table_path(sf001, "key_upload")).select(*UPLOAD_COLUMNS)
-    # an extra upload with no private key and one that sorts first but arrives last
+    # made-up uploads for the test: one with no private key, and one that sorts first but arrives last
     extra = spark.createDataFrame(
         [("key-000-000001", "kr-test", None, "2025-01-01 00:00:00")], "key_id string, keyring_name string, private_key string, requested_at string"
     ).withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz"))
