@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -76,8 +78,11 @@ def test_named_key_columns_round_trip_and_keep_key_out_of_plan(spark):
     )
     sealed = encrypt_columns(people, keys, "k1", ["email", "phone"])
     assert sealed.columns == ["emp_id", "email_enc", "phone_enc"]
-    plan = sealed._jdf.queryExecution().toString()
-    assert KEY_A.hex() not in plan.lower() and "0x000102" not in plan.lower()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        sealed.explain("extended")
+    plan = buffer.getvalue().lower()
+    assert KEY_A.hex() not in plan and "0x000102" not in plan and "k1" in plan
     opened = decrypt_columns(sealed, keys, "k1", ["email", "phone"])
     assert sorted(map(tuple, opened.collect()), key=str) == sorted(map(tuple, people.collect()), key=str)
     with pytest.raises(PySparkException):
