@@ -309,11 +309,13 @@ FROM d
 
 def salary_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered salary history per employee: versions 1, 2, ... in change order, one per distinct update."""
+    # redeliveries are dropped first, so a shuffled key check leaves the rows partitioned by
+    # emp_id, which is what the numbering window needs
     feed = (
         _feed(spark, data_dir, ["update_id", "emp_id", "salary", "changed_at", "loaded_at"])
         .filter(F.col("salary").isNotNull())
-        .join(employee_keys(spark, data_dir), "emp_id", "left_semi")
         .dropDuplicates(["update_id"])
+        .join(employee_keys(spark, data_dir), "emp_id", "left_semi")
     )
     numbered = number_within_key(feed, ["emp_id"], ["changed_at", "loaded_at", "update_id"], "version")
     return numbered.select("emp_id", "version", "salary", "changed_at", "update_id")
