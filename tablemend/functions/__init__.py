@@ -1,0 +1 @@
+"""Column expressions: identifier quoting, type verdicts, AES-GCM encryption, small helpers."""

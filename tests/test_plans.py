@@ -58,3 +58,24 @@ def test_state_filter_reaches_the_scan(spark, sf001):
 def test_update_only_check_prunes_the_wide_patch(spark, sf001):
     plan = _plan(employee.update_only_check(spark, sf001))
     assert all("kpi_01" not in schema for schema in _read_schemas(plan))
+
+
+def test_salted_join_shuffles_on_key_and_salt(spark):
+    from pyspark.sql import functions as F
+
+    from tablemend.operators.update import apply_updates
+
+    target = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "k string, v int")
+    updates = spark.createDataFrame([("k0" if i % 2 else f"k{i % 20}", i) for i in range(2000)], "k string, v bigint")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = apply_updates(target, updates, ["k"], ["v"], on_duplicate="keep", split_rows=100)
+        plan = _plan(out, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    partitionings = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("__hot_s" in p and "k#" in p for p in partitionings), partitionings
+    assert any("__hot_s" in p and "__upd_k0" in p for p in partitionings), partitionings
+    # k0 receives the 1,000 odd rows and the 100 even rows whose index is a multiple of 20
+    assert out.filter(F.col("k") == "k0").count() == 1000 + 100
