@@ -33,7 +33,7 @@ from tablemend.functions.names import fresh_names, qcol
 #: Rows per salt bucket when none is given: one shuffle partition's share of all rows.
 DEFAULT_SPLIT_ROWS = None
 #: Smallest adaptive split: keys below this many rows are never salted.
-MIN_SPLIT_ROWS = 10_000
+MIN_SPLIT_ROWS = 100_000
 #: Most hot keys that are broadcast; beyond it the hot-key table is shuffled instead.
 DEFAULT_MAX_HOT_KEYS = 100_000
 

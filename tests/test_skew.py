@@ -88,14 +88,19 @@ def test_numbering_with_timestamps_and_column_orders(spark):
 
 
 def test_adaptive_split_finds_keys_larger_than_a_partition_share(spark):
-    # 40,000 rows, one key with 12,000 of them; 8 shuffle partitions give a share of 5,000,
-    # raised to the 10,000-row floor
-    rows = [("hot" if i % 10 < 3 else f"k{i % 997}", i) for i in range(40_000)]
-    u = spark.createDataFrame(rows, "k string, v bigint")
+    # 400,000 rows, one key with 120,000 of them; 8 shuffle partitions give a share of 50,000,
+    # raised to the 100,000-row floor
+    u = spark.range(400_000).select(
+        F.when(F.col("id") % 10 < 3, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("k"),
+        F.col("id").alias("v"),
+    )
     hot = find_hot_keys(u, ["k"])
-    assert [(r.k, r.n_rows, r.n_salts) for r in hot.frame.collect()] == [("hot", 12_000, 2)]
+    assert [(r.k, r.n_rows, r.n_salts) for r in hot.frame.collect()] == [("hot", 120_000, 2)]
+    assert find_hot_keys(u.filter(F.col("k") != "hot"), ["k"]).empty
     t = spark.createDataFrame([("hot", 1, "a"), ("k5", 2, "b"), ("none", 3, "c")], "k string, v int, w string")
     right = u.select(F.col("k").alias("rk"), F.col("v").alias("rv"), F.lit(True).alias("hit"))
     salted = salted_left_join(t, right, ["k"], ["rk"], "hit")
     plain = t.join(right, F.col("k") == F.col("rk"), "left")
-    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    # equal as multisets
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+    assert salted.count() == 120_000 + u.filter(F.col("k") == "k5").count() + 1
