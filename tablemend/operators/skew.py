@@ -71,7 +71,7 @@ def find_hot_keys(
         not_null = not_null & qcol(k).isNotNull()
     per_key = df.filter(not_null).groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("n_rows"))
     if split_rows is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(df.sparkSession)
         share = F.ceil(per_key.select(F.sum("n_rows")).scalar() / F.lit(partitions))
         threshold = F.greatest(F.lit(MIN_SPLIT_ROWS).cast("bigint"), share)
     else:
@@ -91,6 +91,15 @@ def find_hot_keys(
     return HotKeys(frame, len(rows), True)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or the default parallelism if it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def salt_column(hot_salts: Column, row_columns: Sequence[str]) -> Column:
     """Deterministic salt in ``[0, hot_salts)`` for hot rows, 0 for all others."""
     digest = F.xxhash64(*[qcol(c) for c in row_columns])
