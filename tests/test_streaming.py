@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,11 @@ def test_key_store_stream_is_order_independent_and_exactly_once(spark, sf001):
     assert sorted(map(tuple, opened.collect())) == sorted(map(tuple, expected.collect()))
     quarantined = spark.read.parquet(os.path.join(work, "quarantine"))
     assert quarantined.count() == 1
+
+
+def test_key_store_stream_equals_batch_store_on_odd_tables(spark, odd_dir):
+    from tablemend.streaming.key_store import stream_store_private_keys
+
+    streamed = stream_store_private_keys(spark, odd_dir)
+    batch = secrets.store_private_keys(spark, odd_dir)
+    assert Counter(map(tuple, streamed.select(COLS).collect())) == Counter(map(tuple, batch.select(COLS).collect()))
