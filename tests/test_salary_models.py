@@ -61,3 +61,30 @@ def test_flags_on_made_up_changes(spark):
     assert got[2].flagged and "digit_slip" in got[2].reasons and got[2].score >= 1
     assert "non_positive" in got[3].reasons and got[3].score == 10.0
     assert "digit_slip" in got[5].reasons
+
+
+def test_flags_match_a_brute_force_of_the_ratio_rules(spark, sf001):
+    import math
+
+    import pandas as pd
+
+    from tablemend.plans.salary_models import DIGIT_SLIP_TOLERANCE, JUMP_FACTOR, flag_unusual_salary_updates
+
+    got = flag_unusual_salary_updates(spark, sf001).toPandas().set_index("update_id")
+    emp = pd.read_parquet(f"{sf001}/employee.parquet", columns=["emp_id", "salary"])
+    feed = pd.read_parquet(f"{sf001}/employee_update.parquet", columns=["update_id", "emp_id", "salary"])
+    feed = feed[feed.salary.notna() & feed.emp_id.isin(set(emp.emp_id))].drop_duplicates("update_id")
+    positive = emp[emp.salary > 0].drop_duplicates(["emp_id", "salary"])
+    current = positive.groupby("emp_id").salary.mean()
+    assert set(got.index) == set(feed.update_id)
+    for row in feed.itertuples():
+        out = got.loc[row.update_id]
+        cur = current.get(row.emp_id)
+        reasons = set(out.reasons)
+        assert ("non_positive" in reasons) == (row.salary <= 0)
+        if cur is None or row.salary <= 0:
+            continue
+        ratio = row.salary / cur
+        assert math.isclose(out.ratio, ratio, rel_tol=1e-9)
+        assert ("jump" in reasons) == (abs(math.log2(ratio)) >= math.log2(JUMP_FACTOR))
+        assert ("digit_slip" in reasons) == (abs(abs(math.log10(ratio)) - 1) <= DIGIT_SLIP_TOLERANCE)
