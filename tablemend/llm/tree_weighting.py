@@ -7,7 +7,7 @@ all depths are mixed. The tree is built once from counts of all training texts;
 probabilities for each byte.
 
 A context has a node of its own if one in ``LEAST_SHARE`` training bytes follows it. So no depth has more nodes than that,
-at any size of the corpus; text in a few languages has about 40,000 in all. All rarer contexts below a node are counted
+at any size of the corpus; text in a few languages has about 20,000 in all. All rarer contexts below a node are counted
 together.
 """
 
@@ -27,7 +27,7 @@ from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
 DEPTH = 6
-LEAST_SHARE = 1 << 16
+LEAST_SHARE = 1 << 15
 #: Stands before and after each text; UTF-8 has no such byte.
 EDGE = 0xFF
 #: Words with at least one in so many training tokens are looked up in the executors' memory, the others in a join.
