@@ -17,6 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     pairs = edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    path = new_work_dir(spark, "edges")
+    pairs.write.parquet(path)
+    pairs = spark.read.parquet(path)
     before = None
     while True:
         around = pairs.union(pairs.select("root", "node")).toDF("center", "other")

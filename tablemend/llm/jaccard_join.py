@@ -214,34 +214,36 @@ def near_duplicates(
         describe, "node long, doc_id long, n_shingles long, set_id binary, keys array<long>"
     ).write.parquet(path)
     rows = spark.read.parquet(path)
-    distinct = rows.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
-    )
+    sets = rows.filter("set_id is not null").groupBy("set_id")
+    path = new_work_dir(spark, "distinct")
+    sets.agg(
+        F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+    ).write.parquet(path)
+    distinct = spark.read.parquet(path)
     by_key = Window.partitionBy("key").orderBy("node")
     same_part = (
-        distinct.select("node", F.explode("keys").alias("key"))
+        sets.agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
+        .select("node", F.explode("keys").alias("key"))
         .select(F.col("node").alias("a"), F.min("node").over(by_key).alias("b"))
         .filter("a != b")
     )
     families = connected_components(same_part)
     families = families.union(families.select("root", "root").distinct()).toDF("node", "family")
-    path = new_work_dir(spark, "members")
-    members = distinct.drop("keys").join(families, "node").join(texts.filter("text is not null"), "doc_id")
-    members.select("family", "node", "set_id", "n_shingles", "text").write.parquet(path)
-    members = spark.read.parquet(path)
-    large = members.groupBy("family").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > region_shingles)
+    placed = distinct.join(families, "node")
+    large = placed.groupBy("family").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > region_shingles)
+    members = placed.join(texts.filter("text is not null"), "doc_id")
     small = members.join(large, "family", "left_anti").withColumn("group", F.col("family"))
-    links = _links(small.select("group", "node", "set_id", "text"), words, percent)
+    path = new_work_dir(spark, "links")
+    _links(small.select("group", "node", "set_id", "text"), words, percent).write.parquet(path)
+    links = spark.read.parquet(path)
     if not large.isEmpty():
         regions = _regions(members, large, words, percent, region_shingles)
         met = members.join(regions, "node").select("group", "node", "set_id", "text")
         links = links.union(connected_components(_links(met, words, percent)).select("node", "root"))
     roots = links.filter("a != b").toDF("node", "root")
-    sets = distinct.select("set_id", "node", "doc_id").join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
-    smallest = sets.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = sets.join(smallest, "root").select("set_id", "component_id")
+    tied = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = tied.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    component = tied.join(smallest, "root").select("set_id", "component_id")
     return (
         rows.select("doc_id", "n_shingles", "set_id")
         .join(component, "set_id", "left")
