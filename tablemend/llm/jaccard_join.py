@@ -27,10 +27,6 @@ from tablemend.llm.words import BASE, hash_words, mixed, shingle_hashes
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
-#: Linked sets lie in the same size class or in neighbouring ones.
-CLASS_RATIO = 1.6
-#: Parts beyond those that differences can reach. Empty parts say nothing, and sets have at most so many, as a rule.
-SPARE = 2
 #: Shingles that one task compares at once.
 REGION_SHINGLES = 4_000_000
 PIVOTS = 4
@@ -46,28 +42,30 @@ def most_differences(size: float, percent: int) -> int:
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts; any two different linked sets have one in common.
 
+    Linked sets lie in the same size class or in neighbouring ones, so each set has keys for its own class and the next.
     Shingles are dealt to parts by their hash. With more parts than differences, linked sets agree in at least
-    1 + SPARE parts. If those are all empty, both sets have more than SPARE empty parts, and only then do they count.
+    1 + ``spare`` parts. Empty parts say nothing, so they count only in sets with more than ``spare`` of them, which are
+    few: were all common parts of two sets empty, both would be such sets.
     """
     size = len(shingles)
     if not size:
         return np.zeros(0, np.uint64)
-    size_class = int(np.log(size) / np.log(CLASS_RATIO) + 1e-9)
+    ratio = 101 / percent
+    size_class = int(np.log(size) / np.log(ratio) + 1e-9)
     keys = []
     for level in (size_class, size_class + 1):
-        if level > size_class and size * 100 < CLASS_RATIO**level * percent:
-            continue  # no set of the next class is small enough
-        differences = most_differences(CLASS_RATIO ** (level + 1), percent)
+        differences = most_differences(ratio ** (level + 1), percent)
         if not differences:
             continue  # only equal sets are linked
-        parts = differences + 1 + SPARE
+        spare = 2 + differences // 16
+        parts = differences + 1 + spare
         edges = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         at = np.append(np.searchsorted(shingles, edges), size)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles + np.uint64(1)))))
         names = mixed(np.arange(parts, dtype=np.uint64) + np.uint64(BASE * (level + 1) % (1 << 64)))
         found = mixed((sums[at[1:]] - sums[at[:-1]]) ^ names)
         filled = at[1:] > at[:-1]
-        keys.append(found if parts - filled.sum() > SPARE else found[filled])
+        keys.append(found if parts - filled.sum() > spare else found[filled])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
