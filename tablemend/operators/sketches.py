@@ -90,7 +90,8 @@ def distinct_estimate(column: Column | str, lg_k: int = 14) -> Column:
     """Aggregate: estimated number of distinct non-NULL values, as DOUBLE.
 
     ``lg_k=14`` gives a relative standard error of about 0.8%; groups with only a
-    few hundred distinct values are counted exactly.
+    few hundred distinct values are counted exactly. The empty string is a value.
     """
     c = qcol(column) if isinstance(column, str) else column
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+    # sketches skip empty strings
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_k)).cast("double")

@@ -114,11 +114,13 @@ def salted_left_join(
     right_marker: str,
     split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_keys = right_keys`` that splits keys hot on the right.
 
     ``right_marker`` must name a column of ``right`` that is never NULL (it tells a
-    matched row from an unmatched one). Column names of the two sides must not overlap.
+    matched row from an unmatched one). Rows of a hot key are dealt out by the value of
+    ``spread_by``, or of the whole row; equal values stay together. Column names of the two sides must not overlap.
     The output has the columns of ``left`` followed by those of ``right``; row
     multiplicities equal those of the plain left join.
     """
@@ -137,7 +139,7 @@ def salted_left_join(
         hot_frame = F.broadcast(hot_frame)
 
     r = right.join(hot_frame, _equal_keys(right_keys, hk), "left")
-    r = r.withColumn(r_salt, salt_column(qcol(n_salts), right.columns)).drop(n_salts, *hk)
+    r = r.withColumn(r_salt, salt_column(qcol(n_salts), [spread_by] if spread_by else right.columns)).drop(n_salts, *hk)
 
     l_hot = left.join(hot_frame, _equal_keys(left_keys, hk), "left").drop(*hk)
     replicas = F.when(qcol(n_salts).isNull(), F.array(F.lit(0))).otherwise(

@@ -103,6 +103,11 @@ class PairedUpdates:
         return self.joined.select(*out)
 
 
+def _has_map(kind) -> bool:
+    """Maps can't be hashed."""
+    return "map<" in kind.simpleString()
+
+
 def pair_updates(
     target: DataFrame,
     updates: DataFrame,
@@ -166,6 +171,7 @@ def pair_updates(
     v_names = fresh_names(taken, "__upd_v", len(ucols))
     c_names = fresh_names(taken, "__upd_c", len(ucarry))
     (hit,) = fresh_names(taken, "__upd_hit", 1)
+    (spread,) = fresh_names(taken, "__upd_row", 1)
 
     key_ok = F.lit(True)
     for uk in ukeys:
@@ -175,6 +181,8 @@ def pair_updates(
         *[qcol(uc).cast(ttypes[tc]).alias(vn) for uc, tc, vn in zip(ucols, tcols, v_names)],
         *[qcol(c).alias(cn) for c, cn in zip(ucarry, c_names)],
         F.lit(True).alias(hit),
+        # tells rows apart by all columns given, such as a row id that is not itself stored
+        F.xxhash64(*[qcol(c) for c in updates.columns if not _has_map(utypes[c])]).alias(spread),
     )
 
     if on_duplicate in ("error", "unchecked"):
@@ -182,7 +190,7 @@ def pair_updates(
             _raise_on_duplicates(target, prepared, tkeys, k_names)
         joined = target.join(prepared, _key_condition(tkeys, k_names), "left")
     else:
-        joined = salted_left_join(target, prepared, tkeys, k_names, hit, split_rows, max_hot_keys)
+        joined = salted_left_join(target, prepared, tkeys, k_names, hit, split_rows, max_hot_keys, spread)
 
     return PairedUpdates(
         joined=joined,

@@ -55,7 +55,7 @@ def update_salary_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch ``salary`` of every employee from every matching change row; all 99 other columns pass through."""
     return apply_updates(
         _employee(spark, data_dir),
-        _feed(spark, data_dir, ["emp_id", "salary"]),
+        _feed(spark, data_dir, ["emp_id", "salary", "update_id"]),
         ["emp_id"],
         ["salary"],
         mode="patch",
@@ -86,7 +86,7 @@ def update_employee_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch ``name``, ``salary`` and ``department``, each column decided on its own."""
     return apply_updates(
         _employee(spark, data_dir),
-        _feed(spark, data_dir, ["emp_id"] + PATCHED_COLUMNS),
+        _feed(spark, data_dir, ["emp_id", *PATCHED_COLUMNS, "update_id"]),
         ["emp_id"],
         PATCHED_COLUMNS,
         mode="patch",
@@ -124,7 +124,7 @@ def update_null_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill ``salary`` only where it is NULL; a present salary never changes."""
     return apply_updates(
         _employee(spark, data_dir),
-        _feed(spark, data_dir, ["emp_id", "salary"]),
+        _feed(spark, data_dir, ["emp_id", "salary", "update_id"]),
         ["emp_id"],
         ["salary"],
         mode="fill",

@@ -60,7 +60,8 @@ REPLACE_LATEST_CORRECTION_SQL = _mode_sql("replace").replace(
 
 def correct_payslips(payslip: DataFrame, corrections: DataFrame, mode: str, keys: Sequence[str] = KEYS) -> DataFrame:
     """Apply corrections in ``mode``; each matching correction yields its own row (corrections are not resolved)."""
-    return apply_updates(payslip, corrections, list(keys), FIELDS, mode=mode, on_duplicate="keep")
+    fields = [c for c in payslip.columns if c not in keys]
+    return apply_updates(payslip, corrections, list(keys), fields, mode=mode, on_duplicate="keep")
 
 
 def patch_payslips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def replace_payslips(
     if table is None:
         table = new_work_dir(spark, "payslip")
         overwrite_table(_payslip(spark, data_dir), table)
-    corr = read_named(spark, data_dir, corrections).select(*keys, *FIELDS)
+    corr = read_named(spark, data_dir, corrections).select(*KEYS, *FIELDS)
     return rewrite_table(spark, table, lambda current: correct_payslips(current, corr, "replace", keys))
 
 

@@ -48,6 +48,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The same path as a glob, which a stream reads alike whether the table is one file or a folder."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), columns=columns)
 

@@ -1,25 +1,19 @@
-"""Store uploaded private keys as they arrive on a stream, each exactly once.
-
-Versions depend on arrival-independent order: a key's uploads are numbered by
-``(requested_at, private_key, keyring_name)`` after the key's highest stored
-version. An upload that arrives late but sorts earlier shifts the versions of
-that key's later uploads, so a micro-batch cannot simply append its own rows.
-Instead:
-
-1. Keys are spread over a fixed number of hash buckets. Every micro-batch's
-   uploads are logged under ``<uploads>/bucket=<b>/epoch=<id>`` with dynamic
-   partition overwrite, so a replayed micro-batch replaces its own log entries.
-2. For the buckets this micro-batch touches, the versions are recomputed from
-   the log of those buckets only (partition pruning skips all other buckets)
-   and written with dynamic partition overwrite, replacing exactly those
-   buckets of the appended-versions table.
-
-Whatever the micro-batch boundaries or arrival order, the appended table ends up
-equal to a batch store of all uploads, and no upload is stored twice across
-stops and restarts (the checkpoint records finished files, the writes are
-idempotent). Uploads without a private key are quarantined per micro-batch.
-The stored history the stream started from is read-only; the full history is
-that history plus the appended-versions table.
+"""Store uploaded private keys as they arrive on a stream, each exactly once and never in clear text.
+
+A key's uploads are numbered by ``(requested_at, private_key, keyring_name)`` after
+the key's highest stored version, whatever order they arrive in. An upload that
+arrives late but sorts earlier moves that key's later uploads up by one version.
+
+1. Every micro-batch encrypts its uploads before anything is written, and logs them
+   under ``<work>/uploads/bucket=<b>/epoch=<id>``, buckets being hashes of the key id.
+2. The keys of the micro-batch are numbered anew from the log's touched buckets, and
+   only their rows are written, to ``<work>/appended/epoch=<id>``.
+3. Readers take each key's rows from its newest epoch (:func:`read_stored`). Rows of
+   earlier epochs are superseded.
+
+A replayed micro-batch replaces its own files, so no upload is stored twice across
+stops and restarts. Uploads without a private key are quarantined. The history that
+the stream started from is only read.
 """
 
 from __future__ import annotations
@@ -28,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablemend.plans.secrets import SECRET_COLUMNS, encrypt_uploads
+from tablemend.functions.crypto import decrypt_text, encrypt_text
+from tablemend.plans.secrets import ENABLED, SECRET_COLUMNS, next_versions
 from tablemend.sources.sinks import new_work_dir
-from tablemend.sources.tables import table_path
+from tablemend.sources.tables import stream_path, table_path
 
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -41,7 +36,7 @@ UPLOAD_SCHEMA = T.StructType(
     ]
 )
 UPLOAD_COLUMNS = [f.name for f in UPLOAD_SCHEMA.fields]
-#: Hash buckets of key ids; a micro-batch rewrites only the buckets it touches.
+#: Hash buckets of key ids; a micro-batch reads only the buckets it touches.
 DEFAULT_BUCKETS = 64
 
 
@@ -49,13 +44,9 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("key_id"), F.lit(buckets)).cast("int")
 
 
-def read_upload_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(UPLOAD_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_upload_stream(spark: SparkSession, table: str, files_per_batch: int = 1) -> DataFrame:
+    """The uploads at path ``table``, which may be a glob, as a stream of its files."""
+    return spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(table)
 
 
 def store_stream(
@@ -66,33 +57,47 @@ def store_stream(
     work: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> str:
-    """Run the store over every available micro-batch; returns the appended-versions table."""
+    """Run the store over every available micro-batch; returns the table for :func:`read_stored`."""
     log_dir, appended, quarantine, checkpoint = (f"{work}/{n}" for n in ("uploads", "appended", "quarantine", "checkpoint"))
+    # so that a stream with nothing to store leaves a readable table too
+    spark.read.parquet(history_table).select(*SECRET_COLUMNS).limit(0).write.mode("overwrite").parquet(
+        f"{appended}/epoch=-1"
+    )
 
     def store_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        tagged = batch.select(*UPLOAD_COLUMNS).withColumn("bucket", _bucket(buckets)).withColumn(
-            "epoch", F.lit(epoch_id).cast("long")
-        )
-        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket", "epoch"
-        ).parquet(log_dir)
+        keys = session.read.parquet(keys_table).select("key_id", F.col("keyring_name").alias("key_ring"), "key_material")
         batch.filter(F.col("private_key").isNull()).withColumn("reason", F.lit("null_private_key")).write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/epoch={epoch_id}")
+        sealed = batch.filter(F.col("private_key").isNotNull()).join(keys, "key_id", "left").select(
+            "key_id",
+            "keyring_name",
+            "requested_at",
+            encrypt_text(F.col("private_key"), F.col("key_material")).alias("payload"),
+            _bucket(buckets).alias("bucket"),
+            F.lit(epoch_id).cast("long").alias("epoch"),
+        )
+        sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "epoch").parquet(
+            log_dir
+        )
         # at most ``buckets`` values: the touched buckets become a literal filter that prunes the log
-        touched = [r.bucket for r in tagged.select("bucket").distinct().collect()]
+        touched = [r.bucket for r in batch.filter("private_key is not null").select(_bucket(buckets).alias("bucket")).distinct().collect()]
         if not touched:
             return
-        seen = (
-            session.read.parquet(log_dir)
-            .filter(F.col("bucket").isin(touched) & (F.col("epoch") <= F.lit(epoch_id)))
-            .select(*UPLOAD_COLUMNS)
-        )
-        history = session.read.parquet(history_table)
-        keys = session.read.parquet(keys_table)
-        rows = encrypt_uploads(history, seen, keys).withColumn("bucket", _bucket(buckets))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(appended)
+        log = session.read.parquet(log_dir).filter(F.col("bucket").isin(touched) & (F.col("epoch") <= epoch_id))
+        own = log.filter(F.col("epoch") == epoch_id).select("key_id").distinct()
+        seen = log.join(own, "key_id", "left_semi").join(keys, "key_id")
+        opened = seen.withColumn("private_key", decrypt_text(F.col("payload"), F.col("key_material")))
+        order = ["requested_at", "private_key", F.col("keyring_name").asc_nulls_first()]
+        next_versions(session.read.parquet(history_table), opened, order).select(
+            "key_id",
+            "version",
+            "payload",
+            F.lit(ENABLED).alias("state"),
+            F.col("key_ring").alias("keyring_name"),
+            F.col("requested_at").alias("created_at"),
+        ).write.mode("overwrite").parquet(f"{appended}/epoch={epoch_id}")
 
     query = (
         uploads.writeStream.foreachBatch(store_batch)
@@ -104,10 +109,19 @@ def store_stream(
     return appended
 
 
-def stream_store_private_keys(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def read_stored(spark: SparkSession, appended: str, history_table: str | None = None) -> DataFrame:
+    """The versions that a stream has stored so far; with ``history_table``, the whole history including them."""
+    rows = spark.read.parquet(appended)
+    newest = rows.groupBy("key_id").agg(F.max("epoch").alias("epoch"))
+    stored = rows.join(newest, ["key_id", "epoch"], "left_semi").select(*SECRET_COLUMNS)
+    return spark.read.parquet(history_table).select(*SECRET_COLUMNS).union(stored) if history_table else stored
+
+
+def stream_store_private_keys(
+    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+) -> DataFrame:
     """Store the uploads of ``key_upload`` as a stream; returns the appended versions."""
     work = new_work_dir(spark, "stream_key_store")
     history_table, keys_table = table_path(data_dir, "secret_version"), table_path(data_dir, "crypto_key")
-    uploads = read_upload_stream(spark, data_dir, "key_upload*.parquet")
-    appended = store_stream(spark, uploads, history_table, keys_table, work, buckets)
-    return spark.read.parquet(appended).select(*SECRET_COLUMNS)
+    uploads = read_upload_stream(spark, stream_path(data_dir, "key_upload"), files_per_batch)
+    return read_stored(spark, store_stream(spark, uploads, history_table, keys_table, work, buckets))

@@ -1,7 +1,7 @@
 """Divert unusable change-feed rows to quarantine as files of the feed arrive.
 
-The feed is read with Structured Streaming from its folder (files matching a
-name pattern, one or more per micro-batch). Each micro-batch is quarantined
+The feed is read with Structured Streaming from its table, one file or a folder
+of them, with one or more files per micro-batch. Each micro-batch is quarantined
 against the employee keys with batch semantics inside ``foreachBatch`` and
 written to ``<out>/epoch=<batch id>`` in overwrite mode, so a micro-batch that is
 replayed after a failure replaces its own output instead of adding a copy. The
@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemend.plans.feed import FEED_COLUMNS, FEED_SCHEMA, employee_keys, unusable_updates
 from tablemend.sources.sinks import new_work_dir, overwrite_table
+from tablemend.sources.tables import stream_path
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """The change feed as a stream of the files in ``folder`` whose names match ``pattern``."""
+def read_feed_stream(spark: SparkSession, table: str, files_per_batch: int = 1) -> DataFrame:
+    """The change feed at path ``table``, which may be a glob, as a stream of its files."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(table)
     )
 
 
@@ -57,6 +57,7 @@ def stream_quarantine_updates(
     data_dir: str,
     out: str | None = None,
     checkpoint: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Quarantine the feed as a stream and return every quarantined row with its reason."""
     work = new_work_dir(spark, "stream_quarantine")
@@ -64,6 +65,6 @@ def stream_quarantine_updates(
     checkpoint = checkpoint or f"{work}/checkpoint"
     keys_table = f"{work}/employee_keys"
     overwrite_table(employee_keys(spark, data_dir), keys_table)
-    feed = read_feed_stream(spark, data_dir, "employee_update*.parquet")
+    feed = read_feed_stream(spark, stream_path(data_dir, "employee_update"), files_per_batch)
     quarantine_stream(spark, feed, keys_table, out, checkpoint)
     return spark.read.parquet(out).select(*FEED_COLUMNS, "reason")

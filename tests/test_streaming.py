@@ -12,7 +12,13 @@ from oracle import assert_same_rows
 from tablemend.functions.crypto import decrypt_text
 from tablemend.plans import feed, secrets
 from tablemend.sources.tables import table_path
-from tablemend.streaming.key_store import UPLOAD_COLUMNS, read_upload_stream, store_stream
+from tablemend.streaming.key_store import (
+    UPLOAD_COLUMNS,
+    read_stored,
+    read_upload_stream,
+    store_stream,
+    stream_store_private_keys,
+)
 from tablemend.streaming.quarantine import quarantine_stream, read_feed_stream, stream_quarantine_updates
 
 COLS = ["key_id", "version", "state", "keyring_name", "created_at"]
@@ -31,9 +37,9 @@ def test_quarantine_stream_over_several_files_and_a_restart(spark, sf001):
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
     _write_part(rows.filter("batch_id % 2 = 1"), folder, "employee_update_a")
     _write_part(rows.filter("batch_id % 4 = 0"), folder, "employee_update_b")
-    quarantine_stream(spark, read_feed_stream(spark, folder, "employee_update*.parquet"), keys, out, checkpoint)
+    quarantine_stream(spark, read_feed_stream(spark, f"{folder}/employee_update*.parquet"), keys, out, checkpoint)
     _write_part(rows.filter("batch_id % 4 = 2"), folder, "employee_update_c")
-    quarantine_stream(spark, read_feed_stream(spark, folder, "employee_update*.parquet"), keys, out, checkpoint)
+    quarantine_stream(spark, read_feed_stream(spark, f"{folder}/employee_update*.parquet"), keys, out, checkpoint)
     got = spark.read.parquet(out).select(*feed.FEED_COLUMNS, "reason")
     assert spark.read.parquet(out).select("epoch").distinct().count() == 3
     expected = feed.unusable_updates(rows, feed.employee_keys(spark, sf001))
@@ -64,14 +70,15 @@ def test_key_store_stream_is_order_independent_and_exactly_once(spark, sf001):
     history, keys = table_path(sf001, "secret_version"), table_path(sf001, "crypto_key")
     _write_part(late_half, folder, "key_upload_a")
     _write_part(early_half.unionByName(extra), folder, "key_upload_b")
-    store_stream(spark, read_upload_stream(spark, folder, "key_upload*.parquet"), history, keys, work, buckets=4)
+    store_stream(spark, read_upload_stream(spark, f"{folder}/key_upload*.parquet"), history, keys, work, buckets=4)
     # restart on the same checkpoint after one more file arrives
     _write_part(early, folder, "key_upload_c")
-    appended = store_stream(spark, read_upload_stream(spark, folder, "key_upload*.parquet"), history, keys, work, buckets=4)
+    appended = store_stream(spark, read_upload_stream(spark, f"{folder}/key_upload*.parquet"), history, keys, work, buckets=4)
 
     everything = uploads.unionByName(extra).unionByName(early)
     batch = secrets.encrypt_uploads(spark.read.parquet(history), everything, spark.read.parquet(keys))
-    streamed = spark.read.parquet(appended)
+    streamed = read_stored(spark, appended)
+    assert read_stored(spark, appended, history).count() == spark.read.parquet(history).count() + streamed.count()
     assert sorted(map(tuple, streamed.select(COLS).collect())) == sorted(map(tuple, batch.select(COLS).collect()))
 
     key_table = spark.read.parquet(keys).select("key_id", "key_material")
@@ -89,8 +96,29 @@ def test_key_store_stream_is_order_independent_and_exactly_once(spark, sf001):
 
 
 def test_key_store_stream_equals_batch_store_on_odd_tables(spark, odd_dir):
-    from tablemend.streaming.key_store import stream_store_private_keys
-
     streamed = stream_store_private_keys(spark, odd_dir)
     batch = secrets.store_private_keys(spark, odd_dir)
     assert Counter(map(tuple, streamed.select(COLS).collect())) == Counter(map(tuple, batch.select(COLS).collect()))
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
+    for name in ("employee", "employee_update", "key_upload", "crypto_key", "secret_version"):
+        spark.read.parquet(table_path(odd_dir, name)).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_rows(stream_quarantine_updates(spark, str(tmp_path), files_per_batch=2), odd_dir, feed.QUARANTINE_SQL)
+    streamed = stream_store_private_keys(spark, str(tmp_path), files_per_batch=2)
+    batch = secrets.store_private_keys(spark, odd_dir)
+    assert Counter(map(tuple, streamed.select(COLS).collect())) == Counter(map(tuple, batch.select(COLS).collect()))
+
+
+def test_key_store_writes_no_clear_text_and_takes_uploads_without_keys(spark, odd_dir, tmp_path):
+    history, keys = table_path(odd_dir, "secret_version"), table_path(odd_dir, "crypto_key")
+    uploads = spark.read.parquet(table_path(odd_dir, "key_upload")).select(*UPLOAD_COLUMNS)
+    uploads.write.parquet(str(tmp_path / "all"))
+    store_stream(spark, read_upload_stream(spark, str(tmp_path / "all")), history, keys, str(tmp_path / "work"))
+    for folder in ("uploads", "appended", "quarantine"):
+        written = spark.read.parquet(str(tmp_path / "work" / folder))
+        text = F.concat_ws(" ", *[F.col(c).cast("string") for c in written.columns])
+        assert written.filter(text.contains("PRIVATE KEY")).count() == 0
+    uploads.withColumn("private_key", F.lit(None).cast("string")).write.parquet(str(tmp_path / "none"))
+    stored = store_stream(spark, read_upload_stream(spark, str(tmp_path / "none")), history, keys, str(tmp_path / "other"))
+    assert read_stored(spark, stored).count() == 0
