@@ -6,8 +6,9 @@ space is first cut into families: sets are divided into parts, more of them than
 and sets that agree in a whole part belong to one family. No link leaves its family.
 
 Within a family, sets are compared where their distances to the pivots and their counts allow a link. A family too large
-for one task is cut into regions by the distance to its pivot, and regions meet where the triangle inequality lets
-their members be linked.
+for one task is divided: the first set with each part is a pivot, and its region holds all sets that share a part with
+it, so some sets are in several regions. A region still too large is cut by the distance to its pivot, and its pieces
+meet where the triangle inequality lets their members be linked.
 """
 
 from __future__ import annotations
@@ -79,6 +80,11 @@ def digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def _node(set_id: bytes) -> int:
+    """A set's name in the graph: the first half of its digest, as a signed number."""
+    return int.from_bytes(set_id[:8], "big", signed=True)
+
+
 def is_linked(both: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of sizes ``a`` and ``b`` with ``both`` common shingles are linked."""
     return 100 * both >= percent * (a + b - both)
@@ -139,13 +145,12 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.groupBy("group").applyInPandas(link, "a long, b long")
 
 
-def _regions(members: DataFrame, large: DataFrame, words: int, percent: int, most: int) -> DataFrame:
-    """(node, group): families of ``large`` cut into regions by distance to a pivot, and the pairs of regions that meet.
+def _by_distance(own: DataFrame, words: int, percent: int, most: int) -> DataFrame:
+    """(node, group): regions of ``own`` (family, node, n_shingles, text) cut by distance to their pivot, in pairs that meet.
 
-    Regions of one distance are further divided by hash, as their members can't be told apart by it.
+    Pieces of one distance are further divided by hash, as their members can't be told apart by it.
     """
-    spark = members.sparkSession
-    own = members.join(F.broadcast(large.select("family")), "family")
+    spark = own.sparkSession
     pivots = {
         r["family"]: next(text_sets(pa.array([r["text"]]), words))
         for r in own.groupBy("family").agg(F.min_by("text", "node").alias("text")).collect()
@@ -192,53 +197,61 @@ def near_duplicates(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(text_sets(batch.column(2), words))
-            keys = [part_keys(s, percent).view(np.int64) for s in sets]
-            offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    batch.column(1),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
-                ],
-                ["node", "doc_id", "n_shingles", "set_id", "keys"],
-            )
+            sets = list(text_sets(batch.column(1), words))
+            ids = [digest(s) if len(s) else None for s in sets]
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(ids, pa.binary())], ["doc_id", "n_shingles", "set_id"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a task are dealt once
+        for batch in batches:
+            for own in text_sets(batch.column(0), words):
+                if len(own) and (node := _node(digest(own))) not in seen:
+                    seen.add(node)
+                    keys = part_keys(own, percent).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["key", "node"])
 
     path = new_work_dir(spark, "sets")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.select(F.monotonically_increasing_id().alias("node"), "doc_id", "text").mapInArrow(
-        describe, "node long, doc_id long, n_shingles long, set_id binary, keys array<long>"
-    ).write.parquet(path)
+    texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id binary").write.parquet(path)
     rows = spark.read.parquet(path)
-    sets = rows.filter("set_id is not null").groupBy("set_id")
     path = new_work_dir(spark, "distinct")
-    sets.agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
-    ).write.parquet(path)
+    rows.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+    ).withColumn("node", F.conv(F.hex(F.substring("set_id", 1, 8)), 16, -10).cast("long")).write.parquet(path)
     distinct = spark.read.parquet(path)
     by_key = Window.partitionBy("key").orderBy("node")
-    same_part = (
-        sets.agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
-        .select("node", F.explode("keys").alias("key"))
-        .select(F.col("node").alias("a"), F.min("node").over(by_key).alias("b"))
-        .filter("a != b")
-    )
+    path = new_work_dir(spark, "same_part")
+    texts.select("text").mapInArrow(deal, "key long, node long").select(
+        F.col("node").alias("a"), F.min("node").over(by_key).alias("b")
+    ).filter("a != b").distinct().write.parquet(path)
+    same_part = spark.read.parquet(path)
+
+    def sized(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups that one task can take, and the others."""
+        groups = groups.join(distinct.select("node", "n_shingles"), "node")
+        total = groups.groupBy("group").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > region_shingles)
+        return groups.join(total, "group", "left_anti").select("node", "group"), groups.join(total, "group", "left_semi")
+
     families = connected_components(same_part)
-    families = families.union(families.select("root", "root").distinct()).toDF("node", "family")
-    placed = distinct.join(families, "node")
-    large = placed.groupBy("family").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > region_shingles)
-    members = placed.join(texts.filter("text is not null"), "doc_id")
-    small = members.join(large, "family", "left_anti").withColumn("group", F.col("family"))
+    families = families.union(families.select("root", "root").distinct()).toDF("node", "group")
+    groups, large = sized(families)
+    is_divided = not large.isEmpty()
+    if is_divided:
+        regions = same_part.union(same_part.select("b", "b").distinct()).toDF("node", "group")
+        regions, large = sized(regions.join(large.select("node"), "node", "left_semi"))
+        groups = groups.union(regions)
+        if not large.isEmpty():
+            own = large.join(distinct.select("node", "doc_id"), "node").join(texts, "doc_id")
+            own = own.select(F.col("group").alias("family"), "node", "n_shingles", "text")
+            groups = groups.union(_by_distance(own, words, percent, region_shingles))
+    members = groups.join(distinct, "node").join(texts.filter("text is not null"), "doc_id")
     path = new_work_dir(spark, "links")
-    _links(small.select("group", "node", "set_id", "text"), words, percent).write.parquet(path)
+    _links(members.select("group", "node", "set_id", "text"), words, percent).write.parquet(path)
     links = spark.read.parquet(path)
-    if not large.isEmpty():
-        regions = _regions(members, large, words, percent, region_shingles)
-        met = members.join(regions, "node").select("group", "node", "set_id", "text")
-        links = links.union(connected_components(_links(met, words, percent)).select("node", "root"))
-    roots = links.filter("a != b").toDF("node", "root")
+    if is_divided:
+        links = connected_components(links)
+    roots = links.toDF("node", "root").filter("node != root")
     tied = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = tied.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = tied.join(smallest, "root").select("set_id", "component_id")
