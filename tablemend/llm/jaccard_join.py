@@ -108,6 +108,9 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         both = common(sets[pivot])
         distances[i] = 1 - both / (sizes + sizes[pivot] - both)
     reach = (100 - percent) / 100 + 1e-9
+    _, numbers = np.unique(flat, return_inverse=True)
+    parts = np.split(numbers, bounds[1:])
+    is_own = np.zeros(len(flat), bool)
     roots = np.full(len(sets), -1)
     rest = np.arange(len(sets))
     while len(rest):
@@ -119,11 +122,11 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             near = np.abs(cells[rest] - cells[own]).sum(axis=1) * (100 + percent) <= (100 - percent) * total
             for row in distances:
                 near &= np.abs(row[rest] - row[own]) <= reach
-            linked = [
-                i
-                for i in np.flatnonzero(near)
-                if is_linked(len(np.intersect1d(sets[own], sets[rest[i]], True)), sizes[own], sizes[rest[i]], percent)
-            ]
+            near = np.flatnonzero(near)
+            is_own[parts[own]] = True
+            both = np.array([np.count_nonzero(is_own[parts[i]]) for i in rest[near]], np.int64)
+            is_own[parts[own]] = False
+            linked = near[is_linked(both, sizes[own], sizes[rest[near]], percent)]
             roots[rest[linked]] = root
             queue.extend(rest[linked])
             rest = np.delete(rest, linked)
