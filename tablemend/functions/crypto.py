@@ -67,6 +67,9 @@ def _random_key(seed: pd.Series) -> pd.Series:
     return pd.Series([secrets.token_bytes(KEY_BYTES) for _ in range(len(seed))], dtype=object)
 
 
+_random_key = _random_key.asNondeterministic()
+
+
 def new_key_material(df: DataFrame, out: str = "key_material") -> DataFrame:
     """Add ``KEY_BYTES`` fresh random bytes per row from the operating system's secure generator.
 

@@ -2,8 +2,7 @@
 
 Both functions are plain ``groupBy`` aggregations of ``max(struct(order..., values...))``:
 Spark combines them map-side, so a key holding a third of all rows costs one
-partial aggregate per task instead of one giant task, and no window sort is
-needed. Structs compare field by field and NULL sorts first, which gives the
+partial aggregate per task instead of one giant task. Structs compare field by field and NULL sorts first, which gives the
 tie-break order directly.
 """
 
@@ -37,15 +36,17 @@ def latest_per_key(
     o_names = fresh_names(df.columns, "__ord", len(order_by))
     v_names = fresh_names(df.columns, "__val", len(columns))
     (best,) = fresh_names(df.columns, "__best", 1)
+    # maps have no order, so they cannot be part of the struct that is compared
+    maps = {c: n for c, n in zip(columns, v_names) if "map<" in df.schema[c].dataType.simpleString()}
     packed = F.struct(
         *[qcol(o).alias(n) for o, n in zip(order_by, o_names)],
-        *[qcol(c).alias(n) for c, n in zip(columns, v_names)],
+        *[qcol(c).alias(n) for c, n in zip(columns, v_names) if c not in maps],
     )
     not_null = _all_not_null(keys)
-    agg = df.filter(not_null).groupBy(*[qcol(k) for k in keys]).agg(F.max(packed).alias(best))
-    return agg.select(
+    aggs = [F.max(packed).alias(best), *[F.max_by(qcol(c), packed).alias(n) for c, n in maps.items()]]
+    return df.filter(not_null).groupBy(*[qcol(k) for k in keys]).agg(*aggs).select(
         *[qcol(k) for k in keys],
-        *[F.col(f"{best}.{n}").alias(c) for c, n in zip(columns, v_names)],
+        *[F.col(n if c in maps else f"{best}.{n}").alias(c) for c, n in zip(columns, v_names)],
     )
 
 

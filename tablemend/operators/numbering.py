@@ -54,7 +54,12 @@ def number_within_key(
     split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Add column ``out`` (BIGINT) numbering each key's rows 1..n in ``order_by`` order."""
+    """Add column ``out`` (BIGINT) numbering each key's rows 1..n in ``order_by`` order.
+
+    The first ordering column is given by name, since hot keys are cut into ranges of it.
+    """
+    if not isinstance(order_by[0], str):
+        raise ValueError("the first ordering column must be given by name")
     keys = resolve_all(df, keys)
     orders = [qcol(o) if isinstance(o, str) else o for o in order_by]
     window = Window.partitionBy(*[qcol(k) for k in keys])
@@ -62,10 +67,7 @@ def number_within_key(
     if hot.empty:
         return df.withColumn(out, F.row_number().over(window.orderBy(*orders)).cast("bigint"))
 
-    first = order_by[0]
-    if not isinstance(first, str):
-        raise ValueError("with hot keys present, the first ordering column must be given by name")
-    first_name = resolve_all(df, [first])[0]
+    first_name = resolve_all(df, order_by[:1])[0]
     first_type = df.schema[first_name].dataType
     taken = list(df.columns) + [out]
     hk = fresh_names(taken, "__nk", len(keys))
@@ -93,7 +95,8 @@ def number_within_key(
         bucket, F.when(qcol(n_buckets).isNull(), F.lit(0)).otherwise(F.coalesce(in_range, F.lit(0)))
     ).drop(*hk, n_buckets, lo, hi)
 
-    numbered = tagged.withColumn(
+    # a join before may have left the rows partitioned by key alone, which would keep all buckets in one task
+    numbered = tagged.repartition(*[qcol(k) for k in keys], qcol(bucket)).withColumn(
         local,
         F.row_number().over(Window.partitionBy(*[qcol(k) for k in keys], qcol(bucket)).orderBy(*orders)),
     )

@@ -455,12 +455,11 @@ def late_arrival_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     that differs, with both values as text.
     """
     feed = _feed(spark, data_dir, ["emp_id", "batch_id", *PATCHED_COLUMNS, *CHANGE_ORDER])
-    feed = feed.join(_employee(spark, data_dir).select("emp_id").distinct(), "emp_id", "left_semi")
     by_change = latest_values(feed, ["emp_id"], CHANGE_ORDER, PATCHED_COLUMNS)
     by_load = latest_values(feed, ["emp_id"], LOAD_ORDER, PATCHED_COLUMNS).select(
         "emp_id", *[F.col(c).alias(f"load_{c}") for c in PATCHED_COLUMNS]
     )
-    both = by_change.join(by_load, "emp_id")
+    both = by_change.join(by_load, "emp_id").join(_employee(spark, data_dir).select("emp_id"), "emp_id", "left_semi")
     entries = [
         F.when(
             distinct_from(F.col(c), F.col(f"load_{c}")),
@@ -475,3 +474,70 @@ def late_arrival_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("emp_id", F.explode(F.array_compact(F.array(*entries))).alias("d")).select(
         "emp_id", "d.column_name", "d.change_order_value", "d.load_order_value"
     )
+
+
+#: Source whose changes are withdrawn by default.
+FAULTY_SOURCE = "bulk_reorg"
+
+WITHDRAWN_SOURCE_SQL = """
+WITH folded AS (
+    SELECT emp_id,
+           arg_max(name, o) FILTER (name IS NOT NULL) AS name,
+           arg_max(name, o) FILTER (name IS NOT NULL AND source <> 'bulk_reorg') AS kept_name,
+           arg_max(salary, o) FILTER (salary IS NOT NULL) AS salary,
+           arg_max(salary, o) FILTER (salary IS NOT NULL AND source <> 'bulk_reorg') AS kept_salary,
+           arg_max(department, o) FILTER (department IS NOT NULL) AS department,
+           arg_max(department, o) FILTER (department IS NOT NULL AND source <> 'bulk_reorg') AS kept_department
+    FROM (SELECT *, (changed_at, loaded_at, update_id) AS o FROM employee_update) GROUP BY emp_id
+),
+pairs AS (
+    SELECT t.emp_id, 'name' AS column_name, coalesce(f.name, t.name) AS current_value,
+           coalesce(f.kept_name, t.name) AS restored_value
+    FROM employee t JOIN folded f ON t.emp_id = f.emp_id
+    UNION ALL
+    SELECT t.emp_id, 'salary', CAST(coalesce(f.salary, t.salary) AS VARCHAR), CAST(coalesce(f.kept_salary, t.salary) AS VARCHAR)
+    FROM employee t JOIN folded f ON t.emp_id = f.emp_id
+    UNION ALL
+    SELECT t.emp_id, 'department', coalesce(f.department, t.department), coalesce(f.kept_department, t.department)
+    FROM employee t JOIN folded f ON t.emp_id = f.emp_id
+)
+SELECT * FROM pairs WHERE current_value IS DISTINCT FROM restored_value
+"""
+
+
+def withdraw_source_changes(
+    spark: SparkSession, data_dir: str, source: str = FAULTY_SOURCE, restored_table: str | None = None
+) -> DataFrame:
+    """Undo every change that ``source`` sent: write the restored employee table and return what differs.
+
+    The restored table (a fresh folder unless ``restored_table`` is given) is what
+    the latest-change patch gives without that source. Returned is one row per
+    employee row and patched column whose value differs from the patch with it.
+    Both states come from one fold of the feed, as NULLs never win in it.
+    """
+    feed = _feed(spark, data_dir, ["emp_id", "source", *PATCHED_COLUMNS, *CHANGE_ORDER])
+    is_kept = ~F.col("source").eqNullSafe(F.lit(source))
+    kept = feed.filter(is_kept)
+    restored = apply_updates(
+        _employee(spark, data_dir),
+        latest_values(kept, ["emp_id"], CHANGE_ORDER, PATCHED_COLUMNS),
+        ["emp_id"],
+        PATCHED_COLUMNS,
+        mode="patch",
+        on_duplicate="unchecked",
+    )
+    overwrite_table(restored, restored_table or new_work_dir(spark, "restored_employee"))
+
+    both = feed.select("*", *[F.when(is_kept, F.col(c)).alias(f"kept_{c}") for c in PATCHED_COLUMNS])
+    changes = latest_values(both, ["emp_id"], CHANGE_ORDER, [*PATCHED_COLUMNS, *[f"kept_{c}" for c in PATCHED_COLUMNS]])
+    before = _employee(spark, data_dir).select("emp_id", *[F.col(c).alias(f"first_{c}") for c in PATCHED_COLUMNS])
+    entries = []
+    for c in PATCHED_COLUMNS:
+        current, undone = F.coalesce(c, f"first_{c}"), F.coalesce(f"kept_{c}", f"first_{c}")
+        entry = F.struct(
+            F.lit(c).alias("column_name"),
+            current.cast("string").alias("current_value"),
+            undone.cast("string").alias("restored_value"),
+        )
+        entries.append(F.when(distinct_from(current, undone), entry))
+    return before.join(changes, "emp_id").select("emp_id", F.inline(F.array_compact(F.array(*entries))))

@@ -3,7 +3,7 @@
 The three update modes apply here on a two-column key: *patch* (a non-NULL
 corrected value wins), *fill* (only NULL payslip fields are filled) and *replace*
 (a matched payslip takes every corrected field, NULLs included). Corrections
-that name no payslip are dropped; nothing is inserted. A payslip corrected twice
+that name no payslip are dropped; only :func:`merge_payslips` inserts. A payslip corrected twice
 appears twice, as a plain left join would have it, unless the corrections are
 first resolved to the one with the highest ``correction_id``.
 """
@@ -115,6 +115,51 @@ def replace_payslips_latest_correction(spark: SparkSession, data_dir: str) -> Da
     return apply_updates(_payslip(spark, data_dir), resolved, KEYS, FIELDS, mode="replace", on_duplicate="unchecked")
 
 
+#: A month such as 2026-04, and nothing after it.
+MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
+
+MERGED_PAYSLIPS_SQL = (
+    REPLACE_LATEST_CORRECTION_SQL
+    + """
+UNION ALL
+SELECT emp_id, pay_period, gross, tax, net, currency, status, paid_at FROM payslip_correction c
+WHERE regexp_full_match(pay_period, '[0-9]{4}-(0[1-9]|1[0-2])') AND emp_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM payslip p WHERE p.emp_id = c.emp_id AND p.pay_period = c.pay_period)
+QUALIFY row_number() OVER (PARTITION BY emp_id, pay_period ORDER BY correction_id DESC) = 1
+"""
+)
+UNUSABLE_CORRECTIONS_SQL = """
+SELECT c.* FROM payslip_correction c LEFT JOIN (SELECT DISTINCT emp_id, pay_period FROM payslip) p
+    ON p.emp_id = c.emp_id AND p.pay_period = c.pay_period
+WHERE p.emp_id IS NULL
+  AND (c.emp_id IS NULL OR c.pay_period IS NULL OR NOT regexp_full_match(c.pay_period, '[0-9]{4}-(0[1-9]|1[0-2])'))
+"""
+
+
+def merge_payslips(spark: SparkSession, table: str, corrections: str, quarantine: str) -> DataFrame:
+    """Merge the named table ``corrections`` into the named payslip table ``table`` and return that as read back.
+
+    The latest correction of a key replaces its payslips, or becomes a new
+    payslip if there is none and its pay period is a month. Corrections that can
+    do neither are written to the folder ``quarantine``. The target keeps its
+    partitioning, and stays as it is if the merge fails before its full result is
+    stored. Merging the same corrections again changes nothing.
+    """
+    payslips, given = spark.table(table), spark.table(corrections)
+    known = payslips.select(*KEYS).distinct()
+    is_usable = F.col("emp_id").isNotNull() & F.col("pay_period").rlike(MONTH)
+    unusable = given.join(known, KEYS, "left_anti").filter(~F.coalesce(is_usable, F.lit(False)))
+    overwrite_table(unusable.select(*given.columns), quarantine)
+
+    def merged(current: DataFrame) -> DataFrame:
+        latest = latest_corrections(given)
+        replaced = apply_updates(current, latest, KEYS, FIELDS, mode="replace", on_duplicate="unchecked")
+        missing = latest.filter(is_usable).join(known, KEYS, "left_anti")
+        return replaced.unionByName(missing)
+
+    return rewrite_table(spark, table, merged, format="table")
+
+
 CORRECTION_OUTCOMES_SQL = """
 WITH targets AS (SELECT emp_id, pay_period, count(*) AS n FROM payslip GROUP BY 1, 2),
 corr_n AS (SELECT emp_id, pay_period, count(*) AS n FROM payslip_correction
@@ -181,3 +226,60 @@ def payslip_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(amounts & (F.col("gross").cast("bigint") - F.col("tax") != F.col("net"))).alias("n_net_mismatch"),
         F.count_if((F.col("status") == "PAID") & F.col("paid_at").isNull()).alias("n_paid_without_date"),
     )
+
+
+BACKDATED_SALARIES_SQL = """
+WITH paid AS (SELECT DISTINCT emp_id, pay_period, paid_at FROM payslip WHERE status = 'PAID' AND paid_at IS NOT NULL),
+due AS (
+    SELECT p.emp_id, p.pay_period, p.paid_at,
+           arg_max(u.salary, (u.changed_at, u.loaded_at, u.update_id)) FILTER (u.loaded_at <= p.paid_at) AS salary_known,
+           arg_max(u.salary, (u.changed_at, u.loaded_at, u.update_id)) AS salary_due
+    FROM paid p JOIN employee_update u ON p.emp_id = u.emp_id AND u.changed_at <= p.paid_at
+    WHERE u.salary IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM due WHERE salary_known IS DISTINCT FROM salary_due
+"""
+
+
+def backdated_salary_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid payslips that missed a salary change made before payment but delivered after it.
+
+    Per payslip, the salary known when it was paid and the one that was due. Each
+    change is first tied to the employee's first payment after it was made and
+    the first after it was delivered. The feed then folds to the latest change
+    for each such pair before it meets the payslips, so an employee with very
+    many changes costs little more than others.
+    """
+    paid = (
+        _payslip(spark, data_dir)
+        .filter((F.col("status") == "PAID") & F.col("paid_at").isNotNull())
+        .select(*KEYS, "paid_at")
+        .dropDuplicates(KEYS)
+    )
+    payments = paid.groupBy("emp_id").agg(F.collect_set("paid_at").alias("payments"))
+    feed = read_named(
+        spark, data_dir, "employee_update", ["emp_id", "salary", "changed_at", "loaded_at", "update_id"]
+    ).filter(F.col("salary").isNotNull())
+
+    def first_payment(since):
+        return F.array_min(F.filter("payments", lambda paid_at: paid_at >= since))
+
+    changes = (
+        feed.join(payments, "emp_id")
+        .withColumn("due_from", first_payment(F.col("changed_at")))
+        .withColumn("known_from", first_payment(F.greatest("changed_at", "loaded_at")))
+        .filter(F.col("due_from").isNotNull())
+        .groupBy("emp_id", "due_from", "known_from")
+        .agg(F.max(F.struct("changed_at", "loaded_at", "update_id", "salary")).alias("change"))
+    )
+    is_known = F.col("known_from") <= F.col("paid_at")
+    return (
+        paid.join(changes, "emp_id")
+        .filter(F.col("due_from") <= F.col("paid_at"))
+        .groupBy(*KEYS, "paid_at")
+        .agg(
+            F.max(F.when(is_known, F.col("change")))["salary"].alias("salary_known"),
+            F.max("change")["salary"].alias("salary_due"),
+        )
+        .filter(~F.col("salary_known").eqNullSafe(F.col("salary_due")))
+    )

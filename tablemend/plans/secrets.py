@@ -4,17 +4,19 @@
 keyring_name, created_at)``. Storing a batch of uploads encrypts each private key
 under its ``key_id``'s key from ``crypto_key`` and appends it as the key's next
 versions; existing versions are never renumbered. Reading takes the highest
-version per key and decrypts it. Every per-key step is an aggregation
+version per key and decrypts it. A rotation seals a key's latest secret under
+fresh material; a record of which material starts at which version keeps every
+version readable. Every per-key step is an aggregation
 (``max(struct(...))``, combined map-side) or a skew-safe numbering, never a
 collect of one key's history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablemend.functions.crypto import decrypt_text, encrypt_text, with_key
+from tablemend.functions.crypto import decrypt_text, encrypt_text, new_key_material, with_key
 from tablemend.functions.values import whole_seconds_between
 from tablemend.operators.latest import latest_per_key
 from tablemend.operators.numbering import number_within_key
@@ -353,46 +355,96 @@ def encrypt_column_by_key(df: DataFrame, keys: DataFrame, column: str) -> DataFr
     ).select(*df.columns)
 
 
-def rotate_latest(history: DataFrame, keys: DataFrame, new_keys: DataFrame, rotated_at=None) -> DataFrame:
-    """New versions: each key's latest secret decrypted under its current key and encrypted under its new key.
+#: Each row is one key's material and the first version that it seals.
+KEY_RECORD_COLUMNS = ["key_id", "keyring_name", "from_version", "key_material"]
 
-    ``new_keys`` holds ``(key_id, key_material)`` and must already be written
-    (random material must not be recomputed). A failed decryption fails the job.
+
+def start_key_record(history: DataFrame, keys: DataFrame, key_record: str) -> None:
+    """Begin the record of key material at ``key_record``: ``keys`` seal whatever comes after ``history``."""
+    top = history.groupBy("key_id").agg(F.max("version").alias("__top"))
+    first = keys.join(top, "key_id", "left").withColumn("from_version", F.coalesce("__top", F.lit(0)) + 1)
+    overwrite_table(first.select(*KEY_RECORD_COLUMNS), key_record)
+
+
+def current_keys(key_record: DataFrame) -> DataFrame:
+    """The newest material of each key, for storing and for reading latest versions."""
+    return latest_per_key(key_record, ["key_id"], ["from_version"], ["keyring_name", "key_material"])
+
+
+def rotate_latest(latest: DataFrame, keys: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """New versions: the ``latest`` secrets decrypted under ``keys`` and encrypted under ``new_keys``.
+
+    ``new_keys`` must already be written (random material must not be recomputed).
+    A failed decryption fails the job.
     """
-    latest = latest_per_key(history, ["key_id"], ["version"], ["version", "payload"])
     current = keys.select("key_id", F.col("keyring_name").alias("__ring"), F.col("key_material").alias("__old"))
     fresh = new_keys.select("key_id", F.col("key_material").alias("__new"))
-    joined = latest.join(current, "key_id", "left").join(fresh, "key_id", "left")
     plain = decrypt_text(F.col("payload"), F.col("__old"))
-    when = rotated_at if rotated_at is not None else F.localtimestamp()
-    return joined.select(
+    return latest.join(current, "key_id", "left").join(fresh, "key_id", "left").select(
         "key_id",
         (F.col("version") + 1).alias("version"),
         encrypt_text(plain, F.col("__new")).alias("payload"),
         F.lit(ENABLED).alias("state"),
         F.col("__ring").alias("keyring_name"),
-        when.cast("timestamp_ntz").alias("created_at"),
+        F.localtimestamp().alias("created_at"),
     )
 
 
-def rotate_secrets(
-    spark: SparkSession, history_table: str, keys: DataFrame, new_keys: DataFrame, new_key_table: str, key_ids: DataFrame
-) -> DataFrame:
-    """Rotate the keys in ``key_ids``: record their new material, append re-encrypted latest versions.
+def rotate_secrets(spark: SparkSession, history_table: str, key_record: str, key_ids: DataFrame) -> DataFrame:
+    """Rotate the keys in ``key_ids``: record fresh material, append their latest secrets sealed under it.
 
-    The new key table is written first and read back, so every payload is
-    encrypted under material that is on record. Old versions are left as they
-    are. Returns the appended rows as written.
+    New material is appended to ``key_record`` with the version it starts at
+    before anything is sealed under it, and older material stays for older
+    versions. A rotation that was cut short is resumed with the material it had
+    recorded. Returns the appended rows as written.
     """
-    overwrite_table(new_keys.join(key_ids, "key_id", "left_semi").select("key_id", "key_material"), new_key_table)
-    recorded = spark.read.parquet(new_key_table)
     history = spark.read.parquet(history_table).join(key_ids, "key_id", "left_semi")
+    latest = latest_per_key(history, ["key_id"], ["version"], ["version", "payload"])
+    starts = latest.select("key_id", (F.col("version") + 1).alias("from_version"))
+    recorded = spark.read.parquet(key_record)
+    rings = current_keys(recorded).select("key_id", "keyring_name")
+    lacking = starts.join(recorded, ["key_id", "from_version"], "left_anti").join(rings, "key_id", "left")
+    fresh_dir = new_work_dir(spark, "new_keys")
+    overwrite_table(new_key_material(lacking).select(*KEY_RECORD_COLUMNS), fresh_dir)
+    append_table(spark.read.parquet(fresh_dir), key_record)
+
+    recorded = spark.read.parquet(key_record)
+    new_keys = recorded.join(starts, ["key_id", "from_version"], "left_semi")
+    old_keys = current_keys(recorded.join(starts, ["key_id", "from_version"], "left_anti"))
     batch_dir = new_work_dir(spark, "rotation_batch")
-    overwrite_table(rotate_latest(history, keys, recorded), batch_dir)
+    overwrite_table(rotate_latest(latest, old_keys, new_keys), batch_dir)
     append_table(spark.read.parquet(batch_dir), history_table)
     return spark.read.parquet(batch_dir).select(*SECRET_COLUMNS)
 
 
+def read_versions(history: DataFrame, key_record: DataFrame, key_ids: DataFrame) -> DataFrame:
+    """(key_id, version, private_key): every version of ``key_ids`` since their record began, decrypted.
+
+    Each version is opened with the material that was current when it was sealed.
+    Older versions were sealed elsewhere and are left out. Missing or wrong
+    material, or an altered payload, fails the job.
+    """
+    by_start = Window.partitionBy("key_id").orderBy("from_version")
+    spans = key_record.select(
+        "key_id", "key_material", "from_version", F.lead("from_version").over(by_start).alias("__until")
+    )
+    begun = key_record.groupBy("key_id").agg(F.min("from_version").alias("__begun"))
+    own = (
+        history.join(key_ids, "key_id", "left_semi")
+        .join(begun, "key_id", "left")
+        .filter(F.col("__begun").isNull() | (F.col("version") >= F.col("__begun")))
+        .select("key_id", "version", "payload")
+    )
+    is_sealed_by = (
+        (own["key_id"] == spans["key_id"])
+        & (own["version"] >= spans["from_version"])
+        & (spans["__until"].isNull() | (own["version"] < spans["__until"]))
+    )
+    return own.join(spans, is_sealed_by, "left").select(
+        own["key_id"], "version", decrypt_text(F.col("payload"), F.col("key_material")).alias("private_key")
+    )
+
+
 def encrypt_upload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload with its private key encrypted under its ``key_id``'s key; NULL stays NULL."""
     return encrypt_column_by_key(_uploads(spark, data_dir), _keys(spark, data_dir), "private_key")

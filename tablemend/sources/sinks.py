@@ -14,12 +14,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemend.functions.names import qcol
 from tablemend.sources.tables import read_table
 
+#: Formats whose partition columns show in folder names.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
+
 
 class StagedRewriteError(RuntimeError):
     """The staged result was written but the target could not be overwritten from it."""
@@ -70,6 +75,26 @@ def append_table(df: DataFrame, table: str, format: str = "parquet", options: Ma
         writer.format(format).save(table)
 
 
+def partition_columns(spark: SparkSession, table: str, format: str = "parquet") -> list[str]:
+    """The columns that ``table`` is partitioned by, outermost first.
+
+    A catalog table knows them. For files they are read off the folder names above one data file.
+    """
+    if format == "table":
+        return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if format not in FILE_FORMATS:
+        return []
+    df = read_table(spark, table, format)
+    file = df.select(F.col("_metadata.file_path")).first()
+    found: list[str] = []
+    for folder in reversed(file[0].split("/")[:-1] if file else []):
+        name = unquote(unquote(folder.partition("=")[0]))
+        if "=" not in folder or name not in df.columns:
+            break
+        found.insert(0, name)
+    return found
+
+
 def rewrite_table(
     spark: SparkSession,
     table: str,
@@ -77,34 +102,59 @@ def rewrite_table(
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
     staging: str | None = None,
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read ``table``, apply ``transform`` and write the result back over ``table``.
 
     The result goes to ``staging`` (a fresh folder under the shared folder by
     default) and the target is overwritten from that copy, never from a plan that
-    still reads the target. Returns the target as read back after the write.
+    still reads the target. The table keeps its partitioning, unless
+    ``partition_by`` names another for a table of files. A catalog table also
+    keeps its definition, so the result must have its columns. A staging folder
+    made here is removed once the target is written. Returns the target as read
+    back after the write.
     """
+    if format == "table" and partition_by is not None:
+        raise ValueError("a catalog table keeps its own partitioning")
+    if partition_by is None:
+        partition_by = partition_columns(spark, table, format)
     current = read_table(spark, table, format, options)
     result = transform(current)
+    columns = current.columns if format == "table" else result.columns
+    own_staging = staging is None
     staging = staging or new_work_dir(spark, "staging")
-    writer = result.write.mode("errorifexists")
+    result.select(*[qcol(c) for c in columns]).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.parquet(staging)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging).select(*[qcol(c) for c in result.columns])
+        # few files a partition, with large partitions spread over several tasks
+        staged = staged.hint("rebalance", *[qcol(c) for c in partition_by])
     try:
-        overwrite_table(staged, table, format, options, partition_by)
+        if format == "table":
+            staged.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
+        else:
+            overwrite_table(staged, table, format, options, partition_by)
     except Exception as exc:
         raise StagedRewriteError(
             f"overwriting {table} failed; the full result is kept at {staging}", staging
         ) from exc
+    if own_staging:
+        _remove_folder(spark, staging)
     return read_table(spark, table, format, options)
 
 
-def save_named_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made, wherever the cluster stores it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def save_named_table(
+    df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Overwrite the catalog table ``name`` (stored at ``path`` if given) and return it as written."""
     writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

@@ -19,6 +19,7 @@ CASES = [
     (employee.column_change_counts, employee.COLUMN_CHANGE_COUNTS_SQL),
     (employee.update_only_check, employee.UPDATE_ONLY_CHECK_SQL),
     (employee.late_arrival_conflicts, employee.LATE_ARRIVAL_CONFLICTS_SQL),
+    (employee.withdraw_source_changes, employee.WITHDRAWN_SOURCE_SQL),
     (employee.rewrite_employee_salaries, employee.SALARY_PATCH_SQL),
     (feed.scan_columns, feed.SCAN_COLUMNS_SQL),
     (feed.scan_view, feed.SCAN_VIEW_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (payslip.replace_payslips_latest_correction, payslip.REPLACE_LATEST_CORRECTION_SQL),
     (payslip.correction_outcomes, payslip.CORRECTION_OUTCOMES_SQL),
     (payslip.payslip_consistency_check, payslip.PAYSLIP_CONSISTENCY_SQL),
+    (payslip.backdated_salary_review, payslip.BACKDATED_SALARIES_SQL),
     (secrets.latest_version, secrets.LATEST_VERSION_SQL),
     (secrets.latest_enabled_version, secrets.LATEST_ENABLED_VERSION_SQL),
     (secrets.dedupe_secret_history, secrets.DEDUPE_HISTORY_SQL),

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from oracle import duckdb_rows
 from tablemend.functions.crypto import decrypt_text
 from tablemend.plans import secrets
+from tablemend.sources.sinks import append_table, new_work_dir, overwrite_table
 
 EXPECTED_STORE_SQL = """
 WITH m AS (SELECT key_id, max(version) AS m FROM secret_version GROUP BY key_id),
@@ -46,3 +49,41 @@ def test_encrypted_upload_column_round_trips(spark, data_dir):
     opened = secrets.decrypt_uploads(sealed.select("key_id", "private_key"), keys)
     expected = duckdb_rows(data_dir, "SELECT key_id, private_key FROM key_upload")[1]
     assert Counter(map(tuple, opened.collect())) == Counter(expected)
+
+
+@pytest.fixture
+def one_key(spark):
+    """A history with one version sealed elsewhere, one key and its record, and one stored secret (all made up)."""
+    history, record = (new_work_dir(spark, name) for name in ("history", "record"))
+    row = ("k", 1, "sealed elsewhere", "ENABLED", "ring", datetime(2026, 1, 1))
+    columns = "key_id string, version long, payload string, state string, keyring_name string, created_at timestamp_ntz"
+    overwrite_table(spark.createDataFrame([row], columns), history)
+    keys = spark.createDataFrame([("k", "ring", b"0" * 32)], "key_id string, keyring_name string, key_material binary")
+    secrets.start_key_record(spark.read.parquet(history), keys, record)
+    upload = spark.createDataFrame(
+        [("k", "ring", "made-up secret", datetime(2026, 1, 2))],
+        "key_id string, keyring_name string, private_key string, requested_at timestamp_ntz",
+    )
+    secrets.store_uploads(spark, history, upload, keys, new_work_dir(spark, "refused"))
+    return history, record, keys.select("key_id")
+
+
+def test_a_rotation_that_was_cut_short_is_resumed_with_its_recorded_material(spark, one_key):
+    history, record, key_ids = one_key
+    pending = spark.createDataFrame(
+        [("k", "ring", 3, b"1" * 32)], "key_id string, keyring_name string, from_version long, key_material binary"
+    )
+    append_table(pending, record)
+    secrets.rotate_secrets(spark, history, record, key_ids)
+    found = spark.read.parquet(record).orderBy("from_version").collect()
+    assert [(r.from_version, bytes(r.key_material)) for r in found] == [(2, b"0" * 32), (3, b"1" * 32)]
+    opened = secrets.read_versions(spark.read.parquet(history), spark.read.parquet(record), key_ids)
+    assert sorted(map(tuple, opened.collect())) == [("k", 2, "made-up secret"), ("k", 3, "made-up secret")]
+
+
+def test_missing_or_wrong_material_fails_the_read(spark, one_key):
+    history, record, key_ids = one_key
+    right = spark.read.parquet(record)
+    for wrong in (right.limit(0), right.withColumn("key_material", F.lit(b"2" * 32))):
+        with pytest.raises(PySparkException):
+            secrets.read_versions(spark.read.parquet(history), wrong, key_ids).collect()

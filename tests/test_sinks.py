@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemend.operators.compare import compare_rows
 from tablemend.operators.update import apply_updates
-from tablemend.sources.sinks import overwrite_table, preview, rewrite_table
+from tablemend.sources.sinks import overwrite_table, partition_columns, preview, rewrite_table, save_named_table, shared_dir
 
 
 def _table(spark):
@@ -40,6 +41,20 @@ def test_rewrite_that_fails_while_staging_leaves_the_target_unchanged(spark):
     )
 
 
+def test_rewrites_keep_the_partitioning(spark):
+    rows = spark.createDataFrame([("a", 1, "x y"), ("b", 2, "z=1"), ("c", None, "x y")], "k string, v int, p string")
+    path = tempfile.mkdtemp(prefix="tablemend-target-") + "/t"
+    overwrite_table(rows, path, partition_by=["p", "k"])
+    save_named_table(rows, "partitioned_rows", path + "-named", ["p", "k"])
+    staged = shared_dir(spark).removeprefix("file:") + "/tablemend/staging-*"
+    before = set(glob.glob(staged))
+    for table, format in ((path, "parquet"), ("partitioned_rows", "table")):
+        written = rewrite_table(spark, table, lambda t: t.withColumn("v", F.coalesce("v", F.lit(0)) + 1), format)
+        assert sorted(map(tuple, written.select("k", "v", "p").collect())) == [("a", 2, "x y"), ("b", 3, "z=1"), ("c", 1, "x y")]
+        assert partition_columns(spark, table, format) == ["p", "k"]
+    assert set(glob.glob(staged)) == before
+
+
 def test_preview_prints_and_returns_the_first_rows(spark, capsys):
     df = spark.createDataFrame([(i, f"r{i}") for i in range(50)], "i int, s string")
     out = preview(df, 5, ["i"])

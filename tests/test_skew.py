@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablemend.operators.latest import latest_per_key
 from tablemend.operators.numbering import number_within_key
 from tablemend.operators.skew import find_hot_keys, salted_left_join
 from tablemend.operators.update import apply_updates
@@ -104,3 +106,26 @@ def test_adaptive_split_finds_keys_larger_than_a_partition_share(spark):
     # equal as multisets
     assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
     assert salted.count() == 120_000 + u.filter(F.col("k") == "k5").count() + 1
+
+
+def test_latest_per_key_carries_maps(spark):
+    rows = [("a", 1, {"x": 1}), ("a", 2, {"x": 2}), ("b", 1, None), (None, 9, {"x": 9})]
+    df = spark.createDataFrame(rows, "k string, ts int, m map<string,int>")
+    got = {r.k: (r.ts, r.m) for r in latest_per_key(df, ["k"], ["ts"]).collect()}
+    assert got == {"a": (2, {"x": 2}), "b": (1, None)}
+
+
+def test_buckets_of_a_hot_key_are_dealt_anew_after_a_join(spark):
+    _, u = _skewed(spark)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = u.join(spark.createDataFrame([("k0",), ("k1",)], "k string"), "k", "left_semi")
+        numbered = number_within_key(joined, ["k"], ["ts", "uid"], "n", split_rows=100)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.k, r.n) for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert re.search(r"hashpartitioning\(k#\d+, __nb\w*#\d+, \d+\), REPARTITION_BY_COL", plan)
+    counts = Counter(k for k, _ in got)
+    assert got == sorted((k, i + 1) for k, n in counts.items() for i in range(n))
