@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablemend.llm.components import connected_components
-from tablemend.llm.words import BASE, hash_words, mixed, shingle_hashes
+from tablemend.llm.words import BASE, hash_words, mixed, row_ranges, shingle_hashes
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -71,9 +71,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    found = hash_words(texts)
-    for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True):
-        yield shingle_hashes(found.hashes[a:b], words)
+    for start, stop in row_ranges(texts):
+        found = hash_words(texts[start:stop])
+        for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True):
+            yield shingle_hashes(found.hashes[a:b], words)
 
 
 def digest(shingles: np.ndarray) -> bytes:

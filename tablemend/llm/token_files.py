@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablemend.llm.words import hash_words
+from tablemend.llm.words import hash_words, row_ranges
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -81,7 +81,7 @@ class Encoder:
         starts = len(self.tokens) + np.cumsum(counts) - counts
         self.tokens = np.concatenate([self.tokens, *ids])
         known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")  # merges two sorted runs
         self.known = known[order]
         self.starts = np.concatenate([self.starts, starts])[order]
         self.counts = np.concatenate([self.counts, counts])[order]
@@ -131,8 +131,8 @@ def write_token_files(
         encoder = _encoder(content.value, end_id, drops_white_space)
         shard, start = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for first, last in row_ranges(whole.column(1)):
+                batch = whole.slice(first, last - first)
                 ids, offsets = encoder.encode(batch.column(1))
                 yield pa.RecordBatch.from_arrays(
                     [

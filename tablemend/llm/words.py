@@ -19,6 +19,8 @@ import pyarrow as pa
 
 #: Bytes handled at once, so that the arrays stay in the processor's cache.
 SLAB = 1 << 18
+#: Bytes of text whose words are held at once.
+PART = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but letters and digits.
@@ -50,6 +52,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def row_ranges(texts: pa.Array, size: int = PART) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with up to ``size`` bytes of text, or one longer text, so that arrays over their words stay small."""
+    _, bounds = text_bytes(texts)
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
+        yield start, stop
+        start = stop
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
