@@ -3,12 +3,12 @@
 A text's bytes are predicted from the bytes before them. Each byte is eight binary decisions, and each decision has a
 Krichevsky-Trofimov estimate in the context of the last 0, 1, 2, ... ``DEPTH`` bytes. A node of the context tree weighs its own
 estimate against those of the longer contexts below it by how well each would have coded the training text, so that
-all depths are mixed. The tree is built once from counts of all training texts; scoring then looks up one row of log
-probabilities for each byte.
+all depths are mixed.
 
-A context has a node of its own if one in ``LEAST_SHARE`` training bytes follows it. So no depth has more nodes than that,
-at any size of the corpus; text in a few languages has about 20,000 in all. All rarer contexts below a node are counted
-together.
+Every context seen at least ``LEAST_COUNT`` times in training has a node of its own, so the tree grows with the corpus. All
+rarer contexts below a node are counted together. The tree is a table: contexts that end in the same ``ROOT`` bytes lie in one
+part, where their nodes are weighed, and only what stands above, which hardly grows, is weighed in one place. Each context and
+next byte then has a log probability. Texts find the frequent ones in memory and the others in a join.
 """
 
 from __future__ import annotations
@@ -27,23 +27,34 @@ from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
 DEPTH = 6
-LEAST_SHARE = 1 << 15
+LEAST_COUNT = 4
+#: Last bytes of a context that decide in which part of the tree it lies.
+ROOT = 3
 #: Stands before and after each text; UTF-8 has no such byte.
 EDGE = 0xFF
 #: Words with at least one in so many training tokens are looked up in the executors' memory, the others in a join.
 FREQUENT_SHARE = 1 << 17
+#: The same for a context and its next byte.
+FREQUENT_CONTEXT_SHARE = 1 << 24
+#: Marks the rarer contexts below a node, which are counted together.
+REST = np.uint64(1 << 55)
+#: Distinct contexts that a task counts before it hands them on.
+HELD = 1 << 22
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[ord("A") : ord("Z") + 1] += 0x20
 #: Bytes of text handled at once.
 BLOCK = 1 << 20
 
 
-class Tree(NamedTuple):
-    """``contexts[d]`` are the sorted contexts of d bytes, ``rows[d]`` their rows in ``log_odds`` (row, next byte)."""
+class Level(NamedTuple):
+    """The nodes of one depth. Each entry is a context and next byte (sorted); ``parents`` are entries one depth higher."""
 
-    contexts: list[np.ndarray]
-    rows: list[np.ndarray]
-    log_odds: np.ndarray
+    entries: np.ndarray
+    counts: np.ndarray
+    parents: np.ndarray
+    inner: np.ndarray
+    members: np.ndarray
+    places: np.ndarray
 
 
 def contexts_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,16 +79,34 @@ def contexts_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
             yield context, padded[here], first + text[start : start + BLOCK]
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sums of their counts."""
+    found, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return found, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(found))
+
+
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each context and next byte occurs in training texts; 0 for those that only other texts have."""
+
+    def counted() -> pa.RecordBatch:
+        found, counts = _summed(parts)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
+
+    parts, held = [], 0
     for batch in batches:
-        keys = [
-            np.unique(context << np.uint64(8) | following, return_counts=True)
-            for context, following, _ in contexts_of(batch.column(0))
-        ]
-        if keys:
-            found, inverse = np.unique(np.concatenate([k for k, _ in keys]), return_inverse=True)
-            counts = np.bincount(inverse, np.concatenate([n for _, n in keys])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
+        training = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
+        for context, following, text in contexts_of(batch.column(0)):
+            found, inverse = np.unique(context << np.uint64(8) | following, return_inverse=True)
+            parts.append((found, np.bincount(inverse, training[text], len(found))))
+            held += len(found)
+            if held > HELD:
+                parts = [_summed(parts)]
+                held = len(parts[0][0])
+                if held > HELD // 2:
+                    yield counted()
+                    parts, held = [], 0
+    if parts:
+        yield counted()
 
 
 def _log_factorial(x: np.ndarray) -> np.ndarray:
@@ -87,105 +116,172 @@ def _log_factorial(x: np.ndarray) -> np.ndarray:
     return series - sum(np.log(x + 0.5 + i) for i in range(8))
 
 
-def _bits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From counts by byte, those of a 0 and of a 1 at each of the 255 decisions; decision i leads to 2i and 2i + 1."""
-    sums = np.zeros((len(counts), 512))
-    sums[:, 256:] = counts
-    for i in range(255, 0, -1):
-        sums[:, i] = sums[:, 2 * i] + sums[:, 2 * i + 1]
-    return sums[:, 2:512:2], sums[:, 3:512:2]
+LOG_FACTORIALS = _log_factorial(np.arange(1 << 13) / 2)
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to all decisions counted."""
-    return _log_factorial(zeros) + _log_factorial(ones) - _log_factorial(zeros + ones + 0.5) - np.log(np.pi)
-
-
-def weigh(counts: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-    """Build the tree from (contexts, counts by next byte) of each depth; depth 0 has one context."""
-    depth = len(counts)
-    parents = [np.zeros(0, int)] + [
-        np.searchsorted(counts[d - 1][0], counts[d][0] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, depth)
-    ]
-    weighted, own_share, rest_odds = [None] * depth, [None] * depth, [None] * depth
-    for d in range(depth - 1, -1, -1):
-        here = counts[d][1]
-        estimate = _log_estimate(*_bits(here))
-        weighted[d], own_share[d] = estimate, np.ones_like(estimate)
-        if d + 1 < depth and len(counts[d + 1][0]):
-            below, rest = np.zeros_like(estimate), here.copy()
-            np.add.at(below, parents[d + 1], weighted[d + 1])
-            np.subtract.at(rest, parents[d + 1], counts[d + 1][1])
-            zeros, ones = _bits(rest)
-            below += _log_estimate(zeros, ones)
-            inner = np.isin(np.arange(len(here)), parents[d + 1])
-            both = np.logaddexp(estimate, below) - np.log(2)
-            weighted[d] = np.where(inner[:, None], both, estimate)
-            own_share[d] = np.where(inner[:, None], np.exp(estimate - np.log(2) - both), 1.0)
-            rest_odds[d] = (ones + 0.5) / (zeros + ones + 1)
-    ones_odds, mixed, left = [], np.zeros((1, 255)), np.ones((1, 255))
-    for d in range(depth):
-        zeros, ones = _bits(counts[d][1])
-        if d:
-            mixed, left = mixed[parents[d]], left[parents[d]]
-        mixed = mixed + left * own_share[d] * (ones + 0.5) / (zeros + ones + 1)
-        left = left * (1 - own_share[d])
-        ones_odds.append(mixed if rest_odds[d] is None else mixed + left * rest_odds[d])
-    odds = np.clip(np.concatenate(ones_odds), 1e-12, 1 - 1e-12)
-    log_odds = np.zeros((len(odds), 512), np.float32)
-    for i in range(1, 256):
-        log_odds[:, 2 * i] = log_odds[:, i] + np.log1p(-odds[:, i - 1])
-        log_odds[:, 2 * i + 1] = log_odds[:, i] + np.log(odds[:, i - 1])
-    ends = np.cumsum([len(c) for c, _ in counts])
-    rows = [np.arange(end - len(c), end) for end, (c, _) in zip(ends, counts, strict=True)]
-    return Tree([c for c, _ in counts], rows, np.ascontiguousarray(log_odds[:, 256:]))
-
-
-def train(texts: DataFrame) -> Tree:
-    """Count all bytes of ``texts`` (text) in their contexts and weigh the tree."""
+
+    def log_factorial(x: np.ndarray) -> np.ndarray:
+        out = LOG_FACTORIALS[np.minimum(2 * x, len(LOG_FACTORIALS) - 1).astype(np.int64)]
+        large = 2 * x >= len(LOG_FACTORIALS)
+        out[large] = _log_factorial(x[large])
+        return out
+
+    return log_factorial(zeros) + log_factorial(ones) - log_factorial(zeros + ones + 0.5) - np.log(np.pi)
+
+
+def _levels(keys: np.ndarray, counts: np.ndarray, first: int, last: int) -> list[Level]:
+    """The nodes from depth ``first`` to ``last`` over distinct ``keys``, each a context and next byte."""
+    levels: list[Level] = []
+    members, place = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+    for depth in range(first, last + 1):
+        if not len(members):
+            break
+        label = keys[members] >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
+        kept = np.ones(len(members), bool)
+        if depth > first:
+            _, inverse = np.unique(label, return_inverse=True)
+            kept = np.bincount(inverse, counts[members])[inverse] >= LEAST_COUNT
+            label = np.where(kept, label, REST | label & np.uint64((1 << 8 * (depth - 1)) - 1))
+        entries, at = np.unique(label << np.uint64(8) | keys[members] & np.uint64(255), return_inverse=True)
+        parents = np.zeros(len(entries), np.int64)
+        parents[at] = place[members]
+        if levels:  # a node is an inner one if a context below it has its own node
+            above = levels[-1]
+            _, node = np.unique(above.entries >> np.uint64(8), return_inverse=True)
+            above.inner[:] = np.bincount(node[place[members[kept]]], minlength=len(node))[node] > 0
+        levels.append(Level(entries, np.bincount(at, counts[members]), parents, np.zeros(len(entries), bool), members, at))
+        place[members] = at
+        members = members[kept]
+    return levels
+
+
+def weigh(
+    keys: np.ndarray, counts: np.ndarray, first: int, last: int, below: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Mix the estimates of the depths from ``first`` to ``last`` for distinct ``keys``, each a context and next byte.
+
+    For each of a byte's eight decisions: the probability that the depths give to the one taken, and the share left to
+    longer contexts. Then the keys at depth ``first``, their counts, and the log probabilities of all training decisions
+    there. ``below`` holds such log probabilities for depth ``last``, if longer contexts are weighed elsewhere.
+    """
+    levels = _levels(keys, counts, first, last)
+    odds, rest = np.zeros((8, len(keys))), np.zeros((8, len(keys)))
+    top = np.zeros((8, len(levels[0].entries)))
+    for bit in range(8):
+        groups, ups, shares, ones_odds = [], [], [], []
+        for level in levels:
+            node = level.entries >> np.uint64(8 - bit)
+            new = np.concatenate(([True], node[1:] != node[:-1]))
+            starts = np.flatnonzero(new)
+            ups.append(groups[-1][0][level.parents[starts]] if groups else None)
+            groups.append((np.cumsum(new) - 1, starts))
+        weighted = None
+        for d in range(len(levels) - 1, -1, -1):
+            level, starts = levels[d], groups[d][1]
+            taken = (level.entries >> np.uint64(7 - bit) & np.uint64(1)).astype(float)
+            total, ones = np.add.reduceat(level.counts, starts), np.add.reduceat(level.counts * taken, starts)
+            estimate, share = _log_estimate(total - ones, ones), np.ones(len(starts))
+            if first + d == last and below is not None:
+                member = np.zeros(len(level.entries), np.int64)
+                member[level.places] = level.members
+                own = level.entries[starts] >> np.uint64(8) < REST
+                estimate = np.where(own, below[bit][member[starts]], estimate)
+                share[own] = 0
+            elif weighted is not None:
+                both = np.logaddexp(estimate, np.bincount(ups[d + 1], weighted, len(starts))) - np.log(2)
+                inner = level.inner[starts]
+                share = np.where(inner, np.exp(estimate - np.log(2) - both), 1.0)
+                estimate = np.where(inner, both, estimate)
+            weighted = estimate
+            shares.append(share)
+            ones_odds.append((ones + 0.5) / (total + 1))
+        top[bit] = weighted[groups[0][0]]
+        mixed, left = 0.0, 1.0
+        for d, level in enumerate(levels):
+            share, own_odds = shares[-1 - d], ones_odds[-1 - d]
+            if d:
+                mixed, left = mixed[ups[d]], left[ups[d]]
+            mixed, left = mixed + left * share * own_odds, left * (1 - share)
+            at = groups[d][0][level.places]
+            odds[bit, level.members], rest[bit, level.members] = mixed[at], left[at]
+        zero = keys >> np.uint64(7 - bit) & np.uint64(1) == 0
+        odds[bit, zero] = 1 - rest[bit, zero] - odds[bit, zero]
+    return odds, rest, levels[0].entries, levels[0].counts, top
+
+
+def _weigh_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh all contexts with the same last bytes. Rows with ``weighted`` are their roots."""
+    parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if len(b)]
+    if not parts:
+        return
+    keys, counts = _summed(parts)
+    odds, _, roots, root_counts, weighted = weigh(keys, counts, ROOT, DEPTH)
+    for k, n, values, is_root in ((keys, counts, odds, False), (roots, root_counts, weighted, True)):
+        for start in range(0, len(k), 100_000):
+            own = slice(start, start + 100_000)
+            size = len(k[own])
+            lists = pa.ListArray.from_arrays(
+                np.arange(0, 8 * size + 1, 8, dtype=np.int32),
+                pa.array(values[:, own].T.ravel().astype(np.float64 if is_root else np.float32)),
+            )
+            none = pa.nulls(size, pa.list_(pa.float32() if is_root else pa.float64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(k[own].view(np.int64)), pa.array(n[own].astype(np.int64)), *((none, lists) if is_root else (lists, none))],
+                ["key", "n", "odds", "weighted"],
+            )
+
+
+def byte_scores(texts: DataFrame) -> DataFrame:
+    """(key, n, log_p): the log probability of every next byte in its context, and its count in training.
+
+    ``texts`` has the columns text and training. The key is the context's last DEPTH bytes, then the next byte.
+    """
     spark = texts.sparkSession
     path = new_work_dir(spark, "contexts")
-    counted = texts.select("text").mapInArrow(_count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counted.write.parquet(path)
-    counted = spark.read.parquet(path).select(
-        F.shiftrightunsigned("key", 8).alias("context"), F.col("key").bitwiseAND(255).alias("byte"), "n"
-    )
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    counts = []
-    for depth in range(DEPTH + 1):
-        shorter = counted.groupBy(F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context"), "byte").agg(
-            F.sum("n").alias("n")
-        )
-        kept = shorter.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") * LEAST_SHARE >= total)
-        found = shorter.join(F.broadcast(kept), "context").select("context", "byte", "n").toPandas()
-        contexts = np.unique(found["context"].to_numpy(np.uint64))
-        if not depth and not len(contexts):
-            contexts = np.zeros(1, np.uint64)
-        table = np.zeros((len(contexts), 256))
-        table[np.searchsorted(contexts, found["context"].to_numpy(np.uint64)), found["byte"].to_numpy(int)] = found["n"]
-        counts.append((contexts, table))
-    return weigh(counts)
-
-
-def log_probabilities(texts: pa.Array, tree: Tree) -> np.ndarray:
-    """The natural logarithm of each text's probability, its end included."""
+    texts.select("text", "training").mapInArrow(_count_bytes, "key long, n long").repartition(
+        F.shiftrightunsigned("key", 8).bitwiseAND((1 << 8 * ROOT) - 1)
+    ).mapInArrow(_weigh_part, "key long, n long, odds array<float>, weighted array<double>").write.parquet(path)
+    rows = spark.read.parquet(path)
+    roots = rows.filter(F.col("weighted").isNotNull()).select("key", "n", "weighted").orderBy("key").toArrow()
+    keys = roots["key"].to_numpy().view(np.uint64)
+    if len(keys):
+        weighted = roots["weighted"].combine_chunks().flatten().to_numpy().reshape(-1, 8).T
+        odds, left, *_ = weigh(keys, roots["n"].to_numpy().astype(float), 0, ROOT, weighted)
+        shared = spark.sparkContext.broadcast((keys, odds.T.astype(np.float32), left.T.astype(np.float32)))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, odds, left = shared.value
+        for batch in batches:
+            own = batch.column(0).to_numpy().view(np.uint64)
+            at = np.searchsorted(keys, own & np.uint64((1 << 8 * (ROOT + 1)) - 1))
+            below = batch.column(2).flatten().to_numpy().reshape(-1, 8)
+            log_p = np.log(np.clip(odds[at] + left[at] * below, 1e-12, 1)).sum(axis=1, dtype=np.float64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(log_p.astype(np.float32))], ["key", "n", "log_p"])
+
+    if not len(keys):
+        return rows.select("key", "n", F.lit(0.0).cast("float").alias("log_p"))
+    return rows.filter(F.col("odds").isNotNull()).select("key", "n", "odds").mapInArrow(finish, "key long, n long, log_p float")
+
+
+def known_log_probabilities(
+    texts: pa.Array, keys: np.ndarray, log_p: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's sum of ``log_p`` over its bytes and its end; then the keys that are not in ``keys``, and their offsets by text."""
     out = np.zeros(len(texts))
+    missing, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for context, following, text in contexts_of(texts):
-        # a context and its next byte fit in 64 bits, and few of them are distinct
         distinct, inverse = np.unique(context << np.uint64(8) | following, return_inverse=True)
-        context, following = distinct >> np.uint64(8), (distinct & np.uint64(255)).astype(np.int64)
-        row = np.zeros(len(context), np.int64)
-        left = np.arange(len(context))
-        for depth in range(DEPTH, 0, -1):
-            known = tree.contexts[depth]
-            if len(known) and len(left):
-                own = context[left] & np.uint64((1 << 8 * depth) - 1)
-                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                hit = known[at] == own
-                row[left[hit]] = tree.rows[depth][at[hit]]
-                left = left[~hit]
-        out += np.bincount(text, tree.log_odds[row, following][inverse], minlength=len(texts))
-    return out
+        at = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
+        hit = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
+        values = np.zeros(len(distinct))
+        values[hit] = log_p[at[hit]]
+        out += np.bincount(text, values[inverse], minlength=len(texts))
+        rare = ~hit[inverse]
+        missing.append(distinct[inverse[rare]])
+        owners.append(text[rare])
+    return out, np.concatenate(missing), np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +291,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 SCORED = """row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double,
-    n_bytes long, words array<long>, counts array<int>"""
+    n_bytes long, words array<long>, counts array<int>, contexts array<long>"""
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -207,7 +303,7 @@ def score(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     training = docs.filter(~F.col("held_out")).select("text")
-    tree = spark.sparkContext.broadcast(train(training))
+    contexts = byte_scores(docs.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("training")))
     path = new_work_dir(spark, "words")
     words = training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words.write.parquet(path)
@@ -220,6 +316,12 @@ def score(docs: DataFrame) -> DataFrame:
     frequent = words.filter(F.col("n") * FREQUENT_SHARE >= total).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
+    trained = contexts.agg(F.sum("n")).first()[0] or 0
+    is_usual = (F.col("n") > 0) & (F.col("n") * FREQUENT_CONTEXT_SHARE >= trained)
+    usual = contexts.filter(is_usual).select("key", "log_p").toArrow()
+    order = np.argsort(usual["key"].to_numpy().view(np.uint64))
+    tree = spark.sparkContext.broadcast((usual["key"].to_numpy().view(np.uint64)[order], usual["log_p"].to_numpy()[order]))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = shared.value
         frequent, counts = np.append(frequent, 0), np.append(counts, 0)
@@ -234,16 +336,18 @@ def score(docs: DataFrame) -> DataFrame:
                 base = np.bincount(text[hit], np.log10((counts[at[hit]] + 0.1) / floor), minlength=len(batch))
                 rare = np.unique(np.rec.fromarrays((text[~hit], hashes[~hit])), return_counts=True)
                 offsets = np.searchsorted(rare[0].f0, np.arange(len(batch) + 1)).astype(np.int32)
+                by_tree, missing, ends = known_log_probabilities(batch.column(3), *tree.value)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *batch.columns[:3],
                         pa.array(np.diff(found.offsets) + 1),
                         pa.array(np.bincount(text[hit], minlength=len(batch)) + int(texts > 0)),
                         pa.array(base + np.log10((texts + 0.1) / floor)),
-                        pa.array(log_probabilities(batch.column(3), tree.value) / np.log(10)),
+                        pa.array(by_tree / np.log(10)),
                         pa.array(np.diff(text_bytes(batch.column(3))[1])),
                         pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(rare[0].f1))),
                         pa.ListArray.from_arrays(offsets, pa.array(rare[1].astype(np.int32))),
+                        pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(missing.view(np.int64))),
                     ],
                     [c.split()[0] for c in SCORED.split(",")],
                 )
@@ -263,6 +367,15 @@ def score(docs: DataFrame) -> DataFrame:
             F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(floor)))).alias("rare_score"),
         )
     )
+    unusual = (
+        rows.select("row", F.explode("contexts").alias("key"))
+        .join(contexts.filter(~is_usual).select("key", "log_p"), "key")
+        .groupBy(F.col("row").alias("context_row"))
+        .agg((F.sum("log_p") / float(np.log(10))).alias("context_score"))
+    )
+    rows = rows.join(unusual, F.col("row") == F.col("context_row"), "left").withColumn(
+        "score", F.col("score") + F.coalesce("context_score", F.lit(0.0))
+    )
     return rows.join(rare, F.col("row") == F.col("rare_row"), "left").select(
         "doc_id",
         "held_out",

@@ -9,6 +9,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -80,8 +81,11 @@ def test_context_tree_is_a_distribution_and_base_scores_are_exact(spark, odd_doc
     texts = ["abracadabra " * 5, "the cat the dog", "THE cat", None, "unseen words é"]
     rows = [(i, t, i == 4) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    tree = tree_weighting.train(docs.filter("not held_out"))
-    assert np.allclose(np.exp(tree.log_odds.astype(float)).sum(axis=1), 1, atol=1e-4)
+    seen = next(tree_weighting.contexts_of(pa.array(texts)))
+    keys = np.unique(np.concatenate([np.unique(seen[0])[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)]))
+    counts = np.array([np.sum((seen[0] << np.uint64(8) | seen[1]) == k) for k in keys], float)
+    odds, left, *_ = tree_weighting.weigh(keys, counts, 0, tree_weighting.DEPTH)
+    assert not left.any() and np.allclose(odds.prod(axis=0).reshape(-1, 256).sum(axis=1), 1, atol=1e-4)
     words = [[*(t or "").lower().split(), None] for t in texts]
     counts = Counter(w for ws in words[:4] for w in ws)
     total = sum(counts.values())
@@ -93,3 +97,11 @@ def test_context_tree_is_a_distribution_and_base_scores_are_exact(spark, odd_doc
     for odd, n in ((odd_docs, 7), (no_docs, 0)):
         assert tree_weighting.score(odd.withColumn("held_out", F.lit(False))).count() == n
         assert jaccard_join.near_duplicates(odd).count() == n
+
+
+def test_rare_contexts_keep_their_nodes_in_a_large_corpus(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, " ".join(f"{w:x}" for w in random.integers(0, 1 << 20, 15_000)), False) for i in range(20)]
+    rows += [(100 + i, "quixotic zephyr", False) for i in range(20)] + [(200, "quixotic zephyr", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    assert tree_weighting.score(docs).filter("held_out").first()["bits_per_byte"] < 1.5
