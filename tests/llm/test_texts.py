@@ -103,6 +103,24 @@ def test_leaks_are_found_whole_and_edited(spark, sf001):
     assert decontamination.without_leaks(docs.union(extra), items).count() == docs.count() + 2
 
 
+def test_paraphrases_are_found_in_a_large_corpus(spark, monkeypatch):
+    # made-up items; a third of the words before the answer is replaced by words that no item has
+    random = np.random.default_rng(1)
+    rows, items = [], []
+    for i in range(60):
+        question, answer = (["w" + str(w) for w in random.integers(0, 900, n)] for n in (24, 6))
+        items.append((i, f"{' '.join(question)}. {' '.join(answer)}"))
+        for place in random.choice(24, 10, replace=False):
+            question[place] = f"other{random.integers(0, 50)}"
+        around = [f"other{w}" for w in random.integers(0, 50, 40)]
+        rows.append((i, " ".join([*around[:20], *question, *answer, *around[20:]])))
+    count = decontamination._count_words
+    monkeypatch.setattr(decontamination, "_count_words", lambda *a: tuple(n * 1_000_000 for n in count(*a)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert found.filter("doc_id = item_id").count() >= 59
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, sf001):
     found = language_id.identify_languages(spark, sf001).join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id"
