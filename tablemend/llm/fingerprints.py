@@ -20,7 +20,8 @@ from pyspark.sql.window import Window
 from tablemend.llm.words import BASE, mixed
 from tablemend.sources.tables import read_named
 
-GRAM, WINDOW = 25, 76
+#: Texts that share 20 characters in a row have a common hash, so short texts can be compared too.
+GRAM, WINDOW = 12, 9
 #: Characters handled at once.
 BLOCK = 1 << 20
 LOW = np.uint64(0xFFFFFFFF)

@@ -39,6 +39,15 @@ def test_winnowing_keeps_the_rightmost_minimum_of_each_window(seed):
     assert [(int(h), int(p)) for h, p in zip(*fingerprints.winnow(text, gram, window), strict=True)] == kept
 
 
+@pytest.mark.parametrize("size", [50, 75, 100, 150, 200])
+def test_short_texts_with_a_common_half_are_alike(size):
+    random = np.random.default_rng(size)
+    for _ in range(50):
+        text, other = ("".join(random.choice(list("abcdefghij klmnop"), size)) for _ in range(2))
+        edited = text[: size - size // 2] + other[: size // 2]
+        assert fingerprints.likeness(fingerprints.winnow(text)[0], fingerprints.winnow(edited)[0]) > 0
+
+
 def test_each_text_meets_the_next_one(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i * 7 % 50, f"text {i * 7 % 50}") for i in range(50)], "doc_id long, text string")
     found = {r["doc_id"]: r["next_text"] for r in fingerprints.with_next_text(docs).collect()}
