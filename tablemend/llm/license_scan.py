@@ -38,6 +38,8 @@ MORE_PHRASES = {
 }
 TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I | re.A)
 PART = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: Combinations of alternatives that are written out.
+MOST_WAYS = 1000
 BINDS = {"or": 1, "and": 2, "with": 3}
 #: Bytes other than words' become spaces, A-Z become small.
 FOLD = bytes(
@@ -45,26 +47,38 @@ FOLD = bytes(
 )
 
 
-def parse_expression(text: str) -> list[frozenset[str]] | None:
-    """The ways to satisfy a license expression, each a set of licenses that bind together; None if it is malformed.
+def read_expression(text: str) -> tuple[set[str], list[frozenset[str]]] | None:
+    """All licenses in a license expression and the ways to satisfy it, each a set of licenses that bind together.
 
-    Names are lower-cased. Trailing text that does not continue the expression, such as a closing comment mark,
-    is ignored.
+    None if it is malformed. Names are lower-cased. Trailing text that does not continue the expression, such as a
+    closing comment mark, is ignored. An expression with more than ``MOST_WAYS`` combinations stays one way, as written.
     """
-    values: list[list[frozenset[str]]] = []
+    names: list[set[str]] = []
+    values: list[dict[frozenset[str], None] | None] = []
     operators: list[str] = []
+    written: list[str] = []
 
     def apply(operator: str) -> bool:
         if len(values) < 2 or operator == "(":
             return False
         right, left = values.pop(), values.pop()
-        if operator == "or":
-            values.append(left + [x for x in right if x not in left])
+        more = names.pop()
+        if operator == "with":
+            if len(more) > 1 and len(names[-1]) * len(more) > MOST_WAYS:  # an exception is a single name
+                return False
+            names[-1] = {f"{a} with {b}" for a in names[-1] for b in more}
+        else:
+            names[-1] |= more
+        if left is None or right is None or operator != "or" and len(left) * len(right) > MOST_WAYS:
+            values.append(None)
+        elif operator == "or":
+            left |= right
+            values.append(left)
         elif operator == "and":
-            values.append(list(dict.fromkeys(a | b for a in left for b in right)))
+            values.append(dict.fromkeys(a | b for a in left for b in right))
         else:
-            values.append([frozenset(f"{a} with {b}" for a in x for b in y) for x in left for y in right])
-        return len(values[-1]) <= 1000
+            values.append(dict.fromkeys(frozenset(f"{a} with {b}" for a in x for b in y) for x in left for y in right))
+        return True
 
     expects_name = True
     for part in PART.findall(text.lower()):
@@ -90,12 +104,22 @@ def parse_expression(text: str) -> list[frozenset[str]] | None:
         else:
             if not expects_name:
                 break
-            values.append([frozenset([part])])
+            values.append({frozenset([part]): None})
+            names.append({part})
             expects_name = False
+        written.append(part)
     while operators:
         if not apply(operators.pop()):
             return None
-    return values[0] if len(values) == 1 and not expects_name else None
+    if len(values) != 1 or expects_name:
+        return None
+    return names[0], [frozenset([" ".join(written)])] if values[0] is None else list(values[0])
+
+
+def parse_expression(text: str) -> list[frozenset[str]] | None:
+    """The ways to satisfy a license expression; None if it is malformed."""
+    found = read_expression(text)
+    return found and found[1]
 
 
 @lru_cache(maxsize=1)
@@ -112,8 +136,8 @@ def _automaton():
 def scan_text(text: str) -> dict:
     """License evidence in one text.
 
-    ``places`` are (phrase, first word) pairs in text order, ``expressions`` the parsed tags and ``n_words`` the
-    number of words: runs of letters, digits and anything outside ASCII.
+    ``places`` are (phrase, first word) pairs in text order, ``expressions`` the parsed tags, ``names`` the
+    licenses in them and ``n_words`` the number of words: runs of letters, digits and anything outside ASCII.
     """
     words = text.encode().translate(FOLD).split(b" ")
     words = [w for w in words if w]
@@ -128,10 +152,12 @@ def scan_text(text: str) -> dict:
         at = start
         ordered.append((phrase, counted))
     tags = TAG.findall(text) if "-" in text and "icense" in text.lower() else []
+    expressions = [e for t in tags if (e := read_expression(t)) is not None]
     return {
         "n_words": len(words),
         "places": ordered,
-        "expressions": [e for t in tags if (e := parse_expression(t)) is not None],
+        "expressions": [ways for _, ways in expressions],
+        "names": set().union(*(names for names, _ in expressions)),
     }
 
 
@@ -152,7 +178,7 @@ def license_evidence(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             base = [(p, at) for p, at in found["places"] if p in BASE_PHRASES]
             choices = [" and ".join(sorted(way)) for e in found["expressions"] for way in e]
             labels = {{**MORE_PHRASES, **BASE_PHRASES}[p] for p, _ in found["places"]}
-            labels |= {name for e in found["expressions"] for way in e for name in way}
+            labels |= found["names"]
             rows.append(
                 (
                     found["n_words"],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,13 @@ def test_license_expressions():
     assert parse("OR MIT") is None and parse("") is None and parse("(MIT") is None
 
 
+def test_license_expressions_with_many_combinations_keep_their_labels():
+    text = " AND ".join(f"(a{i} OR b{i})" for i in range(40))
+    row = next(license_scan.license_evidence(iter([pd.Series([f"SPDX-License-Identifier: {text}"])]))).iloc[0]
+    assert row["labels"] == ",".join(sorted(f"{x}{i}" for x in "ab" for i in range(40)))
+    assert abs(row["score"] - 0.9) < 1e-9 and row["choices"] == [" ".join(license_scan.PART.findall(text.lower()))]
+
+
 def test_license_phrases_are_found_at_their_words():
     found = license_scan.scan_text("Under CC-BY, cc by; the GENERAL public\nlicense.\n// SPDX-License-Identifier: MIT")
     assert [p for p in found["places"] if p[0] in license_scan.BASE_PHRASES] == [
