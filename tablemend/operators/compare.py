@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.names import fresh_names, qcol
@@ -50,3 +52,50 @@ def compare_rows(written: DataFrame, expected: DataFrame) -> DataFrame:
         F.lit(True).alias("same_schema"),
         F.coalesce(F.bool_and(qcol(nw) == qcol(ne)), F.lit(True)).alias("same_rows"),
     )
+
+
+#: Key ranges whose summaries are compared before any rows are.
+RANGES = 1 << 16
+
+
+def _key_range(keys: Sequence[str], ranges: int) -> Column:
+    return F.pmod(F.xxhash64(*[qcol(k) for k in keys]), F.lit(ranges))
+
+
+def _row_hash(df: DataFrame, seed: int) -> Column:
+    """A hash of the whole row. Spark's hash skips NULLs, so their places are hashed too, and nested values as text."""
+    plain = [c for c, t in df.dtypes if not t.startswith(("array", "struct", "map"))]
+    nested = [F.to_json(F.struct(qcol(c))) for c in df.columns if c not in plain]
+    places = F.concat(*[F.when(qcol(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return F.xxhash64(F.lit(seed), places, *[qcol(c) for c in plain], *nested)
+
+
+def _summaries(df: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    """One row for each range of key hashes: the sums of two hashes of its rows."""
+    sums = [F.sum(_row_hash(df, seed).cast("decimal(20,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    return df.groupBy(_key_range(keys, ranges).alias("key_range")).agg(*sums)
+
+
+def differing_rows(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], counts: tuple[str, str] = ("n_a", "n_b"), ranges: int = RANGES
+) -> DataFrame:
+    """Each distinct row that ``a`` and ``b`` don't hold equally often, with its number of copies in each.
+
+    Both have the same columns; NULL equals NULL. Rows are summed up by ranges of their keys' hashes where they lie, and
+    only those sums are exchanged. Whole rows are shuffled just for ranges that differ, of which there are at most ``ranges``.
+    """
+    one, other = (_summaries(df, keys, ranges) for df in (a, b))
+    other = other.toDF("key_range", "other1", "other2")
+    differ = ~(F.col("sum1").eqNullSafe(F.col("other1")) & F.col("sum2").eqNullSafe(F.col("other2")))
+    touched = F.broadcast(one.join(other, "key_range", "full").filter(differ).select("key_range"))
+    (key_range, side) = fresh_names(a.columns, "__cmp", 2)
+    touched = touched.withColumnRenamed("key_range", key_range)
+    tagged = [
+        df.select(*[qcol(c) for c in a.columns], F.lit(i).alias(side), _key_range(keys, ranges).alias(key_range))
+        .join(touched, key_range, "left_semi")
+        .drop(key_range)
+        for i, df in enumerate((a, b))
+    ]
+    rows = tagged[0].union(tagged[1]).groupBy(*[qcol(c) for c in a.columns])
+    copies = rows.agg(*[F.count_if(qcol(side) == i).alias(name) for i, name in enumerate(counts)])
+    return copies.filter(qcol(counts[0]) != qcol(counts[1]))

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,29 +107,32 @@ def salt_column(hot_salts: Column, row_columns: Sequence[str]) -> Column:
     return F.when(hot_salts.isNull(), F.lit(0)).otherwise(F.pmod(digest, hot_salts).cast("int"))
 
 
-def salted_left_join(
+class SaltedSides(NamedTuple):
+    """Both sides of a join on keys and salt. ``n_salts`` is NULL in left rows whose key isn't hot."""
+
+    left: DataFrame
+    right: DataFrame
+    left_salt: str
+    right_salt: str
+    n_salts: str
+
+
+def salt_sides(
     left: DataFrame,
     right: DataFrame,
     left_keys: Sequence[str],
     right_keys: Sequence[str],
-    right_marker: str,
     split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     spread_by: str | None = None,
-) -> DataFrame:
-    """``left LEFT JOIN right ON left_keys = right_keys`` that splits keys hot on the right.
+) -> SaltedSides | None:
+    """Deal right rows of hot keys to salts and repeat matching left rows for each; None if no key is hot.
 
-    ``right_marker`` must name a column of ``right`` that is never NULL (it tells a
-    matched row from an unmatched one). Rows of a hot key are dealt out by the value of
-    ``spread_by``, or of the whole row; equal values stay together. Column names of the two sides must not overlap.
-    The output has the columns of ``left`` followed by those of ``right``; row
-    multiplicities equal those of the plain left join.
+    A hot key always has right rows, so a repeated left row that met none in its salt must be dropped after the join.
     """
-    cond = _equal_keys(left_keys, right_keys)
     hot = find_hot_keys(right, right_keys, split_rows, max_hot_keys)
     if hot.empty:
-        return left.join(right, cond, "left")
-
+        return None
     taken = list(left.columns) + list(right.columns)
     hk = fresh_names(taken, "__hot_k", len(right_keys))
     n_salts, l_salt, r_salt = fresh_names(taken + hk, "__hot_s", 3)
@@ -145,12 +149,34 @@ def salted_left_join(
     replicas = F.when(qcol(n_salts).isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), qcol(n_salts) - F.lit(1))
     )
-    l_hot = l_hot.withColumn(l_salt, F.explode(replicas))
+    return SaltedSides(l_hot.withColumn(l_salt, F.explode(replicas)), r, l_salt, r_salt, n_salts)
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    right_marker: str,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """``left LEFT JOIN right ON left_keys = right_keys`` that splits keys hot on the right.
 
-    joined = l_hot.join(r, cond & (qcol(l_salt) == qcol(r_salt)), "left")
-    # A hot key always has update rows, so an unmatched replica is an artifact of salting.
-    keep = qcol(n_salts).isNull() | qcol(right_marker).isNotNull()
-    return joined.filter(keep).drop(n_salts, l_salt, r_salt)
+    ``right_marker`` must name a column of ``right`` that is never NULL (it tells a
+    matched row from an unmatched one). Rows of a hot key are dealt out by the value of
+    ``spread_by``, or of the whole row; equal values stay together. Column names of the two sides must not overlap.
+    The output has the columns of ``left`` followed by those of ``right``; row
+    multiplicities equal those of the plain left join.
+    """
+    cond = _equal_keys(left_keys, right_keys)
+    sides = salt_sides(left, right, left_keys, right_keys, split_rows, max_hot_keys, spread_by)
+    if sides is None:
+        return left.join(right, cond, "left")
+    joined = sides.left.join(sides.right, cond & (qcol(sides.left_salt) == qcol(sides.right_salt)), "left")
+    keep = qcol(sides.n_salts).isNull() | qcol(right_marker).isNotNull()
+    return joined.filter(keep).drop(sides.n_salts, sides.left_salt, sides.right_salt)
 
 
 def _equal_keys(left_keys: Sequence[str], right_keys: Sequence[str]) -> Column:

@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.names import fresh_names, qcol, quote, resolve_all
 from tablemend.functions.types import store_verdict
-from tablemend.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, salted_left_join
+from tablemend.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, salt_sides, salted_left_join
 
 MODES = ("patch", "fill", "replace")
 ON_DUPLICATE = ("error", "keep", "unchecked")
@@ -241,12 +241,16 @@ def patch_sql(
     keys: Sequence[str],
     columns: Sequence[str],
     mode: str = "patch",
+    *,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """The same update written as one SQL statement over the two DataFrames.
 
     Spark substitutes the DataFrames for ``{target}`` and ``{updates}``, so no view
     names are needed. Every identifier is quoted. Duplicate update keys multiply
-    rows here, as they do in plain SQL.
+    rows here, as they do in plain SQL. Where keys are hot in the update set, both
+    sides carry a salt and the statement also joins on that. More columns of
+    ``updates``, such as a row id, help to spread equal rows.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -264,10 +268,12 @@ def patch_sql(
     k_names = fresh_names(target.columns, "__upd_k", len(ukeys))
     v_names = fresh_names(target.columns, "__upd_v", len(ucols))
     (hit,) = fresh_names(target.columns, "__upd_hit", 1)
+    (spread,) = fresh_names(target.columns, "__upd_row", 1)
     prepared = updates.select(
         *[qcol(uk).alias(kn) for uk, kn in zip(ukeys, k_names)],
         *[qcol(uc).cast(ttypes[tc]).alias(vn) for uc, tc, vn in zip(ucols, tcols, v_names)],
         F.lit(True).alias(hit),
+        F.xxhash64(*[qcol(c) for c in updates.columns if not _has_map(utypes[c])]).alias(spread),
     )
     new_of = dict(zip(tcols, v_names))
     select = []
@@ -285,8 +291,14 @@ def patch_sql(
             expr = f"CASE WHEN u.{quote(hit)} IS NOT NULL THEN {u} ELSE {t} END"
         select.append(f"{expr} AS {quote(c)}")
     on = " AND ".join(f"t.{quote(tk)} = u.{quote(kn)}" for tk, kn in zip(tkeys, k_names))
+    where = ""
+    sides = salt_sides(target, prepared, tkeys, k_names, split_rows, spread_by=spread)
+    if sides is not None:
+        target, prepared = sides.left, sides.right
+        on += f" AND t.{quote(sides.left_salt)} = u.{quote(sides.right_salt)}"
+        where = f" WHERE t.{quote(sides.n_salts)} IS NULL OR u.{quote(hit)} IS NOT NULL"
     text = (
-        "SELECT " + ", ".join(select) + " FROM {target} AS t LEFT OUTER JOIN {updates} AS u ON " + on
+        "SELECT " + ", ".join(select) + " FROM {target} AS t LEFT OUTER JOIN {updates} AS u ON " + on + where
     )
     return spark.sql(text, target=target, updates=prepared)
 

@@ -67,7 +67,7 @@ def patch_salary_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary patch written as one SQL statement; returns the same rows as :func:`update_salary_only`."""
     return patch_sql(
         _employee(spark, data_dir),
-        _feed(spark, data_dir, ["emp_id", "salary"]),
+        _feed(spark, data_dir, ["emp_id", "salary", "update_id"]),
         ["emp_id"],
         ["salary"],
     )
@@ -104,14 +104,15 @@ FROM employee t LEFT JOIN employee_update u ON t.emp_id = u.emp_id
 
 def patch_carried_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch whichever columns the update set carries (here ``name`` and ``salary``); the rest survive."""
-    return apply_updates(
+    return pair_updates(
         _employee(spark, data_dir),
-        _feed(spark, data_dir, ["emp_id", "name", "salary"]),
+        _feed(spark, data_dir, ["emp_id", "name", "salary", "update_id"]),
         ["emp_id"],
         columns=None,
         mode="patch",
         on_duplicate="keep",
-    )
+        carry=["update_id"],  # not stored, but spreads the rows of a hot key
+    ).result("patch")
 
 
 SALARY_FILL_SQL = """
@@ -378,7 +379,7 @@ def rewrite_employee_salaries(spark: SparkSession, data_dir: str, target: str |
     if target is None:
         target = new_work_dir(spark, "employee")
         overwrite_table(_employee(spark, data_dir), target)
-    feed = _feed(spark, data_dir, ["emp_id", "salary"])
+    feed = _feed(spark, data_dir, ["emp_id", "salary", "update_id"])
     return rewrite_table(
         spark,
         target,

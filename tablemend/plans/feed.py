@@ -17,6 +17,7 @@ from tablemend.functions.types import store_verdict
 from tablemend.functions.values import micros_between, whole_seconds_between
 from tablemend.operators.numbering import number_within_key
 from tablemend.operators.sketches import distinct_estimate, frequent_keys
+from tablemend.operators.typos import one_error_away
 from tablemend.sources.sinks import new_work_dir, overwrite_table
 from tablemend.sources.tables import define_view, read_named, read_table, table_path
 
@@ -131,6 +132,45 @@ def load_update_feed(
     return spark.read.schema(FEED_SCHEMA).parquet(clean_out)
 
 
+REPAIRED_KEYS_SQL = """
+WITH keys AS (SELECT DISTINCT emp_id FROM employee),
+bad AS (SELECT DISTINCT update_id, emp_id FROM employee_update
+        WHERE emp_id IS NOT NULL AND emp_id NOT IN (SELECT emp_id FROM keys)),
+pairs AS (SELECT b.emp_id, k.emp_id AS candidate FROM (SELECT DISTINCT emp_id FROM bad) b
+          JOIN keys k ON abs(length(b.emp_id) - length(k.emp_id)) <= 1 AND levenshtein(b.emp_id, k.emp_id) = 1)
+SELECT b.update_id, b.emp_id, count(p.candidate) AS n_candidates,
+       CASE WHEN count(p.candidate) = 1 THEN max(p.candidate) END AS repaired_emp_id
+FROM bad b LEFT JOIN pairs p ON b.emp_id = p.emp_id GROUP BY b.update_id, b.emp_id
+"""
+
+
+def repair_misspelt_keys(
+    spark: SparkSession, data_dir: str, repaired_out: str | None = None, quarantine_out: str | None = None
+) -> DataFrame:
+    """Repair keys of the feed that no employee has but that are one typing error away from exactly one employee's.
+
+    Repaired change rows are written to ``repaired_out`` with the employee's key, ready to be applied. All other rows
+    that no employee can take go to ``quarantine_out``, with the reason. Both are fresh folders by default. Returns one
+    row for each change with such a key: its candidates' number, and the repaired key if there is exactly one.
+    """
+    feed, keys = _feed(spark, data_dir), employee_keys(spark, data_dir)
+    unusable = unusable_updates(feed, keys)
+    misspelt = unusable.filter("emp_id IS NOT NULL")
+    found = one_error_away(misspelt, keys, "emp_id").groupBy("emp_id")
+    found = found.agg(F.count("*").alias("n_candidates"), F.max("candidate").alias("candidate"))
+    path = new_work_dir(spark, "key_repairs")
+    found.select("emp_id", "n_candidates", F.when(F.col("n_candidates") == 1, F.col("candidate")).alias("repaired_emp_id")).write.parquet(path)
+    repairs = spark.read.parquet(path)
+
+    usable = repairs.filter("repaired_emp_id IS NOT NULL")
+    repaired = misspelt.join(usable, "emp_id").withColumn("emp_id", F.col("repaired_emp_id")).dropDuplicates(["update_id"])
+    overwrite_table(repaired.select(*feed.columns), repaired_out or new_work_dir(spark, "feed_repaired"))
+    overwrite_table(unusable.join(usable, "emp_id", "left_anti").select(*feed.columns, "reason"), quarantine_out or new_work_dir(spark, "feed_quarantine"))
+    return misspelt.select("update_id", "emp_id").dropDuplicates(["update_id"]).join(repairs, "emp_id", "left").select(
+        "update_id", "emp_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), "repaired_emp_id"
+    )
+
+
 # ---------------------------------------------------------------- key checks
 
 VALIDATE_KEYS_SQL = """

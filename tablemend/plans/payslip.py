@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemend.operators.latest import latest_per_key
 from tablemend.operators.update import apply_updates
-from tablemend.sources.sinks import new_work_dir, overwrite_table, rewrite_table
+from tablemend.sources.sinks import new_work_dir, overwrite_table, rewrite_partitions, rewrite_table
 from tablemend.sources.tables import read_named
 
 KEYS = ["emp_id", "pay_period"]
@@ -160,6 +160,83 @@ def merge_payslips(spark: SparkSession, table: str, corrections: str, quarantine
     return rewrite_table(spark, table, merged, format="table")
 
 
+def rewrite_corrected_periods(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replace matched payslips with their latest correction, rewriting only the pay periods that have one.
+
+    ``table`` is a payslip table partitioned by pay period; by default a fresh copy
+    of the source payslips is partitioned so. Returns the table as written.
+    """
+    if table is None:
+        table = new_work_dir(spark, "payslip_by_period")
+        overwrite_table(_payslip(spark, data_dir), table, partition_by=["pay_period"])
+    latest = latest_corrections(_corrections(spark, data_dir, with_id=True))
+
+    def replaced(current: DataFrame) -> DataFrame:
+        return apply_updates(current, latest, KEYS, FIELDS, mode="replace", on_duplicate="unchecked")
+
+    return rewrite_partitions(spark, table, latest, KEYS, replaced).select(*KEYS, *FIELDS)
+
+
+TERMS_IN_FORCE_SQL = """
+WITH changes AS (
+    SELECT emp_id, salary, department, changed_at, (changed_at, loaded_at, update_id, source_table) AS o FROM (
+        SELECT emp_id, salary, department, changed_at, loaded_at, update_id, 0 AS source_table FROM employee_update
+        UNION ALL SELECT emp_id, salary, department, changed_at, loaded_at, update_id, 1 FROM catchup_update)
+),
+slips AS (SELECT DISTINCT emp_id, pay_period FROM payslip WHERE regexp_full_match(pay_period, '[0-9]{4}-(0[1-9]|1[0-2])')),
+first AS (SELECT emp_id, max(salary) AS salary, max(department) AS department FROM employee GROUP BY emp_id),
+found AS (
+    SELECT p.emp_id, p.pay_period,
+           arg_max(c.salary, o) FILTER (c.salary IS NOT NULL) AS salary,
+           arg_max(c.changed_at, o) FILTER (c.salary IS NOT NULL) AS salary_since,
+           arg_max(c.department, o) FILTER (c.department IS NOT NULL) AS department
+    FROM slips p LEFT JOIN changes c ON p.emp_id = c.emp_id AND strftime(c.changed_at, '%Y-%m') <= p.pay_period
+    GROUP BY p.emp_id, p.pay_period
+)
+SELECT f.emp_id, f.pay_period, coalesce(f.salary, CAST(e.salary AS BIGINT)) AS salary, f.salary_since,
+       coalesce(f.department, e.department) AS department
+FROM found f LEFT JOIN first e ON f.emp_id = e.emp_id
+"""
+
+
+def payslip_terms_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each payslip, the salary and department in force when its pay period ended.
+
+    Both feeds count, whenever their rows were loaded. They are first folded to the
+    last change of each employee and month, so an employee with very many changes has
+    one row a month. What was in force is then the newest change up to the payslip's month, or else the
+    highest value that ``employee`` holds. ``salary_since`` tells when that salary was set, if a change set it.
+    """
+    order = ["changed_at", "loaded_at", "update_id"]
+    columns = ["emp_id", "salary", "department", *order]
+    feeds = [
+        read_named(spark, data_dir, t, columns).withColumn("is_late", F.lit(t == "catchup_update"))
+        for t in ("employee_update", "catchup_update")
+    ]
+
+    def last(column: str):
+        return F.max(F.when(F.col(column).isNotNull(), F.struct(*order, "is_late", column))).alias(column)
+
+    changes = (
+        feeds[0].union(feeds[1])
+        .filter("emp_id IS NOT NULL AND (salary IS NOT NULL OR department IS NOT NULL)")
+        .groupBy("emp_id", F.date_format("changed_at", "yyyy-MM").alias("pay_period"))
+        .agg(last("salary"), last("department"))
+    )
+    slips = _payslip(spark, data_dir).filter(F.col("pay_period").rlike(MONTH)).select(*KEYS).distinct()
+    so_far = Window.partitionBy("emp_id").orderBy("pay_period").rangeBetween(Window.unboundedPreceding, 0)
+    both = changes.withColumn("is_slip", F.lit(False)).unionByName(slips.withColumn("is_slip", F.lit(True)), True)
+    known = both.select(*KEYS, "is_slip", *[F.max(c).over(so_far).alias(c) for c in ("salary", "department")])
+    first = read_named(spark, data_dir, "employee", ["emp_id", "salary", "department"]).groupBy("emp_id")
+    first = first.agg(F.max("salary").alias("first_salary"), F.max("department").alias("first_department"))
+    return known.filter("is_slip").join(first, "emp_id", "left").select(
+        *KEYS,
+        F.coalesce("salary.salary", F.col("first_salary").cast("bigint")).alias("salary"),
+        F.col("salary.changed_at").alias("salary_since"),
+        F.coalesce("department.department", "first_department").alias("department"),
+    )
+
+
 CORRECTION_OUTCOMES_SQL = """
 WITH targets AS (SELECT emp_id, pay_period, count(*) AS n FROM payslip GROUP BY 1, 2),
 corr_n AS (SELECT emp_id, pay_period, count(*) AS n FROM payslip_correction

@@ -142,6 +142,55 @@ def rewrite_table(
     return read_table(spark, table, format, options)
 
 
+def rewrite_partitions(
+    spark: SparkSession,
+    table: str,
+    changed: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``transform`` to the partitions of a Parquet table that hold a key of ``changed``, and leave all others alone.
+
+    The files with such keys are found first, from the key columns alone. Then their
+    partitions are read whole, the result is staged, and it replaces just these partitions.
+    Files of other partitions are neither read nor written. ``transform`` must keep each
+    partition and may add none; otherwise, or if it fails, the table stays as it was. One
+    writer is assumed. Returns the table as read back.
+    """
+    partition_by = partition_columns(spark, table)
+    if not partition_by:
+        raise ValueError(f"{table} has no partitions")
+    whole = read_table(spark, table)
+    wanted = changed.select(*[qcol(k) for k in keys]).distinct()
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")
+    # one row for each partition, which the table's file listing holds anyway
+    touched = whole.select(*[qcol(k) for k in keys], folder).join(wanted, list(keys), "left_semi")
+    folders = [unquote(r[0]) for r in touched.select("folder").distinct().collect()]
+    if not folders:
+        return whole
+    current = spark.read.schema(whole.schema).option("basePath", table).parquet(*folders)
+    staging = new_work_dir(spark, "partitions")
+    transform(current).select(*[qcol(c) for c in whole.columns]).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.parquet(staging)
+    before, after = (df.select(*[qcol(c) for c in partition_by]).distinct() for df in (current, staged))
+    if not (before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()):
+        raise ValueError(f"the result has other partitions than the {len(folders)} to be replaced; it is kept at {staging}")
+    staged = staged.hint("rebalance", *[qcol(c) for c in partition_by])
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    try:
+        writer.parquet(table)
+    except Exception as exc:
+        raise StagedRewriteError(f"replacing partitions of {table} failed; they are kept at {staging}", staging) from exc
+    _remove_folder(spark, staging)
+    return read_table(spark, table)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, wherever the cluster stores it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made, wherever the cluster stores it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from tablemend.plans import blocks, employee, feed, payslip, secrets
+from tablemend.plans import blocks, catchup, employee, feed, organisation, payslip, secrets
 
 CASES = [
+    (catchup.catch_up_employee, catchup.BOTH_FEEDS_PATCH_SQL),
+    (organisation.management_chains, organisation.MANAGEMENT_CHAINS_SQL),
+    (feed.repair_misspelt_keys, feed.REPAIRED_KEYS_SQL),
+    (payslip.rewrite_corrected_periods, payslip.REPLACE_LATEST_CORRECTION_SQL),
+    (payslip.payslip_terms_in_force, payslip.TERMS_IN_FORCE_SQL),
     (employee.update_salary_only, employee.SALARY_PATCH_SQL),
     (employee.patch_salary_sql, employee.SALARY_PATCH_SQL),
     (employee.update_employee_data, employee.THREE_COLUMN_PATCH_SQL),
