@@ -10,13 +10,18 @@ n distinct words share a hash with a probability of about n * n / 2**65.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Batch = TypeVar("Batch")
+#: The C library's function that hands back freed memory, where it has one.
+TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
 #: Bytes handled at once, so that the arrays stay in the processor's cache.
 SLAB = 1 << 18
 #: Bytes of text whose words are held at once.
@@ -62,6 +67,15 @@ def row_ranges(texts: pa.Array, size: int = PART) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def released(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The same batches. What was freed since the last one goes back to the system, since Python workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        if TRIM is not None:
+            TRIM(0)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
