@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablemend.llm.words import row_ranges, text_bytes
+from tablemend.llm.words import released, row_ranges, text_bytes
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
 #: Distinct chunks whose alignment a task remembers.
-MOST_CHUNKS = 300_000
+MOST_CHUNKS = 150_000
 #: Chunks that are tokenized at once.
-ENCODED_AT_ONCE = 20_000
+ENCODED_AT_ONCE = 10_000
+#: Chunks that are joined to one text for that.
+JOINED = 50
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 
 
@@ -61,7 +63,7 @@ class Aligner:
         self.ids = pa.array([str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))])
         #: A linked pair (a, b) is kept as the number a * n_pieces + b.
         self.n_pieces = len(self.bytes_b)
-        self.pair_type = pair_type(len(self.bytes_a), self.n_pieces)
+        self.pair_type = np.uint32 if len(self.bytes_a) * self.n_pieces <= 1 << 32 else np.uint64
         self._forget()
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -71,25 +73,45 @@ class Aligner:
     def _forget(self) -> None:
         self.known = self._align(pa.array([], pa.string()))
 
-    def _align(self, chunks: pa.Array) -> pa.Table:
-        """For each chunk: whether both token lists spell it, its numbers of tokens, and its groups and links."""
+    def _tokens_of_each(self, chunks: pa.Array) -> list[pa.Array]:
         texts = chunks.to_pylist()
         found_a = [e.ids for e in self.bpe.encode_batch_fast(texts, add_special_tokens=False)]
         found_b = self.pieces.encode([t[1:] for t in texts], num_threads=1)  # it adds the space itself
-        sides, spelt = [], np.ones(len(texts), bool)
+        return [pa.array(found, pa.list_(pa.int32())) for found in (found_a, found_b)]
+
+    def _tokens_of_all(self, chunks: pa.Array) -> list[pa.Array] | None:
+        """Tokens of chunks that are encoded as few texts, which is faster; none if a token crosses the end of a chunk."""
+        data, bounds = text_bytes(chunks)
+        cuts = [*bounds[:-1:JOINED], bounds[-1]]
+        texts = [data[a:b].tobytes().decode() for a, b in pairwise(cuts)]
+        found_a = [e.ids for e in self.bpe.encode_batch_fast(texts, add_special_tokens=False)]
+        found_b = self.pieces.encode([t[1:] for t in texts], num_threads=1)
+        out = []
         for found, spelling in ((found_a, self.bytes_a), (found_b, self.bytes_b)):
-            tokens = pa.array(found, pa.list_(pa.int32()))
-            ids, chunk = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
-            joined = spelling.take(ids)
-            sums = np.concatenate(([0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False), dtype=np.int64)))
-            counts = np.diff(tokens.offsets.to_numpy())
-            starts = sums[tokens.offsets.to_numpy()]
-            data = b"".join(joined.to_pylist())
-            same = [data[a:b] == t.encode() for a, b, t in zip(starts[:-1], starts[1:], texts, strict=True)]
-            spelt &= np.array(same, bool)
-            ends = sums[1:] - starts[chunk]
-            place = np.arange(len(ids))
-            sides.append((pa.table({"chunk": chunk, "end": ends, "id": ids, "place": place}), counts))
+            ids = np.array(list(chain.from_iterable(found)), np.int32)
+            joined, ends = text_bytes(spelling.take(pa.array(ids)))
+            last = np.searchsorted(ends, bounds)
+            if not np.array_equal(joined, data) or not np.array_equal(ends[last], bounds):
+                return None
+            out.append(pa.ListArray.from_arrays(pa.array(last, pa.int32()), pa.array(ids)))
+        return out
+
+    def _align(self, chunks: pa.Array, as_one: bool = False) -> pa.Table:
+        """For each chunk: whether both token lists spell it, its numbers of tokens, and its groups and links."""
+        lists = self._tokens_of_all(chunks) if as_one else None
+        spelt = np.ones(len(chunks), bool)
+        if lists is None:
+            lists = self._tokens_of_each(chunks)
+            texts = [t.encode() for t in chunks.to_pylist()]
+            for tokens, spelling in zip(lists, (self.bytes_a, self.bytes_b), strict=True):
+                parts = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelling.take(tokens.flatten())), b"")
+                spelt &= np.array([p == t for p, t in zip(parts.to_pylist(), texts, strict=True)], bool)
+        sides = []
+        for tokens, spelling in zip(lists, (self.bytes_a, self.bytes_b), strict=True):
+            ids, chunk, offsets = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy(), tokens.offsets.to_numpy()
+            _, sums = text_bytes(spelling.take(ids))
+            ends = sums[1:] - sums[offsets][chunk]
+            sides.append((pa.table({"chunk": chunk, "end": ends, "id": ids, "place": np.arange(len(ids))}), np.diff(offsets)))
         (a, n_a), (b, n_b) = sides
         both = a.join(b, ["chunk", "end"], join_type="inner", right_suffix="_b", use_threads=False)
         both = both.filter(pa.array(spelt).take(both["chunk"])).sort_by([("chunk", "ascending"), ("end", "ascending")])
@@ -97,7 +119,7 @@ class Aligner:
         texts_of_groups = pc.binary_join_element_wise(
             self._groups(a, both["place"].to_numpy(), spelt), self._groups(b, both["place_b"].to_numpy(), spelt), "|"
         )
-        offsets = np.searchsorted(chunk, np.arange(len(texts) + 1)).astype(np.int32)
+        offsets = np.searchsorted(chunk, np.arange(len(chunks) + 1)).astype(np.int32)
         pairs = both["id"].to_numpy().astype(self.pair_type) * self.pair_type(self.n_pieces)
         pairs += both["id_b"].to_numpy().astype(self.pair_type)
         return pa.table(
@@ -123,7 +145,10 @@ class Aligner:
         """The columns of ``ALIGNED`` after doc_id, for texts that may be null."""
         spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
         data, bounds = text_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", spaced))
-        cuts = np.union1d(_chunk_starts(data), bounds[:-1][np.diff(bounds) > 0])
+        is_cut = np.zeros(len(data), bool)
+        is_cut[_chunk_starts(data)] = True
+        is_cut[bounds[:-1][np.diff(bounds) > 0]] = True
+        cuts = np.flatnonzero(is_cut)
         chunks = pa.StringArray.from_buffers(
             len(cuts), pa.py_buffer(np.append(cuts, len(data)).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))
         )
@@ -134,8 +159,14 @@ class Aligner:
             self._forget()
             new = coded.dictionary
         if len(new):
-            parts = [self._align(new.slice(i, ENCODED_AT_ONCE)) for i in range(0, len(new), ENCODED_AT_ONCE)]
-            self.known = pa.concat_tables([self.known, *parts]).combine_chunks()
+            # white space at the end of a text would run on into the next chunk
+            ends_white = np.array([t[-1:].isspace() for t in new.to_pylist()], bool)
+            parts = [self.known]
+            for chosen in (ends_white, ~ends_white):
+                some = new.filter(pa.array(chosen))
+                for i in range(0, len(some), ENCODED_AT_ONCE):
+                    parts.append(self._align(some.slice(i, ENCODED_AT_ONCE), as_one=chosen is not ends_white))
+            self.known = pa.concat_tables(parts).combine_chunks()
             at = pc.index_in(coded.dictionary, value_set=self.known["chunk"])
         rows = at.to_numpy()[coded.indices.to_numpy()]
         first = np.searchsorted(cuts, bounds)  # each text's first chunk
@@ -164,11 +195,6 @@ class Aligner:
         }
 
 
-def pair_type(n_a: int, n_b: int) -> type[np.unsignedinteger]:
-    """The smallest type that numbers all pairs."""
-    return np.uint32 if n_a * n_b <= 1 << 32 else np.uint64
-
-
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring bounds."""
     return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[bounds])
@@ -196,11 +222,6 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
     return at[~is_white_before & ~may_begin_white[data[at + 1]]]
 
 
-@lru_cache(maxsize=1)
-def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
-    return Aligner(tokenizer_json, piece_model)
-
-
 def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
     """Align both tokenizers' tokens in each text of ``docs`` (doc_id, text), and count linked pairs over all texts.
 
@@ -217,19 +238,17 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast((tokenizer_json, piece_model))
-    counts_of = _vocabulary_sizes(tokenizer_json, piece_model)
-    kind, n_pieces = pair_type(*counts_of), counts_of[1]
+    sizes = Aligner(tokenizer_json, piece_model)
+    kind, n_pieces = sizes.pair_type, sizes.n_pieces
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*content.value)
-        for whole in batches:
-            for first, last in row_ranges(whole.column(1)):
-                batch = whole.slice(first, last - first)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), **aligner.align(batch.column(1))})
+        aligner = Aligner(*content.value)  # not kept beyond the task, as it remembers many chunks
+        for batch in _small(batches, "text"):
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **aligner.align(batch.column("text"))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = pa.table({"pair": _pairs(batch.column(0), kind).astype(np.int64)})
+        for batch in _small(batches):
+            pairs = pa.table({"pair": _pairs(batch.column("links"), kind).astype(np.int64)})
             found = pairs.group_by("pair", use_threads=False).aggregate([([], "count_all")])
             yield from found.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
 
@@ -245,7 +264,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, is_best = table.value
-        for batch in batches:
+        for batch in _small(batches):
             found = _pairs(batch.column("links"), kind)
             at = np.searchsorted(pairs, found)
             first = np.concatenate(([0], np.cumsum(batch.column("n_links").to_numpy())))
@@ -257,17 +276,19 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
     return aligned.mapInArrow(judge, columns)
 
 
+def _small(batches: Iterator[pa.RecordBatch], column: str = "links") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with few bytes in ``column``."""
+    for batch in released(batches):
+        for first, last in row_ranges(batch.column(column)):
+            yield batch.slice(first, last - first)
+
+
 def _pairs(links: pa.Array, kind: type) -> np.ndarray:
     """All pair numbers of a column of packed links."""
     data, _ = text_bytes(links.cast(pa.binary()))
     return np.frombuffer(data.tobytes(), kind)
 
 
-def _vocabulary_sizes(tokenizer_json: str, piece_model: bytes) -> tuple[int, int]:
-    aligner = _aligner(tokenizer_json, piece_model)
-    return len(aligner.bytes_a), aligner.n_pieces
-
-
 def align_documents(
     spark: SparkSession,
     data_dir: str,
