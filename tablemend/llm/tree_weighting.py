@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.llm.language_id import remainder
-from tablemend.llm.words import hash_words, text_bytes
+from tablemend.llm.words import hash_words, released, text_bytes
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -80,9 +80,19 @@ def contexts_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, sorted, and the sums of their counts."""
-    found, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return found, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(found))
+    """Distinct keys, sorted, and the sums of their counts. Each part's keys are sorted."""
+    keys, counts = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    order = np.argsort(keys, kind="stable")  # merges sorted runs
+    keys = keys[order]
+    starts = _starts(keys)
+    return keys[starts], np.add.reduceat(counts[order].astype(float), starts) if len(starts) else np.zeros(0)
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_new)
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +103,16 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
 
     parts, held = [], 0
-    for batch in batches:
-        training = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
+    for batch in released(batches):
+        training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint64)
         for context, following, text in contexts_of(batch.column(0)):
-            found, inverse = np.unique(context << np.uint64(8) | following, return_inverse=True)
-            parts.append((found, np.bincount(inverse, training[text], len(found))))
-            held += len(found)
+            # the lowest bit tells whether the text is for training
+            packed = (context << np.uint64(8) | following) << np.uint64(1) | training[text]
+            packed.sort()
+            keys = packed >> np.uint64(1)
+            starts = _starts(keys)
+            parts.append((keys[starts], np.add.reduceat(packed & np.uint64(1), starts)))
+            held += len(starts)
             if held > HELD:
                 parts = [_summed(parts)]
                 held = len(parts[0][0])
@@ -233,8 +247,8 @@ def _weigh_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def byte_scores(texts: DataFrame) -> DataFrame:
-    """(key, n, log_p): the log probability of every next byte in its context, and its count in training.
+def byte_scores(texts: DataFrame) -> tuple[DataFrame, int]:
+    """(key, n, log_p): the log probability of every next byte in its context, and its count in training. Then all counts' sum.
 
     ``texts`` has the columns text and training. The key is the context's last DEPTH bytes, then the next byte.
     """
@@ -253,7 +267,7 @@ def byte_scores(texts: DataFrame) -> DataFrame:
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, odds, left = shared.value
-        for batch in batches:
+        for batch in released(batches):
             own = batch.column(0).to_numpy().view(np.uint64)
             at = np.searchsorted(keys, own & np.uint64((1 << 8 * (ROOT + 1)) - 1))
             below = batch.column(2).flatten().to_numpy().reshape(-1, 8)
@@ -261,8 +275,9 @@ def byte_scores(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(log_p.astype(np.float32))], ["key", "n", "log_p"])
 
     if not len(keys):
-        return rows.select("key", "n", F.lit(0.0).cast("float").alias("log_p"))
-    return rows.filter(F.col("odds").isNotNull()).select("key", "n", "odds").mapInArrow(finish, "key long, n long, log_p float")
+        return rows.select("key", "n", F.lit(0.0).cast("float").alias("log_p")), 0
+    scores = rows.filter(F.col("odds").isNotNull()).select("key", "n", "odds").mapInArrow(finish, "key long, n long, log_p float")
+    return scores, int(roots["n"].to_numpy().sum())
 
 
 def known_log_probabilities(
@@ -272,20 +287,27 @@ def known_log_probabilities(
     out = np.zeros(len(texts))
     missing, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for context, following, text in contexts_of(texts):
-        distinct, inverse = np.unique(context << np.uint64(8) | following, return_inverse=True)
+        # a block has up to 256 texts, so a text's number fits beside the key, and a plain sort does
+        packed = (context << np.uint64(8) | following) << np.uint64(8) | (text - text[0]).astype(np.uint64)
+        packed.sort()
+        own, text = packed >> np.uint64(8), text[0] + (packed & np.uint64(255)).astype(np.int64)
+        starts = _starts(own)
+        distinct = own[starts]
         at = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
         hit = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
         values = np.zeros(len(distinct))
         values[hit] = log_p[at[hit]]
-        out += np.bincount(text, values[inverse], minlength=len(texts))
-        rare = ~hit[inverse]
-        missing.append(distinct[inverse[rare]])
+        times = np.diff(np.append(starts, len(own)))
+        out += np.bincount(text, np.repeat(values, times), minlength=len(texts))
+        rare = np.flatnonzero(np.repeat(~hit, times))
+        rare = rare[np.argsort((text[rare] - text.min()).astype(np.uint8), kind="stable")]
+        missing.append(own[rare])
         owners.append(text[rare])
     return out, np.concatenate(missing), np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         found, counts = np.unique(hash_words(batch.column(0)).hashes, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
@@ -303,7 +325,7 @@ def score(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     training = docs.filter(~F.col("held_out")).select("text")
-    contexts = byte_scores(docs.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("training")))
+    contexts, trained = byte_scores(docs.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("training")))
     path = new_work_dir(spark, "words")
     words = training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words.write.parquet(path)
@@ -316,7 +338,6 @@ def score(docs: DataFrame) -> DataFrame:
     frequent = words.filter(F.col("n") * FREQUENT_SHARE >= total).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
-    trained = contexts.agg(F.sum("n")).first()[0] or 0
     is_usual = (F.col("n") > 0) & (F.col("n") * FREQUENT_CONTEXT_SHARE >= trained)
     usual = contexts.filter(is_usual).select("key", "log_p").toArrow()
     order = np.argsort(usual["key"].to_numpy().view(np.uint64))
@@ -325,7 +346,7 @@ def score(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = shared.value
         frequent, counts = np.append(frequent, 0), np.append(counts, 0)
-        for whole in batches:
+        for whole in released(batches):
             for start in range(0, len(whole), 1000):
                 batch = whole.slice(start, 1000)
                 found = hash_words(batch.column(3))
