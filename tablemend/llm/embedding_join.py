@@ -29,12 +29,13 @@ BLOCK_SIZE = 8
 #: Vectors that axes and cuts are fitted on; every vector is joined.
 FITTED = 8192
 #: Vectors that a region should have at home.
-REGION = 4096
+REGION = 16384
 #: Rows and columns of distances held at once, and pairs checked at once.
-TILE = 1024, 4096
+TILE = 512, 2048
 CHECKED_AT_ONCE = 1 << 15
-#: Rounding allowed for when a budget is checked.
+#: Rounding allowed for when a budget is checked, and when distances are searched in single precision.
 SLACK = 1e-9
+SEARCH_SLACK = 1e-5
 
 SENT = "block int, region int, part int, other int, own int, is_home boolean, class_id long, n_copies long"
 
@@ -152,13 +153,15 @@ def _links(
     norms = np.linalg.norm(vectors, axis=1)
     rotated = spaces.rotated(vectors / norms[:, None])
     points = rotated[:, spaces.starts[block] : spaces.starts[block + 1]]
-    squares = (points**2).sum(axis=1)
+    squares, ones = (points**2).sum(axis=1, keepdims=True), np.ones((len(points), 1))
+    # the product of a row of one with a row of the other is the squared distance less the budget
+    rows_of = np.hstack((-2 * points, squares - spaces.budgets[block] - SEARCH_SLACK, ones)).astype(np.float32)
+    columns_of = np.hstack((points, ones, squares)).astype(np.float32)
     for i in range(0, len(left), TILE[0]):
         a = left[i : i + TILE[0]]
-        for j in range(0, len(right), TILE[1]):
+        for j in range(i if left is right else 0, len(right), TILE[1]):
             b = right[j : j + TILE[1]]
-            apart = squares[a][:, None] + squares[b] - 2 * points[a] @ points[b].T
-            rows, columns = np.nonzero(apart <= spaces.budgets[block] + 2 * SLACK)
+            rows, columns = np.divmod(np.flatnonzero(rows_of[a] @ columns_of[b].T <= 0), len(b))
             if left is right:
                 once = rows + i < columns + j
                 rows, columns = rows[once], columns[once]
