@@ -30,7 +30,7 @@ from tablemend.sources.tables import read_named
 #: Turns of one conversation whose keys are summed in one task.
 BLOCK = 1 << 16
 #: A shard holds the conversations of one subtree: as many as this, or more if there would be over MOST_ABOVE nodes above.
-SHARD_CONVERSATIONS = 1000
+SHARD_CONVERSATIONS = 100
 MOST_ABOVE = 100_000
 #: Range of conversation ids that are joined to one text before hashing.
 ID_RANGE = 4096
