@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries hold the same sample of ordinary text; one of them also holds what toxic texts say and
-ordinary ones don't. Each window of a text is compressed with both. Where the second makes it shorter by more than
+One zstandard dictionary is trained on ordinary text, another on toxic text less the words that ordinary text uses too.
+Each window of a text is compressed with the first alone and with both. Where the second makes it shorter by more than
 chance, the window says something toxic. A logistic curve, fitted to labelled texts, turns these gains into a score.
 """
 
@@ -23,10 +23,11 @@ from tablemend.sources.tables import read_named
 
 #: About how many labelled texts of each class are learned from.
 MOST_EXAMPLES = 8000
-#: Bytes of a window, and of the ordinary dictionary.
-WINDOW, ORDINARY_SIZE = 128, 32768
-#: A word marks toxic text if so many toxic texts hold it, and their share is so many times that of ordinary texts.
-LEAST_TEXTS, LEAST_LIFT = 5, 20
+#: Bytes of a window, and of the dictionaries.
+WINDOW, ORDINARY_SIZE, TOXIC_SIZE = 128, 32768, 512
+#: The toxic dictionary learns words that so many toxic texts and such a share of them hold, so many times that of
+#: ordinary texts. What only a few copies of one text say stays below the share.
+LEAST_TEXTS, LEAST_SHARE, LEAST_LIFT = 5, 0.02, 20
 #: Smaller gains are chance.
 LEAST_GAIN = 3
 
@@ -77,27 +78,26 @@ def features(text: str, ordinary: bytes, toxic: bytes) -> tuple[float, float, fl
     return 1.0, float(max([0, *gains])), float(np.log1p(sum(g for g in gains if g >= LEAST_GAIN)))
 
 
-def _distinct(texts: list[str]) -> list[str]:
-    """Texts whose opening and ending no earlier one has; copies would make their words look common."""
-    seen: set[tuple[int, str]] = set()
-    out = []
-    for text in texts:
-        ends = {(0, text[:40].lower()), (1, text[-40:].lower())}
-        if not ends & seen:
-            out.append(text)
-        seen |= ends
-    return out
-
-
-def _marking_words(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Words far more frequent in toxic texts, the rarest first."""
+def _less_ordinary(toxic: list[str], ordinary: list[str]) -> list[bytes]:
+    """The toxic texts without words that mark no toxic text; those that keep none are left out."""
     counts = [Counter(w for t in texts for w in set(re.findall(r"\w+", t.lower()))) for texts in (toxic, ordinary)]
-    found = [
-        (n, word)
+    least = max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
+    marking = {
+        word
         for word, n in counts[0].items()
-        if n >= LEAST_TEXTS and n / len(toxic) >= LEAST_LIFT * (counts[1][word] + 1) / (len(ordinary) + 1)
-    ]
-    return [word for _, word in sorted(found)]
+        if n >= least and n / len(toxic) >= LEAST_LIFT * (counts[1][word] + 1) / (len(ordinary) + 1)
+    }
+    kept = (" ".join(w for w in re.findall(r"\w+", t.lower()) if w in marking).encode() for t in toxic)
+    return [k for k in kept if k]
+
+
+def _dictionary(size: int, samples: list[bytes]) -> bytes:
+    import zstandard
+
+    try:
+        return zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
+    except zstandard.ZstdError:  # too few samples to train on: they are the dictionary
+        return b" ".join(samples)[-size:]
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -112,16 +112,10 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def learn(toxic: list[str], ordinary: list[str]) -> Model:
     """Build both dictionaries and fit the curve. Without examples of both classes every text gets a score near 0."""
-    import zstandard
-
     toxic, ordinary = sorted(toxic), sorted(ordinary)
-    marking = " ".join(_marking_words(_distinct(toxic), _distinct(ordinary))).encode()
-    samples = [w for text in ordinary[:: max(1, len(ordinary) // 1000)] for w in windows(text)]
-    try:
-        shared = zstandard.train_dictionary(ORDINARY_SIZE, samples).as_bytes()
-    except zstandard.ZstdError:  # too few samples to train on: they are the dictionary
-        shared = b"".join(samples)[-ORDINARY_SIZE:]
-    # bytes that no text has take the place of the marking words, so that distances within both are the same
+    marking = _dictionary(TOXIC_SIZE, [s for s in _less_ordinary(toxic, ordinary) if len(s) >= 8])
+    shared = _dictionary(ORDINARY_SIZE, [w for text in ordinary[:: max(1, len(ordinary) // 1000)] for w in windows(text)])
+    # bytes that no text has take the place of the toxic dictionary, so that distances within both are the same
     plain, other = bytes([0xFF]) * (len(marking) + 8) + shared, marking + bytes([0xFF]) * 8 + shared
     if not toxic or not ordinary:
         return Model(plain, other, np.array([-5.0, 0.0, 0.0]))
