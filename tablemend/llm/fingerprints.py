@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablemend.llm.words import BASE, mixed
+from tablemend.llm.words import BASE, mixed, released
 from tablemend.sources.tables import read_named
 
 #: Texts that share 20 characters in a row have a common hash, so short texts can be compared too.
@@ -127,7 +127,7 @@ RESULT = """doc_id long, n_chars long, edited_sha256 string, fingerprint string,
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last_text, last = None, None
-    for batch in batches:
+    for batch in released(batches):
         rows = []
         for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             hashes, positions = last if text == last_text else winnow(text)

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablemend.functions.names import fresh_names
 from tablemend.llm.components import connected_components
-from tablemend.llm.words import BASE, hash_words, mixed, row_ranges, shingle_hashes
+from tablemend.llm.words import BASE, hash_words, mixed, released, row_ranges, shingle_hashes
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -162,7 +163,7 @@ def _by_distance(own: DataFrame, words: int, percent: int, most: int) -> DataFra
     shared = spark.sparkContext.broadcast(pivots)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in released(batches):
             sets = text_sets(pa.array(batch["text"], pa.string()), words)
             both = [(len(np.intersect1d(s, shared.value[f], True)), len(s) + len(shared.value[f])) for s, f in zip(sets, batch["family"])]
             steps = [int(100 * (1 - n / (total - n))) for n, total in both]
@@ -200,7 +201,7 @@ def near_duplicates(
     spark = docs.sparkSession
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             sets = list(text_sets(batch.column(1), words))
             ids = [digest(s) if len(s) else None for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
@@ -208,7 +209,7 @@ def near_duplicates(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are dealt once
-        for batch in batches:
+        for batch in released(batches):
             for own in text_sets(batch.column(0), words):
                 if len(own) and (node := _node(digest(own))) not in seen:
                     seen.add(node)
@@ -267,9 +268,18 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id."""
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows that repeat an id and its text count as one document. All columns stay, whatever their names.
+    """
+    (name,) = fresh_names(docs.columns, "_other_id", 1)
+    is_same = F.col("doc_id").eqNullSafe(F.col(name))
     found = near_duplicates(docs, words, percent).filter("doc_id != component_id")
-    return docs.join(found.select(F.col("doc_id").alias("_repeated")).distinct(), F.col("doc_id") == F.col("_repeated"), "left_anti")
+    kept = docs.join(found.select(F.col("doc_id").alias(name)).distinct(), is_same, "left_anti")
+    repeated = docs.groupBy(F.col("doc_id").alias(name)).count().filter("count > 1").select(name)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, is_same, "left_anti").union(kept.join(repeated, is_same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.llm.words import BASE
+from tablemend.llm.words import BASE, released
+from tablemend.functions.names import fresh_names
 from tablemend.sources.tables import read_named
 
 SIZES = (1, 2, 3)
@@ -68,7 +69,7 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in released(batches):
         for language, text in zip(batch["lang"], batch["text"], strict=True):
             total = counts.setdefault(language, np.zeros(BUCKETS, np.int64))
             for buckets in ngram_buckets(text):
@@ -126,7 +127,7 @@ def predict(text: Column, model: Model, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        for batch in released(texts):
             yield pd.DataFrame([language_of(t, shared.value) for t in batch], columns=["lang_pred", "score"])
 
     return F.pandas_udf(languages, "lang_pred string, score double")(text)
@@ -148,8 +149,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have no letters; a missing language is filled with the one predicted."""
+    """``docs`` without those that have no letters; a missing language is filled with the one predicted.
+
+    All other columns stay as they are, whatever their names.
+    """
     model = train(docs)
-    found = docs.withColumn("_found", predict(F.col("text"), model, docs.sparkSession))
-    kept = found.filter((F.col("_found.lang_pred") != UNKNOWN) | F.lit(not model.languages))
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+    (name,) = fresh_names(docs.columns, "_found", 1)
+    found = docs.withColumn(name, predict(F.col("text"), model, docs.sparkSession))
+    kept = found.filter((F.col(f"{name}.lang_pred") != UNKNOWN) | F.lit(not model.languages))
+    return kept.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).drop(name)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablemend.functions.names import fresh_names
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -118,17 +119,18 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` as often as the mixture takes them: a document taken in part counts as a whole one.
 
-    Documents without words add nothing to a mixture and are left out.
+    Documents without words add nothing to a mixture and are left out. All columns stay, whatever their names.
     """
+    mixed_id, n_times = fresh_names(docs.columns, "_mixed", 2)
     spark = docs.sparkSession
     path = new_work_dir(spark, "sizes")
     docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).write.parquet(path)
     taken = mix(with_quality(spark.read.parquet(path), labels))
-    times = taken.groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.max(F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("times")
+    times = taken.groupBy(F.col("doc_id").alias(mixed_id)).agg(
+        F.max(F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias(n_times)
     )
     return (
-        docs.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-        .withColumn("mixed_id", F.explode(F.array_repeat(F.lit(1), F.col("times"))))
-        .select(*docs.columns)
+        docs.join(times, F.col("doc_id").eqNullSafe(F.col(mixed_id)))
+        .withColumn(mixed_id, F.explode(F.array_repeat(F.lit(1), F.col(n_times))))
+        .drop(mixed_id, n_times)
     )

@@ -14,12 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablemend.llm.words import hash_words, row_ranges
+from tablemend.llm.words import hash_words, released, row_ranges
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -40,10 +41,11 @@ class Encoder:
     """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``.
 
     ``drops_white_space`` says that the tokenizer ignores white space and the case of A-Z. Then each distinct word is
-    encoded once, and up to ``max_words`` of them are remembered by their 64-bit hashes.
+    encoded once, and up to ``max_words`` of them are remembered by their 64-bit hashes. Special tokens keep their case,
+    so texts that hold one in any spelling are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, drops_white_space: bool = False, max_words: int = 1 << 21):
+    def __init__(self, tokenizer_json: str, end_id: int, drops_white_space: bool = False, max_words: int = 1 << 19):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -51,6 +53,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.end_id, self.drops_white_space, self.max_words = end_id, drops_white_space, max_words
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -89,9 +92,23 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and the offsets at which each text's begin. A null text has the end id alone."""
         if not self.drops_white_space:
-            ids = [[*x, self.end_id] for x in self._ids(["" if t is None else t for t in texts.to_pylist()])]
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
-            return np.array([i for x in ids for i in x], np.int32), offsets
+            return self._encode_whole(texts)
+        is_whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            is_whole |= pc.match_substring(texts, token, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False)
+        if not is_whole.any():
+            return self._encode_words(texts)
+        parts = [self._encode_whole(texts.filter(pa.array(is_whole))), self._encode_words(texts.filter(pa.array(~is_whole)))]
+        each = [iter(np.split(ids, offsets[1:-1])) for ids, offsets in parts]
+        found = [next(each[0 if whole else 1]) for whole in is_whole]
+        return np.concatenate(found), np.concatenate(([0], np.cumsum([len(f) for f in found])))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [[*x, self.end_id] for x in self._ids(["" if t is None else t for t in texts.to_pylist()])]
+        offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
+        return np.array([i for x in ids for i in x], np.int32), offsets
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = hash_words(texts)
         distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > self.max_words:
@@ -130,7 +147,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value, end_id, drops_white_space)
         shard, start = TaskContext.get().partitionId(), 0
-        for whole in batches:
+        for whole in released(batches):
             for first, last in row_ranges(whole.column(1)):
                 batch = whole.slice(first, last - first)
                 ids, offsets = encoder.encode(batch.column(1))
@@ -152,7 +169,7 @@ def write_token_files(
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         tokens = batch.column("tokens")
         offsets = tokens.offsets.to_numpy()
         ids = np.ascontiguousarray(tokens.values.to_numpy(), "<u4").view(np.uint8)

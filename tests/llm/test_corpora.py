@@ -77,6 +77,31 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     assert "DELTA_BINARY_PACKED" in encodings["doc_id"] and "RLE_DICTIONARY" in encodings["tokens"]
 
 
+def test_special_tokens_keep_their_case(spark):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    tokenizer = Tokenizer.from_str(content)
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", None, "x<|endoftext|>y", "plain"]
+    for order in (texts, texts[::-1]):
+        ids, offsets = token_files.Encoder(content, 2, drops_white_space=True).encode(pa.array(order))
+        expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in order]
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
+
+
+def test_stages_keep_clashing_columns_and_one_of_each_repeated_row(spark):
+    text = "one of the many texts that are near copies of each other in this small table of documents"
+    other = "nothing like the rest " * 3
+    rows = [(1, text, "a", 5), (1, text, "a", 5), (2, text.upper(), "b", 6), (3, other, None, 7), (3, other, None, 7), (4, None, "c", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _repeated string, mixed_id int")
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[5]]
+    mixed = mixture.mixed_documents(docs.withColumn("source", F.lit("s")), spark.createDataFrame([], "doc_id long, quality int"))
+    assert {tuple(r)[:4] for r in mixed.collect()} <= set(rows)
+
+
 def test_context_tree_is_a_distribution_and_base_scores_are_exact(spark, odd_docs, no_docs):
     texts = ["abracadabra " * 5, "the cat the dog", "THE cat", None, "unseen words é"]
     rows = [(i, t, i == 4) for i, t in enumerate(texts)]

@@ -120,6 +120,33 @@ def test_leaks_are_found_whole_and_edited(spark, sf001):
     assert decontamination.without_leaks(docs.union(extra), items).count() == docs.count() + 2
 
 
+@pytest.mark.parametrize("replaced", [0.25, 0.35])
+def test_paraphrased_sentences_are_found_and_others_left(spark, replaced):
+    # made-up items of one sentence; some of their words are replaced by common ones
+    random = np.random.default_rng(2)
+    common = [f"common{i}" for i in range(40)]
+    rows, items = [], []
+    for i in range(80):
+        words = [random.choice(common) if random.random() < 0.3 else f"w{random.integers(0, 900)}" for _ in range(20)]
+        items.append((i, " ".join(words)))
+        for place in random.choice(20, int(20 * replaced), replace=False):
+            words[place] = random.choice(common)
+        around = random.choice(common, 40).tolist()
+        rows += [(i, " ".join([*around[:20], *words, *around[20:]])), (1000 + i, " ".join(random.choice(common, 60)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert found.filter("doc_id = item_id").count() >= 76
+    assert found.filter("doc_id >= 1000").count() == 0
+
+
+def test_short_items_are_found_as_they_stand(spark):
+    rows = [(1, "Is it red, or blue?"), (2, "is it red"), (3, "or blue is it red or"), (4, "say: IS IT RED OR BLUE!"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Is it red or blue?"), (8, "it red"), (9, "?")], "item_id int, text string")
+    found = decontamination.find_leaks(docs, items).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 7), (1, 8), (2, 8), (3, 8), (4, 7), (4, 8)]
+
+
 def test_paraphrases_are_found_in_a_large_corpus(spark, monkeypatch):
     # made-up items; a third of the words before the answer is replaced by words that no item has
     random = np.random.default_rng(1)
@@ -146,10 +173,17 @@ def test_languages_and_toxicity_on_held_out_rows(spark, sf001):
     assert right > 0.97
     toxic = ["what a horrid gloopy day " * 3 + str(i) for i in range(40)]
     plain = ["what a lovely sunny day " * 3 + str(i) for i in range(40)]
-    # texts for learning start and end differently, as copies count once
-    model = toxicity.learn([f"{i * 37:040} {t} {i * 91:040}" for i, t in enumerate(toxic)], [f"{i * 53:040} {t} {i * 17:040}" for i, t in enumerate(plain)])
-    scores = [np.dot(toxicity.features(t, model.ordinary, model.toxic), model.weights) for t in ("a horrid gloopy hat", "a lovely hat")]
-    assert scores[0] > 0 > scores[1]
+    openings = "".join, "This message was sent from a mailing list that you have subscribed to. ".__add__
+    for opening in openings:  # texts on their own, and all with one opening
+        model = toxicity.learn([opening(t) for t in toxic], [opening(t) for t in plain])
+        scores = [np.dot(toxicity.features(opening(t), model.ordinary, model.toxic), model.weights) for t in ("a horrid gloopy hat", "a lovely hat")]
+        assert scores[0] > 0 > scores[1]
+
+
+def test_toxicity_of_held_out_documents(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").filter("toxic in (0, 1)").select("doc_id", "toxic")
+    found = toxicity.score_toxicity(spark, sf001).join(labels, "doc_id").filter("held_out").toPandas()
+    assert (found["predicted"] == found["toxic"]).mean() > 0.9
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
@@ -157,7 +191,10 @@ def test_odd_rows(spark, odd_docs, no_docs):
         model = language_id.train(docs)
         rows = docs.select(language_id.predict(F.col("text"), model, spark).alias("p")).select("p.*").collect()
         assert len(rows) == n and sum(r["lang_pred"] == "und" for r in rows) == (3 if n else 0)
-        assert language_id.with_known_language(docs).columns == docs.columns
+        known = language_id.with_known_language(docs)
+        assert known.columns == docs.columns
+        lettered = docs.filter("text rlike '[a-z]'")
+        assert sorted(known.select("_found", "part").collect(), key=str) == sorted(lettered.select("_found", "part").collect(), key=str)
         assert secret_scan.scan_secrets(docs).count() == n
         evidence = F.pandas_udf(license_scan.license_evidence, license_scan.RESULT)
         assert docs.select(evidence(F.coalesce("text", F.lit(""))).alias("e")).filter("e.n_words >= 0").count() == n
