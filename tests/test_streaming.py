@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from tablemend.functions.crypto import decrypt_text
-from tablemend.plans import feed, secrets
+from tablemend.plans import employee, feed, secrets
 from tablemend.sources.tables import table_path
 from tablemend.streaming.key_store import (
     UPLOAD_COLUMNS,
@@ -19,6 +19,7 @@ from tablemend.streaming.key_store import (
     store_stream,
     stream_store_private_keys,
 )
+from tablemend.streaming.patch import fold_stream, patched_by, stream_patch_employee
 from tablemend.streaming.quarantine import quarantine_stream, read_feed_stream, stream_quarantine_updates
 
 COLS = ["key_id", "version", "state", "keyring_name", "created_at"]
@@ -122,3 +123,24 @@ def test_key_store_writes_no_clear_text_and_takes_uploads_without_keys(spark, od
     uploads.withColumn("private_key", F.lit(None).cast("string")).write.parquet(str(tmp_path / "none"))
     stored = store_stream(spark, read_upload_stream(spark, str(tmp_path / "none")), history, keys, str(tmp_path / "other"))
     assert read_stored(spark, stored).count() == 0
+
+
+def test_patch_stream_matches_the_batch_in_any_order_and_after_a_restart(spark, sf001):
+    rows = spark.read.parquet(table_path(sf001, "employee_update"))
+    folder = tempfile.mkdtemp(prefix="feed-")
+    work = tempfile.mkdtemp(prefix="patch-")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    # the newest rows come first, and some rows come twice
+    latest = rows.selectExpr("max(batch_id)").first()[0]
+    parts = [f"batch_id > {latest // 2}", f"batch_id <= {latest // 2} and update_id % 2 = 0", "update_id % 2 = 1"]
+    for i, part in enumerate(parts):
+        _write_part(rows.filter(part), folder, f"employee_update_{i}")
+        if i:
+            fold_stream(spark, read_feed_stream(spark, f"{folder}/employee_update*.parquet"), out, checkpoint)
+    assert spark.read.parquet(out).select("epoch").distinct().count() == 3
+    patched = patched_by(spark.read.parquet(table_path(sf001, "employee")), out)
+    assert_same_rows(patched, sf001, employee.LATEST_CHANGE_PATCH_SQL)
+
+
+def test_patch_stream_of_odd_rows(spark, odd_dir):
+    assert_same_rows(stream_patch_employee(spark, odd_dir), odd_dir, employee.LATEST_CHANGE_PATCH_SQL)
