@@ -1,89 +1,48 @@
-"""Small-memory summaries: frequent keys and distinct counts.
+"""Small-memory summaries: frequent keys and distinct counts, each one built-in aggregate over mergeable sketches.
 
-Frequent keys use the Misra-Gries summary. Each task reads its rows in Arrow
-batches and keeps at most ``capacity`` counters; whenever more keys are live it
-subtracts the (capacity+1)-th largest count from all counters and drops those
-that reach zero. Every counter then underestimates its key's count in that task
-by at most ``task_rows / (capacity + 1)``. The task summaries are merged by a
-plain ``groupBy(key).sum``, so a key's merged estimate is below its true count by
-at most ``total_rows / (capacity + 1)`` and never above it.
-
-Distinct counts use Spark's HyperLogLog sketch (``hll_sketch_agg``), which
-is exact while a group holds few distinct values and has a relative standard
-error of about ``1.04 / sqrt(2 ** lg_k)`` beyond that.
+Distinct counts use a HyperLogLog sketch (``hll_sketch_agg``), which is exact while a
+group holds few distinct values and has a relative standard error of about
+``1.04 / sqrt(2 ** lg_k)`` beyond that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tablemend.functions.names import qcol
-
 
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            present = values.dropna()
-            if present.empty:
-                continue
-            for key, n in present.value_counts(sort=False).items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > capacity:
-                cut = np.partition(np.fromiter(counts.values(), dtype=np.int64), -(capacity + 1))[-(capacity + 1)]
-                counts = {k: v - cut for k, v in counts.items() if v > cut}
-        keys = list(counts.keys())
-        yield pd.DataFrame(
-            {
-                "key": pd.Series(keys, dtype=object),
-                "n": pd.Series([counts[k] for k in keys], dtype="int64"),
-                "rows": pd.Series([0] * len(keys), dtype="int64"),
-            }
-        )
-        yield pd.DataFrame({"key": pd.Series([None], dtype=object), "n": [0], "rows": [total]})
+from tablemend.functions.names import fresh_names, qcol, quote
 
-    return summarize
+#: A sketch that tracks n items is off by at most this share of all rows, divided by n.
+TOP_K_ERROR = 3.5
 
 
 def frequent_keys(df: DataFrame, column: str, min_share: float, capacity: int | None = None) -> DataFrame:
     """Every non-NULL value of ``column`` holding at least ``min_share`` of all rows, with estimated counts.
 
-    One pass over the data with at most ``capacity`` counters per task (default
-    ``ceil(10 / min_share)``). With ``eps = 1 / (capacity + 1)``, each estimate lies
-    in ``[true - eps * N, true]`` for ``N`` rows in all, and a value is reported when
-    its estimate reaches ``(min_share - eps) * N``: every value at or above
-    ``min_share`` is reported and none below ``min_share - eps``.
-    Columns: ``(column, n_est DOUBLE)``.
+    One pass over the data that tracks at most ``capacity`` values per task (default
+    ``ceil(40 / min_share)``). With ``eps = 3.5 / capacity``, each estimate lies in
+    ``[true, true + eps * N]`` for ``N`` rows in all, and a value is reported when its
+    estimate reaches ``min_share * N``: every value at or above ``min_share`` is
+    reported and none below ``min_share - eps``. Columns: ``(column, n_est DOUBLE)``.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    capacity = capacity or int(np.ceil(10 / min_share))
-    key_type = df.schema[column].dataType
-    schema = T.StructType(
-        [
-            T.StructField("key", key_type),
-            T.StructField("n", T.LongType()),
-            T.StructField("rows", T.LongType()),
-        ]
+    capacity = capacity or math.ceil(40 / min_share)
+    least = min_share - TOP_K_ERROR / capacity
+    if least <= 0:
+        raise ValueError(f"capacity must be over {TOP_K_ERROR / min_share:.0f} for a share of {min_share}")
+    # no more values than this can reach min_share by their estimates
+    most = min(capacity, math.ceil(1 / least))
+    top, total = fresh_names([column], "__top", 1) + fresh_names([column], "__total", 1)
+    name = quote(column)
+    found = df.agg(
+        F.expr(f"approx_top_k({name}, {most}, {capacity}) FILTER (WHERE {name} IS NOT NULL)").alias(top),
+        F.count(F.lit(1)).alias(total),
     )
-    summaries = df.select(qcol(column)).mapInPandas(_misra_gries(column, capacity), schema)
-    # the merged summary is small (at most capacity rows per task); checkpointing it
-    # keeps the data to a single pass, since the total and the filter both read it
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).checkpoint(eager=True)
-    total = merged.filter(F.col("key").isNull()).select(F.sum("rows")).scalar()
-    slack = F.lit(1.0 / (capacity + 1))
-    return merged.filter(
-        F.col("key").isNotNull() & (F.col("n") >= (F.lit(min_share) - slack) * total)
-    ).select(F.col("key").alias(column), F.col("n").cast("double").alias("n_est"))
+    rows = found.select(F.col(total), F.inline(top).alias(column, "n_est"))
+    return rows.filter(F.col("n_est") >= F.lit(min_share) * F.col(total)).select(qcol(column), F.col("n_est").cast("double"))
 
 
 def distinct_estimate(column: Column | str, lg_k: int = 14) -> Column:

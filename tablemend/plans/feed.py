@@ -329,11 +329,11 @@ def approx_distinct_updated_employees(spark: SparkSession, data_dir: str) -> Dat
 def approx_hot_update_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Every employee key holding at least ``min_share`` of the feed, found in one pass with small memory.
 
-    Each task keeps 2,000 counters; estimates are within 0.05% of the row count
-    and keys below ``min_share - 0.05%`` are never reported.
+    Each task tracks 10,000 keys; estimates are at most 0.035% of the row count too
+    high, and keys below ``min_share - 0.035%`` are never reported.
     """
     feed = _feed(spark, data_dir, ["emp_id"])
-    return frequent_keys(feed, "emp_id", min_share, capacity=2_000)
+    return frequent_keys(feed, "emp_id", min_share, capacity=10_000)
 
 
 SALARY_HISTORY_SQL = """

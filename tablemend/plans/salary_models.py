@@ -143,21 +143,19 @@ def score_salary_changes(changes: DataFrame, employees: DataFrame, accuracy: int
     * ``ratio``: new over current salary (current = mean of the key's distinct
       positive salaries; a key can be stored twice).
     * ``peer_z``: distance from the median of the employee's department and
-      grade, in robust standard deviations (interquartile range / 1.349).
+      grade, in robust standard deviations (interquartile range / 1.349). Of a key
+      stored twice, the row with the greater department, then grade, decides.
     * ``reasons``: ``non_positive``, ``digit_slip`` (about 10x or 0.1x),
       ``jump`` (3x or more either way), ``peer_outlier``; ``flagged`` if any.
     * ``score``: the largest of ``|log2 ratio|`` and ``|peer_z| / PEER_Z_LIMIT``
       (1 or more is unusual), or 10 for a non-positive salary.
     """
     emp = normalized_features(employees.select("emp_id", "salary", "grade", "department", "title", "country", "location"))
-    current = (
-        emp.filter(F.col("salary") > 0)
-        .select("emp_id", "salary")
-        .distinct()
-        .groupBy("emp_id")
-        .agg(F.avg("salary").alias("current_salary"))
-    )
-    profile = emp.groupBy("emp_id").agg(F.max("f_department").alias("f_department"), F.max("f_grade").alias("f_grade"))
+    # one row for each employee; department and grade come from the same row of theirs
+    known = emp.groupBy("emp_id").agg(
+        F.expr("avg(DISTINCT salary) FILTER (WHERE salary > 0)").alias("current_salary"),
+        F.max(F.struct("f_department", "f_grade")).alias("group"),
+    ).select("emp_id", "current_salary", "group.*")
     peers = (
         emp.filter(F.col("salary") > 0)
         .groupBy("f_department", "f_grade")
@@ -170,11 +168,7 @@ def score_salary_changes(changes: DataFrame, employees: DataFrame, accuracy: int
             "n_peers",
         )
     )
-    scored = (
-        changes.join(current, "emp_id", "left")
-        .join(profile, "emp_id", "left")
-        .join(peers, ["f_department", "f_grade"], "left")
-    )
+    scored = changes.join(known, "emp_id", "left").join(peers, ["f_department", "f_grade"], "left")
     salary = F.col("salary").cast("double")
     ratio = F.when(F.col("current_salary") > 0, salary / F.col("current_salary"))
     log_ratio = F.log2(ratio)

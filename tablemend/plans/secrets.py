@@ -313,11 +313,14 @@ def copy_history(spark: SparkSession, data_dir: str) -> str:
     return table
 
 
-def store_private_keys(spark: SparkSession, data_dir: str, history_table: str | None = None) -> DataFrame:
+def store_private_keys(
+    spark: SparkSession, data_dir: str, history_table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Encrypt each uploaded private key under its key's material and append it as that key's next version.
 
     Without ``history_table`` a fresh copy of the stored history is made and
-    appended to, so the source stays untouched. Returns the appended rows.
+    appended to, so the source stays untouched. Uploads without a private key go to
+    the folder ``quarantine``, by default a fresh one. Returns the appended rows.
     """
     history_table = history_table or copy_history(spark, data_dir)
     return store_uploads(
@@ -325,7 +328,7 @@ def store_private_keys(spark: SparkSession, data_dir: str, history_table: str |
         history_table,
         _uploads(spark, data_dir),
         _keys(spark, data_dir),
-        new_work_dir(spark, "upload_quarantine"),
+        quarantine or new_work_dir(spark, "upload_quarantine"),
     )
 
 

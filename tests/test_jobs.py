@@ -6,6 +6,7 @@ import pytest
 
 from oracle import assert_same_rows
 from tablemend.plans import blocks, catchup, employee, feed, organisation, payslip, secrets
+from tablemend.sources.sinks import new_work_dir
 
 CASES = [
     (catchup.catch_up_employee, catchup.BOTH_FEEDS_PATCH_SQL),
@@ -124,3 +125,10 @@ def test_validate_key_uploads_on_made_up_rows(spark, tmp_path):
     ).selectExpr("key_id", "keyring_name", "private_key", "cast(t as timestamp_ntz) as requested_at")
     got = sorted((r.requested_at.day, r.problem) for r in secrets.check_uploads(uploads, keys).collect())
     assert got == [(1, "ok"), (1, "ok"), (2, "keyring_mismatch"), (3, "empty_key_text"), (4, "null_key_text"), (5, "no_key")]
+
+
+def test_ingest_quarantines_what_no_employee_can_take(spark, odd_dir):
+    clean, quarantine = new_work_dir(spark, "clean"), new_work_dir(spark, "quarantine")
+    feed.load_update_feed(spark, odd_dir, clean, quarantine)
+    assert_same_rows(spark.read.parquet(quarantine), odd_dir, feed.QUARANTINE_SQL)
+    assert_same_rows(spark.read.parquet(clean), odd_dir, feed.CLEAN_FEED_SQL)

@@ -63,6 +63,17 @@ def test_flags_on_made_up_changes(spark):
     assert "digit_slip" in got[5].reasons
 
 
+def test_a_key_stored_twice_is_compared_with_peers_of_one_of_its_rows(spark):
+    # made-up employees: E0 is in sales with grade 1 and in law with grade 9, and nobody is in sales with grade 9
+    rows = [("E0", 50_000, 1, "Sales"), ("E0", 70_000, 9, "Law")]
+    rows += [(f"S{i}", 50_000 + 100 * i, 1, "Sales") for i in range(9)] + [(f"L{i}", 90_000 + 100 * i, 9, "Law") for i in range(9)]
+    employees = spark.createDataFrame(rows, "emp_id string, salary int, grade int, department string")
+    employees = employees.selectExpr("*", "'Rep' title", "'US' country", "'X' location")
+    changes = spark.createDataFrame([(1, "E0", 60_000)], "update_id long, emp_id string, salary long")
+    (row,) = score_salary_changes(changes, employees).collect()
+    assert row.current_salary == 60_000 and 50_000 <= row.peer_median < 51_000
+
+
 def test_flags_match_a_brute_force_of_the_ratio_rules(spark, sf001):
     import math
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from oracle import duckdb_rows
+from oracle import assert_same_rows, duckdb_rows
 from tablemend.functions.crypto import decrypt_text
 from tablemend.plans import secrets
 from tablemend.sources.sinks import append_table, new_work_dir, overwrite_table
@@ -87,3 +87,11 @@ def test_missing_or_wrong_material_fails_the_read(spark, one_key):
     for wrong in (right.limit(0), right.withColumn("key_material", F.lit(b"2" * 32))):
         with pytest.raises(PySparkException):
             secrets.read_versions(spark.read.parquet(history), wrong, key_ids).collect()
+
+
+def test_uploads_without_a_private_key_are_quarantined(spark, data_dir):
+    quarantine = new_work_dir(spark, "quarantine")
+    secrets.store_private_keys(spark, data_dir, quarantine=quarantine)
+    sql = "SELECT key_id, keyring_name, requested_at FROM key_upload WHERE private_key IS NULL"
+    kept = spark.read.parquet(quarantine)
+    assert_same_rows(kept.select("key_id", "keyring_name", "requested_at"), data_dir, sql)

@@ -28,7 +28,7 @@ def test_frequent_keys_meet_their_bounds(spark):
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
     n = len(values)
     exact = Counter(v for v in values if v is not None)
-    got = {r.k: r.n_est for r in frequent_keys(df, "k", 0.01, capacity=1000).collect()}
+    got = {r.k: r.n_est for r in frequent_keys(df, "k", 0.01, capacity=3504).collect()}
     eps = 1 / 1001
     for key, count in exact.items():
         if count >= 0.01 * n:
@@ -36,7 +36,7 @@ def test_frequent_keys_meet_their_bounds(spark):
         if count < (0.01 - eps) * n:
             assert key not in got
     for key, est in got.items():
-        assert exact[key] - eps * n <= est <= exact[key]
+        assert exact[key] <= est <= exact[key] + eps * n
 
 
 def test_distinct_estimate_is_exact_for_small_groups_and_close_for_large(spark):
