@@ -43,15 +43,16 @@ def base_spans(text: str) -> list[Span]:
 
 
 def token_spans(text: str, taken: list[Span]) -> list[Span]:
-    """Long tokens with a capital, a small letter and a digit, apart from the spans already ``taken``."""
-    return [
-        ("token", *m.span(), m[0])
-        for m in TOKEN.finditer(text)
-        if re.search("[0-9]", m[0])
-        and re.search("[A-Z]", m[0])
-        and re.search("[a-z]", m[0])
-        and not any(s[1] < m.end() and m.start() < s[2] for s in taken)
-    ]
+    """Long tokens with a capital, a small letter and a digit, apart from the spans already ``taken`` (by start)."""
+    found, place, reach = [], 0, 0
+    for m in TOKEN.finditer(text):
+        # reach is the furthest end of all spans that start before this token ends
+        while place < len(taken) and taken[place][1] < m.end():
+            reach = max(reach, taken[place][2])
+            place += 1
+        if reach <= m.start() and all(re.search(kind, m[0]) for kind in ("[0-9]", "[A-Z]", "[a-z]")):
+            found.append(("token", *m.span(), m[0]))
+    return found
 
 
 FOUND = "array<struct<kind: string, start: int, end: int, value: string>>"

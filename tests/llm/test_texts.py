@@ -67,6 +67,34 @@ def test_secrets_keep_fixed_spans_and_add_owned_tokens(spark):
     assert found == {1: [("assign", 0), ("token", 28)], 2: [("access", 0), ("hex", 17)], 3: [], **{10 + i: [] for i in range(5)}}
 
 
+def test_secrets_match_a_plain_count_of_owners(spark):
+    # credentials made up for the test
+    random = np.random.default_rng(5)
+    tokens = [f"Tk{i}aB3xYz{i}Qw9LmN0pRsT" for i in range(12)]
+    pieces = [*tokens, "password=" + tokens[0], "AKIA" + "Q7" * 8, "0123456789abcdef" * 2, "api_key: 'abc'", "é", "TOKEN = x"]
+    rows = [(i, f"s{random.integers(6)}", random.choice(["", " ", "\n"]).join(random.choice(pieces, 6))) for i in range(60)]
+    owners, spans = {}, {}
+    for i, source, text in rows:
+        base = secret_scan.base_spans(text)
+        covered = {p for _, start, end, _ in base for p in range(start, end)}
+        spans[i] = base + [
+            ("token", *m.span(), m[0])
+            for m in re.finditer("[A-Za-z0-9+/_-]{20,}", text)
+            if re.search("[0-9]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[a-z]", m[0]) and covered.isdisjoint(range(*m.span()))
+        ]
+        for *_, value in spans[i]:
+            owners.setdefault(value, set()).add(source)
+    expected = {
+        i: sorted((start, end, k, len(owners[v])) for k, start, end, v in found if k != "token" or len(owners[v]) <= 2)
+        for i, found in spans.items()
+    }
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = secret_scan.scan_secrets(docs).collect()
+    assert {r.doc_id: sorted((s.start, s.end, s.kind, s.owners) for s in r.found) for r in found} == expected
+    kinds = [k for f in expected.values() for _, _, k, _ in f]
+    assert {"assign", "access", "hex", "token"} == set(kinds) and len(expected) == 60
+
+
 def test_license_expressions():
     parse = license_scan.parse_expression
     assert parse("MIT OR Apache-2.0 AND BSD-3-Clause */") == [{"mit"}, {"apache-2.0", "bsd-3-clause"}]
