@@ -6,15 +6,17 @@ space is first cut into families: sets are divided into parts, more of them than
 and sets that agree in a whole part belong to one family. No link leaves its family.
 
 Within a family, sets are compared where their distances to the pivots and their counts allow a link. A family too large
-for one task is divided: the first set with each part is a pivot, and its region holds all sets that share a part with
-it, so some sets are in several regions. A region still too large is cut by the distance to its pivot, and its pieces
-meet where the triangle inequality lets their members be linked.
+for one task is divided by the parts that its sets share. What is still too large is cut into the Voronoi regions of a
+few pivots: each set belongs to its nearest pivot and also visits the regions within the window that the triangle
+inequality gives. Regions are cut again until each fits. Sets linked to the same pivot are tied by it and needn't meet,
+so a large cluster of near copies shrinks to its outliers.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,10 @@ from tablemend.sources.tables import read_named
 #: Shingles that one task compares at once.
 REGION_SHINGLES = 4_000_000
 PIVOTS = 4
+#: Pivots whose regions divide a group too large for one task.
+REGION_PIVOTS = 8
+#: A region with a larger share of its group's shingles isn't cut by pivots again, as they can't tell its sets apart.
+MOST_LEFT = 0.7
 #: Shingles are also counted in so many cells; the counts' differences are a lower bound of the sets'.
 CELLS = 64
 
@@ -135,58 +141,162 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return roots
 
 
+def _saved(frame: DataFrame, label: str) -> DataFrame:
+    path = new_work_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _meant_sets(group: pd.DataFrame, words: int) -> tuple[pd.DataFrame, list[np.ndarray]]:
+    """One row for each node of ``group`` (node, set_id, text), and its set. An id may stand for several texts, of which one is meant."""
+    sets = list(text_sets(pa.array(group["text"], pa.string()), words))
+    is_meant = np.array([digest(s) == d for s, d in zip(sets, group["set_id"], strict=True)], bool)
+    kept = np.flatnonzero(is_meant & ~group["node"].where(is_meant).duplicated().to_numpy())
+    return group.iloc[kept], [sets[i] for i in kept]
+
+
 def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) within each group of ``members`` (group, node, set_id, text) from every set to its first relative."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node")
-        sets = list(text_sets(pa.array(group["text"], pa.string()), words))
+        group, sets = _meant_sets(group.sort_values("node"), words)
         nodes = group["node"].to_numpy()
-        # an id may stand for several texts, of which one has the set that is meant
-        kept = [i for i, s in enumerate(sets) if digest(s) == group["set_id"].iloc[i] and (not i or nodes[i] != nodes[i - 1])]
-        roots = link_sets([sets[i] for i in kept], percent) if kept else []
-        return pd.DataFrame({"a": nodes[kept], "b": nodes[kept][roots]}).astype("int64")
+        roots = link_sets(sets, percent) if sets else []
+        return pd.DataFrame({"a": nodes, "b": nodes[roots] if sets else nodes}).astype("int64")
 
     return members.groupBy("group").applyInPandas(link, "a long, b long")
 
 
-def _by_distance(own: DataFrame, words: int, percent: int, most: int) -> DataFrame:
-    """(node, group): regions of ``own`` (family, node, n_shingles, text) cut by distance to their pivot, in pairs that meet.
+def nearest_regions(shares: np.ndarray, is_home: np.ndarray, percent: int) -> np.ndarray:
+    """Which regions (columns) each set (row) enters, given its distances to the pivots.
 
-    Pieces of one distance are further divided by hash, as their members can't be told apart by it.
+    A set at home enters the region of its nearest pivot. Two linked sets differ by at most the link's distance to any
+    pivot, so one can only be at home where the other is within twice that distance of its own nearest pivot. Of two
+    sets at home in different regions, the one of the later pivot visits. Visitors of earlier cuts have no home.
     """
-    spark = own.sparkSession
-    pivots = {
-        r["family"]: next(text_sets(pa.array([r["text"]]), words))
-        for r in own.groupBy("family").agg(F.min_by("text", "node").alias("text")).collect()
-    }
-    shared = spark.sparkContext.broadcast(pivots)
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in released(batches):
-            sets = text_sets(pa.array(batch["text"], pa.string()), words)
-            both = [(len(np.intersect1d(s, shared.value[f], True)), len(s) + len(shared.value[f])) for s, f in zip(sets, batch["family"])]
-            steps = [int(100 * (1 - n / (total - n))) for n, total in both]
-            yield batch[["family", "node", "n_shingles"]].assign(step=steps)
-
-    path = new_work_dir(spark, "distances")
-    own.mapInPandas(measure, "family long, node long, n_shingles long, step int").write.parquet(path)
-    placed = spark.read.parquet(path)
-    steps = placed.groupBy("family", "step").agg(F.ceil(F.sum("n_shingles") / (most / 2)).cast("int").alias("shares"))
-    placed = placed.join(F.broadcast(steps), ["family", "step"]).select(
-        "family", "node", "step", F.pmod(F.xxhash64("node"), F.col("shares")).alias("share")
-    )
-    regions = steps.select("family", "step", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    other = regions.toDF("family", "other_step", "other_share")
-    meet = regions.join(other, "family").filter(
-        (F.struct("step", "share") <= F.struct("other_step", "other_share"))
-        & (F.col("other_step") - F.col("step") <= 101 - percent)
-    )
-    meet = meet.withColumn("group", F.xxhash64("family", "step", "share", "other_step", "other_share"))
-    sides = meet.select("family", "step", "share", "group").union(
-        meet.select("family", "other_step", "other_share", "group")
-    )
-    return placed.join(sides.distinct(), ["family", "step", "share"]).select("node", "group")
+    window = 2 * (100 - percent) / 100 + 1e-9
+    home = shares.argmin(axis=1)
+    order = np.arange(shares.shape[1])
+    near = shares <= shares.min(axis=1, keepdims=True) + window
+    return near & (~is_home[:, None] | (order <= home[:, None]))
+
+
+def _place(members: DataFrame, texts: DataFrame, words: int, percent: int, most: int, level: int) -> DataFrame:
+    """The regions that each of ``members`` enters, as new groups: (of, group, node, n_shingles, before, is_home, ties, step, pivots).
+
+    ``ties`` has a bit for each pivot that the set is linked to, ``pivots`` names those, ``step`` is the distance to the
+    region's own pivot in percent. Members are measured in shares of bounded size, each with all pivots of its group.
+    """
+    shares = F.ceil(F.col("total") / (most / 4)).cast("int")
+    order = Window.partitionBy("group").orderBy(F.xxhash64("node", F.lit(level)), "node")
+    pivots = members.filter("is_home and doc_id is not null").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= REGION_PIVOTS)
+    pivots = pivots.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    members = members.withColumn("share", F.pmod(F.xxhash64("node", F.lit("share")), shares).cast("int"))
+
+    def measure(own: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        own, sets = _meant_sets(own, words)
+        pivots, pivot_sets = _meant_sets(pivots.sort_values("rank"), words)
+        if not sets or not pivot_sets:
+            return pd.DataFrame()
+        sizes = np.array([len(s) for s in sets], np.int64)
+        distances = np.ones((len(sets), len(pivot_sets)))
+        is_tied = np.zeros(distances.shape, bool)
+        for i, pivot in enumerate(pivot_sets):
+            both = np.array([np.count_nonzero(pivot[np.minimum(np.searchsorted(pivot, s), len(pivot) - 1)] == s) for s in sets], np.int64)
+            distances[:, i] = 1 - both / (sizes + len(pivot) - both)
+            is_tied[:, i] = is_linked(both, sizes, len(pivot), percent)
+        is_home = own["is_home"].to_numpy(bool)
+        home = distances.argmin(axis=1)
+        row, region = np.nonzero(nearest_regions(distances, is_home, percent))
+        names = pivots["node"].to_numpy()
+        first = np.append(True, row[1:] != row[:-1])
+        return pd.DataFrame(
+            {
+                "group": own["group"].to_numpy()[row],
+                "region": region,
+                "node": own["node"].to_numpy()[row],
+                "n_shingles": sizes[row],
+                "before": own["homes"].to_numpy()[row],
+                "is_home": is_home[row] & (home[row] == region),
+                "ties": (is_tied @ (1 << np.arange(len(pivot_sets))))[row],
+                "step": (100 * distances[row, region]).astype(int),
+                "pivots": [names[is_tied[i]].tolist() if f else [] for i, f in zip(row, first, strict=True)],
+            }
+        )
+
+    own = members.join(texts, "doc_id").select("group", "share", "node", "homes", "is_home", "set_id", "text")
+    pivots = pivots.join(texts, "doc_id").select("group", "share", "node", "rank", "set_id", "text")
+    pivots = pivots.toDF("of_group", "of_share", "node", "rank", "set_id", "text")
+    schema = "group long, region int, node long, n_shingles long, before long, is_home boolean, ties int, step int, pivots array<long>"
+    placed = own.groupBy("group", "share").cogroup(pivots.groupBy("of_group", "of_share")).applyInPandas(measure, schema)
+    return placed.withColumnRenamed("group", "of").withColumn("group", F.xxhash64("of", "region")).drop("region")
+
+
+def _tied_by_pivots(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``tied``: all pivots of its group that a set is connected to by links between pivots and sets."""
+    masks = placed.groupBy("of").agg(F.collect_set("ties").alias("masks"))  # at most 2 ** REGION_PIVOTS of them
+    tied = F.col("ties")
+    for _ in range(REGION_PIVOTS - 1):
+        tied = F.aggregate(
+            "masks", tied, lambda own, other: F.when(own.bitwiseAND(other) != 0, own.bitwiseOR(other)).otherwise(own)
+        )
+    masks = masks.select("of", "masks", F.explode("masks").alias("ties")).select("of", "ties", tied.alias("tied"))
+    return placed.join(_saved(masks, "ties"), ["of", "ties"])
+
+
+def fitting_groups(
+    large: DataFrame, distinct: DataFrame, texts: DataFrame, words: int, percent: int, most: int
+) -> tuple[DataFrame, DataFrame]:
+    """Groups (node, group) of up to ``most`` shingles in which the links of ``large`` (group, node, total) lie, and edges (a, b).
+
+    The edges tie sets to the pivots that they are linked to. Sets that pivots connect needn't meet, so a set leaves a
+    region where all others are tied to it or too far away. Of those that stay, either the sets at home meet all others,
+    or those outside the region's main cluster do, whichever are fewer. What pivots can't cut any further is dealt by
+    hash, and the shares that need to do so meet: many sets that are close but not linked are copied most.
+    """
+    members = large.withColumn("is_home", F.lit(True)).withColumn("homes", F.col("total"))
+    groups, edges = [], []
+    while not edges or not members.isEmpty():
+        placed = _saved(_place(members.join(distinct, "node"), texts, words, percent, most, len(edges)), "regions")
+        edges.append(placed.select(F.col("node").alias("a"), F.explode("pivots").alias("b")).filter("a != b"))
+        placed = _tied_by_pivots(placed)
+        kind = F.struct("tied", "step")  # a region has at most 2 ** REGION_PIVOTS * 101 kinds
+        kinds = placed.groupBy("group").agg(
+            F.collect_set(kind).alias("all"),
+            F.collect_set(F.when(F.col("is_home"), kind)).alias("at_home"),
+            F.mode(F.when(F.col("tied") != 0, F.col("tied"))).alias("main"),
+        )
+        is_met = F.exists(
+            F.when(F.col("is_home"), F.col("all")).otherwise(F.col("at_home")),
+            lambda other: (other["tied"].bitwiseAND(F.col("tied")) == 0)
+            & (F.abs(other["step"] - F.col("step")) <= 101 - percent),
+        )
+        kept = placed.join(_saved(kinds, "kinds"), "group").filter(is_met)
+        is_outside = ~F.col("tied").eqNullSafe(F.col("main"))
+        kept = _saved(kept.select("group", "node", "is_home", is_outside.alias("is_outside"), "n_shingles", "before"), "kept")
+        homes, outside = (F.sum(F.when(F.col(c), F.col("n_shingles")).otherwise(0)) for c in ("is_home", "is_outside"))
+        totals = kept.groupBy("group").agg(
+            F.sum("n_shingles").alias("total"), F.least(homes, outside).alias("homes"), (outside < homes).alias("by_cluster")
+        )
+        kept = kept.join(_saved(totals.filter("homes > 0"), "totals"), "group")
+        kept = kept.withColumn("is_home", F.when(F.col("by_cluster"), F.col("is_outside")).otherwise(F.col("is_home")))
+        groups.append(kept.filter(F.col("total") <= most).select("node", "group"))
+        is_cut = (F.col("homes") > most / 2) & (F.col("homes") <= MOST_LEFT * F.col("before"))
+        rest = kept.filter(F.col("total") > most)
+        members = rest.filter(is_cut).select("group", "node", "total", "homes", "is_home")
+        groups.append(_dealt(rest.filter(~is_cut), most))
+    return reduce(DataFrame.union, groups), reduce(DataFrame.union, edges)
+
+
+def _dealt(rest: DataFrame, most: int) -> DataFrame:
+    """(node, group): shares of each group, in pairs. Shares of sets at home meet all others, those of visitors only these."""
+    homes = F.ceil(F.col("homes") / (most / 2)).cast("int")
+    visitors = F.ceil((F.col("total") - F.col("homes")) / (most / 2)).cast("int")
+    by_hash = F.xxhash64("node", F.lit("share"))
+    own = F.when(F.col("is_home"), F.pmod(by_hash, homes)).otherwise(homes + F.pmod(by_hash, visitors)).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("is_home"), homes + visitors).otherwise(homes) - 1)
+    dealt = rest.select("group", "node", own.alias("own"), F.explode(others).alias("other"))
+    return dealt.select("node", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
 
 
 def near_duplicates(
@@ -236,26 +346,27 @@ def near_duplicates(
         """The groups that one task can take, and the others."""
         groups = groups.join(distinct.select("node", "n_shingles"), "node")
         total = groups.groupBy("group").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > region_shingles)
-        return groups.join(total, "group", "left_anti").select("node", "group"), groups.join(total, "group", "left_semi")
+        return groups.join(total, "group", "left_anti").select("node", "group"), groups.join(total, "group")
 
     families = connected_components(same_part)
     families = families.union(families.select("root", "root").distinct()).toDF("node", "group")
     groups, large = sized(families)
     is_divided = not large.isEmpty()
+    ties = None
     if is_divided:
         regions = same_part.union(same_part.select("b", "b").distinct()).toDF("node", "group")
         regions, large = sized(regions.join(large.select("node"), "node", "left_semi"))
         groups = groups.union(regions)
+        large = _saved(large.select("group", "node", "total"), "large")
         if not large.isEmpty():
-            own = large.join(distinct.select("node", "doc_id"), "node").join(texts, "doc_id")
-            own = own.select(F.col("group").alias("family"), "node", "n_shingles", "text")
-            groups = groups.union(_by_distance(own, words, percent, region_shingles))
+            fitting, ties = fitting_groups(large, distinct, texts, words, percent, region_shingles)
+            groups = groups.union(fitting)
     members = groups.join(distinct, "node").join(texts.filter("text is not null"), "doc_id")
     path = new_work_dir(spark, "links")
     _links(members.select("group", "node", "set_id", "text"), words, percent).write.parquet(path)
     links = spark.read.parquet(path)
     if is_divided:
-        links = connected_components(links)
+        links = connected_components(links if ties is None else links.union(ties))
     roots = links.toDF("node", "root").filter("node != root")
     tied = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = tied.groupBy("root").agg(F.min("doc_id").alias("component_id"))

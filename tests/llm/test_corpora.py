@@ -22,7 +22,7 @@ def _shingles(text: str | None, size: int) -> frozenset:
     return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("region", [jaccard_join.REGION_SHINGLES, 600])
+@pytest.mark.parametrize("region", [jaccard_join.REGION_SHINGLES, 2_500, 600])
 def test_near_duplicates_match_brute_force(spark, region):
     random = np.random.default_rng(3)
     rows, base = [], [f"w{i}" for i in random.integers(0, 500, 120)]
@@ -44,6 +44,40 @@ def test_near_duplicates_match_brute_force(spark, region):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), root[i]) for i in range(len(rows))]
 
 
+def test_linked_sets_meet_in_a_region():
+    random = np.random.default_rng(11)
+    base = random.integers(0, 2**62, 200).astype(np.uint64)
+    sets = [np.unique(np.where(random.random(200) < random.random() * 0.3, random.integers(0, 2**62, 200).astype(np.uint64), base)) for _ in range(150)]
+    distances = np.array([[1 - len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for b in sets] for a in sets])
+    is_home = random.random(150) < 0.7
+    entered = jaccard_join.nearest_regions(distances[:, :8], is_home, 85)
+    home = distances[:, :8].argmin(axis=1)
+    assert not entered.all()
+    for a, b in zip(*np.nonzero(distances <= 0.15), strict=True):
+        if is_home[a] and is_home[b]:
+            assert entered[a, home[b]] or entered[b, home[a]]
+        elif is_home[a]:
+            assert entered[b, home[a]]
+
+
+def test_a_large_cluster_is_copied_a_bounded_number_of_times(spark):
+    random = np.random.default_rng(5)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(600):
+        words = list(base)
+        for place in random.integers(0, 200, 1 + (i % 9 == 0)):
+            words[place] = f"v{random.integers(0, 10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = list(jaccard_join.text_sets(pa.array([t for _, t in rows]), 4))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    known = [(i, i, len(s), jaccard_join.digest(s)) for i, s in enumerate(sets)]
+    distinct = spark.createDataFrame(known, "node long, doc_id long, n_shingles long, set_id binary")
+    large = spark.createDataFrame([(1, i, sum(map(len, sets))) for i in range(600)], "group long, node long, total long")
+    groups, ties = jaccard_join.fitting_groups(large, distinct, texts, 4, 85, 6_000)
+    assert groups.count() < 3 * 600
+    assert ties.select("a").distinct().count() > 500
+
+
 def test_mixture_meets_targets(spark, odd_docs, no_docs):
     rows = [(i, ["a", "b", None][i % 7 % 3], i % 13, None) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
