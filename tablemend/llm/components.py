@@ -13,7 +13,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round ties a node's larger neighbours to its smallest one, then its smaller neighbours, which ends after about
     log(n) rounds with one edge from each node to its root. Rounds are written to the shared folder, so a lost executor
-    costs one round at most. Loops and edges with null ends are ignored.
+    costs one round at most. The smallest neighbours are written as well: Spark then sees the size of that side of the
+    join, and can broadcast it if small or else split the rows of a node with very many neighbours. Loops and edges with
+    null ends are ignored.
     """
     spark = edges.sparkSession
     pairs = edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
@@ -23,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         around = pairs.union(pairs.select("root", "node")).toDF("center", "other")
-        least = around.groupBy("center").agg(F.least(F.min("other"), F.col("center")).alias("least"))
+        path = new_work_dir(spark, "least")
+        around.groupBy("center").agg(F.least(F.min("other"), F.col("center")).alias("least")).write.parquet(path)
+        least = spark.read.parquet(path)
         larger = around.filter("other > center").join(least, "center").select("other", "least").distinct()
         larger = larger.toDF("node", "other")
         least = larger.groupBy("node").agg(F.min("other").alias("root"))

@@ -148,7 +148,10 @@ def _saved(frame: DataFrame, label: str) -> DataFrame:
 
 
 def _meant_sets(group: pd.DataFrame, words: int) -> tuple[pd.DataFrame, list[np.ndarray]]:
-    """One row for each node of ``group`` (node, set_id, text), and its set. An id may stand for several texts, of which one is meant."""
+    """One row for each node of ``group`` (node, set_id, text), and its set.
+
+    An id may stand for several texts, of which one has the set that is meant.
+    """
     sets = list(text_sets(pa.array(group["text"], pa.string()), words))
     is_meant = np.array([digest(s) == d for s, d in zip(sets, group["set_id"], strict=True)], bool)
     kept = np.flatnonzero(is_meant & ~group["node"].where(is_meant).duplicated().to_numpy())
@@ -202,7 +205,8 @@ def _place(members: DataFrame, texts: DataFrame, words: int, percent: int, most:
         distances = np.ones((len(sets), len(pivot_sets)))
         is_tied = np.zeros(distances.shape, bool)
         for i, pivot in enumerate(pivot_sets):
-            both = np.array([np.count_nonzero(pivot[np.minimum(np.searchsorted(pivot, s), len(pivot) - 1)] == s) for s in sets], np.int64)
+            at = [np.minimum(np.searchsorted(pivot, s), len(pivot) - 1) for s in sets]
+            both = np.array([np.count_nonzero(pivot[i] == s) for i, s in zip(at, sets, strict=True)], np.int64)
             distances[:, i] = 1 - both / (sizes + len(pivot) - both)
             is_tied[:, i] = is_linked(both, sizes, len(pivot), percent)
         is_home = own["is_home"].to_numpy(bool)
