@@ -122,6 +122,31 @@ def test_license_phrases_are_found_at_their_words():
     assert found["expressions"] == [[{"mit"}]] and found["n_words"] == 13
 
 
+def test_license_places_match_a_plain_search():
+    random = np.random.default_rng(17)
+    parts = ["cc", "CC", "by", "General", "general", "public", "license", "all", "RIGHTS", "reserved", "é", "byé", "İ", "7", "x" * 5000]
+    gaps = [" ", "-", "\n", "...", "\x00", "_", ""]
+    texts = ["", " "] + ["".join(random.choice(parts) + random.choice(gaps) for _ in range(random.integers(1, 300))) for _ in range(200)]
+    found = next(license_scan.license_evidence(iter([pd.Series(texts)])))
+    total = 0
+    for text, row in zip(texts, found.itertuples(), strict=True):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [
+            (i, label)
+            for phrase, label in license_scan.BASE_PHRASES.items()
+            for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        total += len(places)
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        if places:
+            assert (row.first_word, row.last_word) == (min(places)[0], max(places)[0])
+        else:
+            assert pd.isna(row.first_word) and pd.isna(row.last_word)
+    assert total > 100
+
+
 def test_longest_common_subsequence():
     def plain(a, b):
         row = [0] * (len(b) + 1)
