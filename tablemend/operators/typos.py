@@ -28,10 +28,13 @@ def _marks(word: str, shorter: str, same: str) -> Column:
 def one_error_away(words: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """(``column``, candidate): each pair of a word and a known word that one insertion, deletion or replacement turns it into.
 
-    Characters are Unicode code points and compare exactly. NULLs match nothing; repeated words are taken once.
+    Characters are Unicode code points and compare exactly. NULLs match nothing; repeated words are taken once. The index
+    has about two rows for each character of the known words, which Spark doesn't foresee, so it is told not to broadcast them.
     """
     given = words.select(column).distinct().select(column, F.explode(_marks(column, "-", "+")).alias("__mark"))
-    index = known.select(qcol(column).alias("candidate")).distinct()
+    # by a fixed number of tasks, as Spark would merge those of short words before the index multiplies them
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = known.select(qcol(column).alias("candidate")).distinct().repartition(tasks, "candidate")
     index = index.select("candidate", F.explode(_marks("candidate", "+", "-")).alias("__mark"))
-    pairs = given.join(index, "__mark").filter(qcol(column) != F.col("candidate"))
+    pairs = given.join(index.hint("merge"), "__mark").filter(qcol(column) != F.col("candidate"))
     return pairs.select(column, "candidate").distinct()

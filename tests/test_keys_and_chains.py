@@ -62,6 +62,12 @@ def test_words_one_error_away_equal_brute_force(spark):
     assert {tuple(r) for r in got} == {(a, b) for a in given for b in known if one_error(a, b)}
 
 
+def test_the_index_of_words_is_not_broadcast(spark):
+    words = spark.createDataFrame([("ab",), ("ac",)], "w string")
+    plan = one_error_away(words, words, "w")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 COPY = "k string, a int, b int, tags array<string>, at struct<x:int,y:int>"
 
 
