@@ -1,7 +1,7 @@
 """Divert unusable change-feed rows to quarantine as files of the feed arrive.
 
 The feed is read with Structured Streaming from its table, one file or a folder
-of them, with one or more files per micro-batch. Each micro-batch is quarantined
+of them, with as many files per micro-batch as fit its size. Each micro-batch is quarantined
 against the employee keys with batch semantics inside ``foreachBatch`` and
 written to ``<out>/epoch=<batch id>`` in overwrite mode, so a micro-batch that is
 replayed after a failure replaces its own output instead of adding a copy. The
@@ -18,16 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemend.plans.feed import FEED_COLUMNS, FEED_SCHEMA, employee_keys, unusable_updates
 from tablemend.sources.sinks import new_work_dir, overwrite_table
-from tablemend.sources.tables import stream_path
+from tablemend.sources.tables import read_stream, stream_path
 
 
-def read_feed_stream(spark: SparkSession, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The change feed at path ``table``, which may be a glob, as a stream of its files."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table)
-    )
+def read_feed_stream(spark: SparkSession, table: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The change feed at path ``table``, which may be a glob, as a stream; see :func:`read_stream`."""
+    return read_stream(spark, table, FEED_SCHEMA, files_per_batch)
 
 
 def quarantine_stream(
@@ -57,7 +53,7 @@ def stream_quarantine_updates(
     data_dir: str,
     out: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Quarantine the feed as a stream and return every quarantined row with its reason."""
     work = new_work_dir(spark, "stream_quarantine")

@@ -12,6 +12,7 @@ from oracle import assert_same_rows
 from tablemend.functions.crypto import decrypt_text
 from tablemend.plans import employee, feed, secrets
 from tablemend.sources.tables import table_path
+from tablemend.streaming import quarantine
 from tablemend.streaming.key_store import (
     UPLOAD_COLUMNS,
     read_stored,
@@ -144,3 +145,11 @@ def test_patch_stream_matches_the_batch_in_any_order_and_after_a_restart(spark,
 
 def test_patch_stream_of_odd_rows(spark, odd_dir):
     assert_same_rows(stream_patch_employee(spark, odd_dir), odd_dir, employee.LATEST_CHANGE_PATCH_SQL)
+
+
+def test_quarantine_stream_takes_small_files_together(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(quarantine, "new_work_dir", lambda *_: str(tmp_path / "work"))
+    for name in ("employee", "employee_update"):
+        spark.read.parquet(table_path(odd_dir, name)).repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert stream_quarantine_updates(spark, str(tmp_path)).count()
+    assert spark.read.parquet(str(tmp_path / "work" / "quarantine")).select("epoch").distinct().count() == 1
