@@ -54,7 +54,7 @@ def patched_by(employee: DataFrame, out: str) -> DataFrame:
     return apply_updates(employee, latest, ["emp_id"], PATCHED_COLUMNS, "patch", on_duplicate="unchecked")
 
 
-def stream_patch_employee(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_patch_employee(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the whole change feed as a stream and return the patched employee table."""
     work = new_work_dir(spark, "stream_patch")
     feed = read_feed_stream(spark, stream_path(data_dir, "employee_update"), files_per_batch)
