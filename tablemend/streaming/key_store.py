@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tablemend.functions.crypto import decrypt_text, encrypt_text
 from tablemend.plans.secrets import ENABLED, SECRET_COLUMNS, next_versions
 from tablemend.sources.sinks import new_work_dir
-from tablemend.sources.tables import stream_path, table_path
+from tablemend.sources.tables import read_stream, stream_path, table_path
 
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -44,9 +44,9 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("key_id"), F.lit(buckets)).cast("int")
 
 
-def read_upload_stream(spark: SparkSession, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The uploads at path ``table``, which may be a glob, as a stream of its files."""
-    return spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(table)
+def read_upload_stream(spark: SparkSession, table: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The uploads at path ``table``, which may be a glob, as a stream; see :func:`read_stream`."""
+    return read_stream(spark, table, UPLOAD_SCHEMA, files_per_batch)
 
 
 def store_stream(
@@ -118,7 +118,7 @@ def read_stored(spark: SparkSession, appended: str, history_table: str | None =
 
 
 def stream_store_private_keys(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int | None = None
 ) -> DataFrame:
     """Store the uploads of ``key_upload`` as a stream; returns the appended versions."""
     work = new_work_dir(spark, "stream_key_store")

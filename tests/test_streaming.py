@@ -12,7 +12,7 @@ from oracle import assert_same_rows
 from tablemend.functions.crypto import decrypt_text
 from tablemend.plans import employee, feed, secrets
 from tablemend.sources.tables import table_path
-from tablemend.streaming import patch, quarantine
+from tablemend.streaming import key_store, patch, quarantine
 from tablemend.streaming.key_store import (
     UPLOAD_COLUMNS,
     read_stored,
@@ -161,3 +161,11 @@ def test_patch_stream_takes_small_files_together(spark, odd_dir, tmp_path, monke
         spark.read.parquet(table_path(odd_dir, name)).repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert_same_rows(stream_patch_employee(spark, str(tmp_path)), odd_dir, employee.LATEST_CHANGE_PATCH_SQL)
     assert spark.read.parquet(str(tmp_path / "work" / "newest")).select("epoch").distinct().count() == 1
+
+
+def test_key_store_takes_small_files_together(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_store, "new_work_dir", lambda *_: str(tmp_path / "work"))
+    for name in ("key_upload", "crypto_key", "secret_version"):
+        spark.read.parquet(table_path(odd_dir, name)).repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert stream_store_private_keys(spark, str(tmp_path)).count()
+    assert spark.read.parquet(str(tmp_path / "work" / "uploads")).select("epoch").distinct().count() == 1
