@@ -22,10 +22,11 @@ def same_schema(a: DataFrame, b: DataFrame) -> bool:
 def compare_rows(written: DataFrame, expected: DataFrame) -> DataFrame:
     """One row ``(n_written, n_expected, same_schema, same_rows)``.
 
-    ``same_rows`` compares the two as multisets: both inputs are tagged, grouped
-    by all columns with a per-side count (combined map-side, so repeated rows cost
-    little), and every group must hold as many rows on each side. One shuffle of
-    the two inputs, no sort, nothing collected.
+    ``same_rows`` compares the two as multisets. Each side's rows are counted and
+    summed up by two hashes where they lie, and only these sums are exchanged. If they
+    agree, so do the rows. If not, the rows of key ranges that differ are compared
+    themselves (:func:`differing_rows`), since equal values such as 0.0 and -0.0
+    can have different hashes inside nested columns.
     """
     schema_ok = same_schema(written, expected)
     spark = written.sparkSession
@@ -39,23 +40,29 @@ def compare_rows(written: DataFrame, expected: DataFrame) -> DataFrame:
             F.lit(False).alias("same_rows"),
         )
     cols = written.columns
-    side, nw, ne = fresh_names(cols, "__cmp", 3)
-    tagged = written.select(*[qcol(c) for c in cols], F.lit(1).alias(side)).unionByName(
-        expected.select(*[qcol(c) for c in cols], F.lit(-1).alias(side))
-    )
-    per_row = tagged.groupBy(*[qcol(c) for c in cols]).agg(
-        F.count_if(qcol(side) == 1).alias(nw), F.count_if(qcol(side) == -1).alias(ne)
+    without_maps = [c for c, t in written.dtypes if "map<" not in t]  # maps can't be hashed
+    totals = [
+        df.select(*[qcol(c) for c in cols]).agg(F.count(F.lit(1)).alias("n"), *_hash_sums(df)).first()
+        for df in (written, expected)
+    ]
+    same = totals[0] == totals[1] or (
+        totals[0]["n"] == totals[1]["n"] and differing_rows(written, expected, without_maps).isEmpty()
     )
-    return per_row.agg(
-        F.coalesce(F.sum(nw), F.lit(0)).cast("bigint").alias("n_written"),
-        F.coalesce(F.sum(ne), F.lit(0)).cast("bigint").alias("n_expected"),
+    return spark.range(1).select(
+        F.lit(totals[0]["n"]).cast("bigint").alias("n_written"),
+        F.lit(totals[1]["n"]).cast("bigint").alias("n_expected"),
         F.lit(True).alias("same_schema"),
-        F.coalesce(F.bool_and(qcol(nw) == qcol(ne)), F.lit(True)).alias("same_rows"),
+        F.lit(same).alias("same_rows"),
     )
 
 
 #: Key ranges whose summaries are compared before any rows are.
 RANGES = 1 << 16
+#: How times inside nested values are written as text; by default they would lose their microseconds.
+MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def _key_range(keys: Sequence[str], ranges: int) -> Column:
@@ -65,15 +72,18 @@ def _key_range(keys: Sequence[str], ranges: int) -> Column:
 def _row_hash(df: DataFrame, seed: int) -> Column:
     """A hash of the whole row. Spark's hash skips NULLs, so their places are hashed too, and nested values as text."""
     plain = [c for c, t in df.dtypes if not t.startswith(("array", "struct", "map"))]
-    nested = [F.to_json(F.struct(qcol(c))) for c in df.columns if c not in plain]
+    nested = [F.to_json(F.struct(qcol(c)), MICROSECONDS) for c in df.columns if c not in plain]
     places = F.concat(*[F.when(qcol(c).isNull(), "1").otherwise("0") for c in df.columns])
     return F.xxhash64(F.lit(seed), places, *[qcol(c) for c in plain], *nested)
 
 
+def _hash_sums(df: DataFrame) -> list[Column]:
+    return [F.sum(_row_hash(df, seed).cast("decimal(20,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+
+
 def _summaries(df: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
     """One row for each range of key hashes: the sums of two hashes of its rows."""
-    sums = [F.sum(_row_hash(df, seed).cast("decimal(20,0)")).alias(f"sum{seed}") for seed in (1, 2)]
-    return df.groupBy(_key_range(keys, ranges).alias("key_range")).agg(*sums)
+    return df.groupBy(_key_range(keys, ranges).alias("key_range")).agg(*_hash_sums(df))
 
 
 def differing_rows(

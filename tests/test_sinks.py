@@ -69,5 +69,6 @@ def test_compare_rows_counts_multiplicities(spark):
     assert compare_rows(a, b).first().same_rows
     row = compare_rows(a, c).first()
     assert not row.same_rows and row.n_written == 3 and row.n_expected == 3
+    assert "Exchange" not in compare_rows(a, b)._jdf.queryExecution().executedPlan().toString()  # rows stay where they lie
     other = spark.createDataFrame([("x", 1)], "k string, v bigint")
     assert not compare_rows(a, other).first().same_schema
