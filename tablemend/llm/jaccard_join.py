@@ -10,6 +10,9 @@ for one task is divided by the parts that its sets share. What is still too larg
 few pivots: each set belongs to its nearest pivot and also visits the regions within the window that the triangle
 inequality gives. Regions are cut again until each fits. Sets linked to the same pivot are tied by it and needn't meet,
 so a large cluster of near copies shrinks to its outliers.
+
+Most sets meet in a group by chance. Short outlines of the sets show that, so only texts that may have a link in a group
+are sent there.
 """
 
 from __future__ import annotations
@@ -40,6 +43,10 @@ REGION_PIVOTS = 8
 MOST_LEFT = 0.7
 #: Shingles are also counted in so many cells; the counts' differences are a lower bound of the sets'.
 CELLS = 64
+#: Bits of a set's outline. Unrelated sets of up to twice as many shingles are told apart by it.
+OUTLINE_BITS = 1024
+#: Bytes of outlines that are compared at once.
+OUTLINES_AT_ONCE = 1 << 22
 
 
 def most_differences(size: float, percent: int) -> int:
@@ -88,6 +95,36 @@ def digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """A bit for each of ``OUTLINE_BITS`` cells: whether it has an odd number of shingles.
+
+    A shingle that only one of two sets has changes one bit, so outlines differ in no more bits than the sets in shingles.
+    """
+    cells = (shingles >> np.uint64(65 - OUTLINE_BITS.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=OUTLINE_BITS) & 1).astype(np.uint8)).tobytes()
+
+
+def may_be_linked(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set of a group may be linked to another one there, by outlines (rows of 64-bit words) and sizes."""
+    order = np.argsort(sizes, kind="stable")
+    outlines, sizes = outlines[order], sizes[order]
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    found = np.zeros(len(sizes), bool)
+    step = OUTLINES_AT_ONCE * 8 // OUTLINE_BITS
+    for i, end in enumerate(ends.tolist()):
+        for start in range(i + 1, end, step):
+            others = np.arange(start, min(end, start + step))
+            if found[i]:
+                others = others[~found[others]]
+            differences = np.bitwise_count(outlines[others] ^ outlines[i]).sum(axis=1, dtype=np.int64)
+            near = others[differences * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
+            found[near] = True
+            found[i] |= len(near) > 0
+    out = np.zeros(len(sizes), bool)
+    out[order] = found
+    return out
+
+
 def _node(set_id: bytes) -> int:
     """A set's name in the graph: the first half of its digest, as a signed number."""
     return int.from_bytes(set_id[:8], "big", signed=True)
@@ -158,6 +195,40 @@ def _meant_sets(group: pd.DataFrame, words: int) -> tuple[pd.DataFrame, list[np.
     return group.iloc[kept], [sets[i] for i in kept]
 
 
+def _with_possible_links(groups: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``groups`` (node, group) whose sets may be linked to another one of their group."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # the last group may go on in the next batch
+        for batch in batches:
+            groups = batch.column(0).to_numpy()
+            if not len(groups):
+                continue
+            last = int(np.searchsorted(groups, groups[-1]))
+            if waiting and (last or waiting[-1].column(0)[-1] != batch.column(0)[0]):
+                yield from compare([*waiting, batch.slice(0, last)])
+                waiting = []
+            elif last:
+                yield from compare([batch.slice(0, last)])
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield from compare(waiting)
+
+    def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        groups, nodes, sizes = (rows.column(i).to_numpy() for i in range(3))
+        outlines = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(len(groups), -1)
+        edges = np.flatnonzero(np.diff(groups)) + 1
+        kept = np.zeros(len(groups), bool)
+        for a, b in zip([0, *edges], [*edges, len(groups)], strict=True):
+            if b - a > 1:
+                kept[a:b] = may_be_linked(outlines[a:b], sizes[a:b], percent)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[kept]), pa.array(groups[kept])], ["node", "group"])
+
+    rows = groups.join(distinct, "node").select("group", "node", "n_shingles", "outline")
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(find, "node long, group long")
+
+
 def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) within each group of ``members`` (group, node, set_id, text) from every set to its first relative."""
 
@@ -319,7 +390,9 @@ def near_duplicates(
             sets = list(text_sets(batch.column(1), words))
             ids = [digest(s) if len(s) else None for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(ids, pa.binary())], ["doc_id", "n_shingles", "set_id"])
+            outlines = pa.array([outline(s) if len(s) else None for s in sets], pa.binary())
+            columns = [batch.column(0), sizes, pa.array(ids, pa.binary()), outlines]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "outline"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are dealt once
@@ -332,11 +405,11 @@ def near_duplicates(
 
     path = new_work_dir(spark, "sets")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id binary").write.parquet(path)
+    texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, outline binary").write.parquet(path)
     rows = spark.read.parquet(path)
     path = new_work_dir(spark, "distinct")
     rows.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline")
     ).withColumn("node", F.conv(F.hex(F.substring("set_id", 1, 8)), 16, -10).cast("long")).write.parquet(path)
     distinct = spark.read.parquet(path)
     by_key = Window.partitionBy("key").orderBy("node")
@@ -365,6 +438,7 @@ def near_duplicates(
         if not large.isEmpty():
             fitting, ties = fitting_groups(large, distinct, texts, words, percent, region_shingles)
             groups = groups.union(fitting)
+    groups = _saved(_with_possible_links(groups, distinct, percent), "possible_links")
     members = groups.join(distinct, "node").join(texts.filter("text is not null"), "doc_id")
     path = new_work_dir(spark, "links")
     _links(members.select("group", "node", "set_id", "text"), words, percent).write.parquet(path)

@@ -60,6 +60,20 @@ def test_linked_sets_meet_in_a_region():
             assert entered[b, home[a]]
 
 
+def test_only_sets_with_possible_links_stay_in_a_group(spark):
+    random = np.random.default_rng(7)
+    sets = [np.unique(random.integers(0, 2**64, random.integers(20, 900), np.uint64)) for _ in range(300)]
+    linked = [np.append(s[len(s) // 12 :], np.uint64(i)) for i, s in enumerate(sets[:40])]
+    rows = [
+        (group, node, len(s), jaccard_join.outline(s))
+        for group, members in enumerate([sets[:150], sets[150:] + linked, sets[:40] + linked, [sets[0]]])
+        for node, s in enumerate(members)
+    ]
+    frame = spark.createDataFrame([(100_000 * g + n, g, size, o) for g, n, size, o in rows], "node long, group long, n_shingles long, outline binary")
+    kept = jaccard_join._with_possible_links(frame.select("node", "group"), frame.drop("group"), 80).collect()
+    assert sorted(map(tuple, kept)) == [(200_000 + n, 2) for n in range(80)]
+
+
 def test_a_large_cluster_is_copied_a_bounded_number_of_times(spark):
     random = np.random.default_rng(5)
     base, rows = [f"w{i}" for i in range(200)], []
