@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablemend.llm.words import released, row_ranges, text_bytes
+from tablemend.llm.words import hand_back_memory, released, row_ranges, text_bytes
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -245,6 +245,8 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
         aligner = Aligner(*content.value)  # not kept beyond the task, as it remembers many chunks
         for batch in _small(batches, "text"):
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **aligner.align(batch.column("text"))})
+        del aligner
+        hand_back_memory()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
@@ -277,10 +279,11 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
 
 
 def _small(batches: Iterator[pa.RecordBatch], column: str = "links") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with few bytes in ``column``."""
+    """The same rows in batches with few bytes in ``column``, copied, so that none keeps the whole batch in memory."""
     for batch in released(batches):
         for first, last in row_ranges(batch.column(column)):
-            yield batch.slice(first, last - first)
+            yield batch.take(pa.array(np.arange(first, last)))
+        del batch
 
 
 def _pairs(links: pa.Array, kind: type) -> np.ndarray:

@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -106,5 +107,12 @@ def test_alignment_of_the_table(spark, sf0001):
     assert got == brute_force([tuple(r) for r in docs.collect()], os.environ["TOKENIZER_DIR"])
 
 
+def test_small_batches_do_not_keep_the_whole_one_in_memory():
+    whole = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text": ["x" * 100_000] * 100})
+    parts = list(token_alignment._small(iter([whole]), "text"))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([whole]))
+    assert max(p.get_total_buffer_size() for p in parts) < 3 << 20
+
+
 def test_no_documents(spark, files):
     assert token_alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).collect() == []
