@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ REGION_PIVOTS = 8
 MOST_LEFT = 0.7
 #: Shingles are also counted in so many cells; the counts' differences are a lower bound of the sets'.
 CELLS = 64
-#: Bits of a set's outline. Unrelated sets of up to twice as many shingles are told apart by it.
+#: Bits of a set's outline. Sets with more shingles have two, four or more times as many, as full outlines tell nothing apart.
 OUTLINE_BITS = 1024
 #: Bytes of outlines that are compared at once.
 OUTLINES_AT_ONCE = 1 << 22
@@ -96,33 +97,65 @@ def digest(shingles: np.ndarray) -> bytes:
 
 
 def outline(shingles: np.ndarray) -> bytes:
-    """A bit for each of ``OUTLINE_BITS`` cells: whether it has an odd number of shingles.
+    """A bit for each of at least ``OUTLINE_BITS`` cells, and no fewer than shingles: whether it has an odd number of these.
 
     A shingle that only one of two sets has changes one bit, so outlines differ in no more bits than the sets in shingles.
+    The halves of an outline, combined by exclusive or, are the outline with half as many cells.
     """
-    cells = (shingles >> np.uint64(65 - OUTLINE_BITS.bit_length())).astype(np.int64)
-    return np.packbits((np.bincount(cells, minlength=OUTLINE_BITS) & 1).astype(np.uint8)).tobytes()
+    bits = max(OUTLINE_BITS, 1 << (len(shingles) - 1).bit_length())
+    cells = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
-def may_be_linked(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each set of a group may be linked to another one there, by outlines (rows of 64-bit words) and sizes."""
+def halved(outlines: np.ndarray, words: int) -> np.ndarray:
+    """``outlines`` (rows of 64-bit words) with ``words`` words each."""
+    while outlines.shape[1] > words:
+        half = outlines.shape[1] // 2
+        outlines = outlines[:, :half] ^ outlines[:, half:]
+    return outlines
+
+
+def may_be_linked(outlines: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set of a group may be linked to another one there, by outlines and sizes."""
     order = np.argsort(sizes, kind="stable")
-    outlines, sizes = outlines[order], sizes[order]
+    sizes = sizes[order]
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     found = np.zeros(len(sizes), bool)
-    step = OUTLINES_AT_ONCE * 8 // OUTLINE_BITS
-    for i, end in enumerate(ends.tolist()):
-        for start in range(i + 1, end, step):
-            others = np.arange(start, min(end, start + step))
+    # larger sets have longer outlines, so those of one length are neighbours
+    lengths = np.array([len(outlines[i]) for i in order])
+    edges = [0, *(np.flatnonzero(np.diff(lengths)) + 1).tolist(), len(sizes)]
+    for k, (first, last) in enumerate(pairwise(edges)):
+        words = int(lengths[first]) // 8
+        own = np.frombuffer(b"".join(outlines[i] for i in order[first:last]), np.uint64).reshape(-1, words)
+        _compare(own, own, first, first, sizes, ends, found, percent)
+        for start, stop in pairwise(edges[k + 1 :]):
+            if start >= ends[last - 1]:
+                break
+            step = max(1, OUTLINES_AT_ONCE // int(lengths[start]))
+            for a in range(start, min(stop, int(ends[last - 1])), step):
+                larger = b"".join(outlines[i] for i in order[a : min(a + step, stop)])
+                larger = halved(np.frombuffer(larger, np.uint64).reshape(-1, int(lengths[start]) // 8), words)
+                _compare(own, larger, first, a, sizes, ends, found, percent)
+    out = np.zeros(len(sizes), bool)
+    out[order] = found
+    return out
+
+
+def _compare(
+    own: np.ndarray, larger: np.ndarray, first: int, start: int, sizes: np.ndarray, ends: np.ndarray, found: np.ndarray, percent: int
+) -> None:
+    """Mark in ``found`` the sets from ``first`` on that may be linked to a later one among those from ``start`` on, and these."""
+    step = max(1, OUTLINES_AT_ONCE // (8 * own.shape[1]))
+    for i, outline_of_one in enumerate(own, first):
+        end = min(int(ends[i]), start + len(larger))
+        for a in range(max(start, i + 1), end, step):
+            others = np.arange(a, min(end, a + step))
             if found[i]:
                 others = others[~found[others]]
-            differences = np.bitwise_count(outlines[others] ^ outlines[i]).sum(axis=1, dtype=np.int64)
+            differences = np.bitwise_count(larger[others - start] ^ outline_of_one).sum(axis=1, dtype=np.int64)
             near = others[differences * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
             found[near] = True
             found[i] |= len(near) > 0
-    out = np.zeros(len(sizes), bool)
-    out[order] = found
-    return out
 
 
 def _node(set_id: bytes) -> int:
@@ -217,7 +250,7 @@ def _with_possible_links(groups: DataFrame, distinct: DataFrame, percent: int) -
     def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).combine_chunks()
         groups, nodes, sizes = (rows.column(i).to_numpy() for i in range(3))
-        outlines = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(len(groups), -1)
+        outlines = rows.column(3).to_pylist()
         edges = np.flatnonzero(np.diff(groups)) + 1
         kept = np.zeros(len(groups), bool)
         for a, b in zip([0, *edges], [*edges, len(groups)], strict=True):

@@ -74,6 +74,15 @@ def test_only_sets_with_possible_links_stay_in_a_group(spark):
     assert sorted(map(tuple, kept)) == [(200_000 + n, 2) for n in range(80)]
 
 
+def test_outlines_tell_large_sets_apart():
+    random = np.random.default_rng(7)
+    sets = [np.unique(random.integers(0, 2**64, size, np.uint64)) for size in random.integers(500, 20_000, 120)]
+    linked = [np.append(s[len(s) // 12 :], np.uint64(i)) for i, s in enumerate(sets[:20])]
+    sizes = np.array([len(s) for s in sets + linked])
+    found = jaccard_join.may_be_linked([jaccard_join.outline(s) for s in sets + linked], sizes, 80)
+    assert np.flatnonzero(found).tolist() == [*range(20), *range(120, 140)]
+
+
 def test_a_large_cluster_is_copied_a_bounded_number_of_times(spark):
     random = np.random.default_rng(5)
     base, rows = [f"w{i}" for i in range(200)], []
