@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablemend.llm.words import hash_words, released, row_ranges
+from tablemend.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, hash_words, released, row_ranges
 from tablemend.sources.sinks import new_work_dir
 from tablemend.sources.tables import read_named
 
@@ -41,8 +41,9 @@ class Encoder:
     """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``.
 
     ``drops_white_space`` says that the tokenizer ignores white space and the case of A-Z. Then each distinct word is
-    encoded once, and up to ``max_words`` of them are remembered by their 64-bit hashes. Special tokens keep their case,
-    so texts that hold one in any spelling are encoded whole.
+    encoded once, and up to ``max_words`` of them are remembered by their 64-bit hashes. Where the tokenizer always cuts
+    between a letter and punctuation, words are cut there too, as that leaves fewer distinct ones. Special tokens keep
+    their case, so texts that hold one in any spelling are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, drops_white_space: bool = False, max_words: int = 1 << 19):
@@ -54,8 +55,19 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.end_id, self.drops_white_space, self.max_words = end_id, drops_white_space, max_words
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cut_before = bytes(b for b in NOT_ALPHANUMERIC if b not in WHITE_SPACE and self._cuts_before(chr(b)))
         self._forget()
 
+    def _cuts_before(self, mark: str) -> bool:
+        """Whether the tokenizer cuts between a letter and ``mark``, whatever follows."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for text in (f"ab{mark}", f"ab{mark}s", f"ab{mark}cd", f"ab{mark}{mark}", f"ab{mark}1"):
+            if splitter is None or (normalizer is not None and normalizer.normalize_str(text) != text):
+                return False
+            if all(end != 2 for _, (_, end) in splitter.pre_tokenize_str(text)):
+                return False
+        return True
+
     def _forget(self) -> None:
         """Of the known words: sorted hashes, where each one's tokens start and how many it has; all tokens."""
         self.known = np.zeros(0, np.uint64)
@@ -78,7 +90,13 @@ class Encoder:
             out += [ids[a:b] for a, b in zip([0, *(at + 1)], [*at, len(ids)], strict=True)]
         return out
 
+    def _knows(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.zeros(len(hashes), bool)
+        return self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] == hashes
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode and remember ``words``, whose ``hashes`` are sorted."""
         ids = self._word_ids(words)
         counts = np.array([len(x) for x in ids], np.int64)
         starts = len(self.tokens) + np.cumsum(counts) - counts
@@ -109,12 +127,15 @@ class Encoder:
         return np.array([i for x in ids for i in x], np.int32), offsets
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = hash_words(texts)
-        distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        words = hash_words(texts, cut_before=self.cut_before)
+        coded = pa.array(words.hashes).dictionary_encode()  # distinct hashes are numbered as they appear
+        distinct, inverse = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))
         if len(self.known) + len(distinct) > self.max_words:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        new = np.flatnonzero(~self._knows(distinct))
         if len(new):
+            new = new[np.argsort(distinct[new])]
             raw = words.data.tobytes()
             spans = zip(words.begins[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
             self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])

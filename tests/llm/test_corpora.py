@@ -147,6 +147,23 @@ def test_special_tokens_keep_their_case(spark):
         assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        cutting = Tokenizer.from_str(file.read())
+    whole = Tokenizer.from_str(cutting.to_str())
+    whole.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(False, use_regex=False)])
+    words = ["The", "cat", "saw", "zephyrs", "naïve", "x2"]
+    texts = [" ".join(w + mark for w in words) for mark in ("", ",", ".", "...", "'s", "'clock", "=\u0338")] + ["it's o'clock-ish, isn't_it", "é."]
+    for tokenizer, most in ((cutting, 40), (whole, 60)):
+        encoder = token_files.Encoder(tokenizer.to_str(), 2, drops_white_space=True)
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
+        assert len(encoder.known) < most
+
+
 def test_stages_keep_clashing_columns_and_one_of_each_repeated_row(spark):
     text = "one of the many texts that are near copies of each other in this small table of documents"
     other = "nothing like the rest " * 3
