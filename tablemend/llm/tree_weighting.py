@@ -34,12 +34,14 @@ ROOT = 3
 EDGE = 0xFF
 #: Words with at least one in so many training tokens are looked up in the executors' memory, the others in a join.
 FREQUENT_SHARE = 1 << 17
-#: The same for a context and its next byte.
-FREQUENT_CONTEXT_SHARE = 1 << 24
+#: Entries of the tree, each a context and its next byte, that are looked up in the executors' memory: the most frequent ones.
+FREQUENT_CONTEXTS = 1 << 23
 #: Marks the rarer contexts below a node, which are counted together.
 REST = np.uint64(1 << 55)
 #: Distinct contexts that a task counts before it hands them on.
 HELD = 1 << 22
+#: Places in texts whose contexts are sorted and counted together.
+PLACES = 1 << 23
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[ord("A") : ord("Z") + 1] += 0x20
 #: Bytes of text handled at once.
@@ -59,24 +61,29 @@ class Level(NamedTuple):
 
 def contexts_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """In blocks: the last DEPTH bytes (the latest lowest), the next byte, and the text, for every byte and text end."""
+    for keys, text in _keys_of(texts):
+        yield keys >> np.uint64(8), keys & np.uint64(255), text
+
+
+def _keys_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In blocks of up to 256 texts: a key of the last DEPTH bytes and the next one, and the text, for every byte and text end."""
     data, bounds = text_bytes(texts)
-    small = SMALL[data]
-    for first in range(0, len(bounds) - 1, 256):
-        own = bounds[first : first + 257]
-        n = len(own) - 1
+    first = 0
+    while first < len(texts):
+        stop = min(first + 256, max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK, "right")) - 1), len(texts))
+        own = bounds[first : stop + 1] - bounds[first]
+        small = SMALL[data[bounds[first] : bounds[stop]]]
         # DEPTH edge bytes before each text, and after the last
-        padded = np.full(int(own[-1] - own[0]) + DEPTH * (n + 1), EDGE, np.uint8)
-        text = np.repeat(np.arange(n), np.diff(own))
-        padded[np.arange(len(text)) + DEPTH * (text + 1)] = small[own[0] : own[-1]]
-        ends = own[1:] - own[0] + DEPTH * np.arange(1, n + 1)
-        at = np.sort(np.concatenate((np.arange(len(text)) + DEPTH * (text + 1), ends)))
-        text = np.repeat(np.arange(n), np.diff(own) + 1)
-        for start in range(0, len(at), BLOCK):
-            here = at[start : start + BLOCK]
-            context = np.zeros(len(here), np.uint64)
-            for back in range(DEPTH, 0, -1):
-                context = context << np.uint64(8) | padded[here - back]
-            yield context, padded[here], first + text[start : start + BLOCK]
+        places = own + DEPTH * np.arange(1, len(own) + 1)
+        padded = np.full(int(places[-1]), EDGE, np.uint8)
+        for start, end, place in zip(own[:-1].tolist(), own[1:].tolist(), places.tolist(), strict=False):
+            padded[place : place + end - start] = small[start:end]
+        # every eight bytes as a number, whose highest seven are the context and the next byte
+        keys = np.ndarray(len(padded) - 2 * DEPTH + 1, ">u8", padded, strides=(1,)).astype(np.uint64) >> np.uint64(8)
+        is_place = np.ones(len(keys), bool)
+        is_place[(places[1:-1] - 2 * DEPTH + 1)[:, None] + np.arange(DEPTH - 1)] = False
+        yield keys[is_place], np.repeat(np.arange(first, stop), np.diff(own) + 1)
+        first = stop
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,28 +105,37 @@ def _starts(values: np.ndarray) -> np.ndarray:
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each context and next byte occurs in training texts; 0 for those that only other texts have."""
 
+    def count() -> None:
+        # the lowest bit tells whether the text is for training
+        packed = np.concatenate(places)
+        places.clear()
+        packed.sort()
+        starts = _starts(packed >> np.uint64(1))
+        keys = packed[starts] >> np.uint64(1)
+        packed &= np.uint64(1)
+        parts.append((keys, np.add.reduceat(packed, starts)))
+
     def counted() -> pa.RecordBatch:
-        found, counts = _summed(parts)
+        found, counts = parts[0]
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
 
-    parts, held = [], 0
+    places, parts = [], []
     for batch in released(batches):
         training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint64)
-        for context, following, text in contexts_of(batch.column(0)):
-            # the lowest bit tells whether the text is for training
-            packed = (context << np.uint64(8) | following) << np.uint64(1) | training[text]
-            packed.sort()
-            keys = packed >> np.uint64(1)
-            starts = _starts(keys)
-            parts.append((keys[starts], np.add.reduceat(packed & np.uint64(1), starts)))
-            held += len(starts)
-            if held > HELD:
+        for keys, text in _keys_of(batch.column(0)):
+            places.append(keys << np.uint64(1) | training[text])
+            if sum(map(len, places)) < PLACES:
+                continue
+            count()
+            if sum(len(p[0]) for p in parts) > HELD:
                 parts = [_summed(parts)]
-                held = len(parts[0][0])
-                if held > HELD // 2:
+                if len(parts[0][0]) > HELD // 2:
                     yield counted()
-                    parts, held = [], 0
+                    parts = []
+    if places:
+        count()
     if parts:
+        parts = [_summed(parts)]
         yield counted()
 
 
@@ -247,10 +263,11 @@ def _weigh_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def byte_scores(texts: DataFrame) -> tuple[DataFrame, int]:
-    """(key, n, log_p): the log probability of every next byte in its context, and its count in training. Then all counts' sum.
+def byte_scores(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, log_p): the log probability of every next byte in its context; first the most frequent ones, then the others.
 
-    ``texts`` has the columns text and training. The key is the context's last DEPTH bytes, then the next byte.
+    ``texts`` has the columns text and training. The key is the context's last DEPTH bytes, then the next byte. Up to
+    FREQUENT_CONTEXTS rows are in the first table.
     """
     spark = texts.sparkSession
     path = new_work_dir(spark, "contexts")
@@ -260,24 +277,30 @@ def byte_scores(texts: DataFrame) -> tuple[DataFrame, int]:
     rows = spark.read.parquet(path)
     roots = rows.filter(F.col("weighted").isNotNull()).select("key", "n", "weighted").orderBy("key").toArrow()
     keys = roots["key"].to_numpy().view(np.uint64)
+    odds = left = np.zeros((8, 0))
     if len(keys):
         weighted = roots["weighted"].combine_chunks().flatten().to_numpy().reshape(-1, 8).T
         odds, left, *_ = weigh(keys, roots["n"].to_numpy().astype(float), 0, ROOT, weighted)
-        shared = spark.sparkContext.broadcast((keys, odds.T.astype(np.float32), left.T.astype(np.float32)))
+    shared = spark.sparkContext.broadcast((keys, odds.T.astype(np.float32), left.T.astype(np.float32)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, odds, left = shared.value
         for batch in released(batches):
             own = batch.column(0).to_numpy().view(np.uint64)
             at = np.searchsorted(keys, own & np.uint64((1 << 8 * (ROOT + 1)) - 1))
-            below = batch.column(2).flatten().to_numpy().reshape(-1, 8)
+            below = batch.column(1).flatten().to_numpy().reshape(-1, 8)
             log_p = np.log(np.clip(odds[at] + left[at] * below, 1e-12, 1)).sum(axis=1, dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(log_p.astype(np.float32))], ["key", "n", "log_p"])
-
-    if not len(keys):
-        return rows.select("key", "n", F.lit(0.0).cast("float").alias("log_p")), 0
-    scores = rows.filter(F.col("odds").isNotNull()).select("key", "n", "odds").mapInArrow(finish, "key long, n long, log_p float")
-    return scores, int(roots["n"].to_numpy().sum())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(log_p.astype(np.float32))], ["key", "log_p"])
+
+    entries = rows.filter(F.col("odds").isNotNull()).withColumn("level", F.floor(4 * F.log2(F.col("n") + 1)))
+    sizes = sorted(entries.groupBy("level").count().collect(), reverse=True)
+    held = np.cumsum([r["count"] for r in sizes]) <= FREQUENT_CONTEXTS
+    least = min((r["level"] for r, fits in zip(sizes, held, strict=True) if fits), default=1 << 10)
+    frequent, others = (
+        entries.filter(own).select("key", "odds").mapInArrow(finish, "key long, log_p float")
+        for own in (F.col("level") >= least, F.col("level") < least)
+    )
+    return frequent, others
 
 
 def known_log_probabilities(
@@ -286,9 +309,9 @@ def known_log_probabilities(
     """Each text's sum of ``log_p`` over its bytes and its end; then the keys that are not in ``keys``, and their offsets by text."""
     out = np.zeros(len(texts))
     missing, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for context, following, text in contexts_of(texts):
+    for keys_here, text in _keys_of(texts):
         # a block has up to 256 texts, so a text's number fits beside the key, and a plain sort does
-        packed = (context << np.uint64(8) | following) << np.uint64(8) | (text - text[0]).astype(np.uint64)
+        packed = keys_here << np.uint64(8) | (text - text[0]).astype(np.uint64)
         packed.sort()
         own, text = packed >> np.uint64(8), text[0] + (packed & np.uint64(255)).astype(np.int64)
         starts = _starts(own)
@@ -325,7 +348,7 @@ def score(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     training = docs.filter(~F.col("held_out")).select("text")
-    contexts, trained = byte_scores(docs.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("training")))
+    usual, unusual = byte_scores(docs.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("training")))
     path = new_work_dir(spark, "words")
     words = training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words.write.parquet(path)
@@ -338,8 +361,7 @@ def score(docs: DataFrame) -> DataFrame:
     frequent = words.filter(F.col("n") * FREQUENT_SHARE >= total).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
-    is_usual = (F.col("n") > 0) & (F.col("n") * FREQUENT_CONTEXT_SHARE >= trained)
-    usual = contexts.filter(is_usual).select("key", "log_p").toArrow()
+    usual = usual.toArrow()
     order = np.argsort(usual["key"].to_numpy().view(np.uint64))
     tree = spark.sparkContext.broadcast((usual["key"].to_numpy().view(np.uint64)[order], usual["log_p"].to_numpy()[order]))
 
@@ -388,13 +410,13 @@ def score(docs: DataFrame) -> DataFrame:
             F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(floor)))).alias("rare_score"),
         )
     )
-    unusual = (
+    rare_contexts = (
         rows.select("row", F.explode("contexts").alias("key"))
-        .join(contexts.filter(~is_usual).select("key", "log_p"), "key")
+        .join(unusual, "key")
         .groupBy(F.col("row").alias("context_row"))
         .agg((F.sum("log_p") / float(np.log(10))).alias("context_score"))
     )
-    rows = rows.join(unusual, F.col("row") == F.col("context_row"), "left").withColumn(
+    rows = rows.join(rare_contexts, F.col("row") == F.col("context_row"), "left").withColumn(
         "score", F.col("score") + F.coalesce("context_score", F.lit(0.0))
     )
     return rows.join(rare, F.col("row") == F.col("rare_row"), "left").select(

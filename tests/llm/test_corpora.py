@@ -204,3 +204,18 @@ def test_rare_contexts_keep_their_nodes_in_a_large_corpus(spark):
     rows += [(100 + i, "quixotic zephyr", False) for i in range(20)] + [(200, "quixotic zephyr", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     assert tree_weighting.score(docs).filter("held_out").first()["bits_per_byte"] < 1.5
+
+
+def test_contexts_are_joined_only_if_they_exceed_the_executors_memory(spark, monkeypatch):
+    rows = [(i, f"the cat number {i % 7} sat on mat {i}", i % 5 == 0) for i in range(60)] + [(60, None, False), (61, "", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    texts = docs.selectExpr("text", "not held_out as training")
+    frequent, others = tree_weighting.byte_scores(texts)
+    n = frequent.count()
+    assert n > 100 and others.count() == 0
+    in_memory = {r["doc_id"]: r["score"] for r in tree_weighting.score(docs).collect()}
+    monkeypatch.setattr(tree_weighting, "FREQUENT_CONTEXTS", n // 2)
+    frequent, others = tree_weighting.byte_scores(texts)
+    assert 0 < frequent.count() <= n // 2 and frequent.count() + others.count() == n
+    joined = {r["doc_id"]: r["score"] for r in tree_weighting.score(docs).collect()}
+    assert joined == pytest.approx(in_memory, rel=1e-5)
