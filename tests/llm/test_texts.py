@@ -218,6 +218,26 @@ def test_paraphrases_are_found_in_a_large_corpus(spark, monkeypatch):
     assert found.filter("doc_id = item_id").count() >= 59
 
 
+def test_only_texts_with_enough_different_words_of_an_item_are_aligned(monkeypatch):
+    words = [f"w{i}" for i in range(20)]
+    text = " ".join(words)
+    hashes = decontamination.hash_words(pa.array([text])).hashes
+    vocabulary = np.unique(hashes)
+    known = decontamination.known_words(hashes, vocabulary)
+    holds = np.zeros((1, 3), np.uint8)
+    np.bitwise_or.at(holds[0], known >> 3, (1 << (known & 7)).astype(np.uint8))
+    nothing = np.zeros(0, np.uint64)
+    space = np.vstack((np.ones((20, 1), np.float32), np.zeros((1, 1), np.float32)))
+    items = decontamination.Items(
+        ["7"], [hashes], [nothing], np.ones(21, np.float32), holds, np.sort(known), {}, vocabulary, space, np.ones((1, 1), np.float32), np.zeros(1, int)
+    )
+    aligned = []
+    plain = decontamination.common_length
+    monkeypatch.setattr(decontamination, "common_length", lambda a, b: aligned.append(b) or plain(a, b))
+    assert decontamination.search(pa.array(["w1 w2 w3 " * 10]), items) == [[]] and not aligned
+    assert [row[0] for row in decontamination.search(pa.array([f"so {text} on"]), items)[0]] == ["7"] and aligned
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, sf001):
     found = language_id.identify_languages(spark, sf001).join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id"
